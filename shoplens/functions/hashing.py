@@ -56,4 +56,4 @@ def checksum_sum(h: Column) -> Column:
     depend on row order or on how the rows are split into files or tasks.
     """
     total = F.sum(h.cast("decimal(28,0)"))
-    return F.pmod(total, F.lit(TWO_POW_64).cast("decimal(38,0)")).cast("decimal(20,0)")
+    return F.pmod(total, F.lit(str(TWO_POW_64)).cast("decimal(38,0)")).cast("decimal(20,0)")
