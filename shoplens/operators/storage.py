@@ -9,13 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.formatting import readable_size
 
+# The footer reader runs on Python workers; ship it by value so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FOOTER_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
     T.StructField("file", T.StringType()),
