@@ -237,3 +237,9 @@ def table_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         one = read_table(spark, sf_dir, name).agg(F.count(F.lit(1)).cast("long").alias(f"{name}_rows"))
         out = one if out is None else out.crossJoin(one)
     return out
+
+
+def stream_sales_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The monthly rollup maintained by a stream over arriving sales files."""
+    from shoplens.streaming.jobs import stream_rollup
+    return stream_rollup(spark, table_path(sf_dir, "orders_flat"), work_path(spark, "sales-rollup-stream"))

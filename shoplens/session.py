@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "shoplens",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "static")
     )
     for key, value in (extra or {}).items():
