@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.timefn import utc_midnight
 from shoplens.operators.ordering import with_dense_ids
-from shoplens.session import materialize
 
 STATUSES = ["new", "paid", "shipped", "delivered", "cancelled"]
 
@@ -193,13 +193,14 @@ class ShopTables:
 def shop_tables(raw: DataFrame) -> ShopTables:
     """Factor the valid export rows into the six shop tables.
 
-    The valid rows and lines are materialised once, since every table reads
-    them; dense ids are numbered over range partitions (see
+    The valid rows and lines are persisted, since every table reads them (a
+    lost block is recomputed from the export, which gives the same rows);
+    dense ids are numbered over checkpointed range partitions (see
     :func:`with_dense_ids`), never in a single task.
     """
     spark = raw.sparkSession
-    valid = materialize(valid_rows(raw))
-    lines = materialize(unpack_lines(valid))
+    valid = valid_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = unpack_lines(valid).persist(StorageLevel.MEMORY_AND_DISK)
     customers = extract_customers(valid)
     products = extract_products(lines)
     addresses = extract_addresses(valid, customers)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from shoplens.session import materialize, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id() keeps the row index in the low 33 bits
-_BROADCAST_ROWS = 200_000
 
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -72,7 +71,6 @@ def values_at_positions(df: DataFrame, value_col: str, group_cols: Sequence[str]
         F.sum("_slice").over(order_parts.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .withColumn("_m", F.sum("_slice").over(order_parts.rowsBetween(
             Window.unboundedPreceding, Window.unboundedFollowing))))
-    slices = materialize(slices)
 
     # Target positions, each tagged with the partition slice that holds it.
     targets = None
@@ -88,8 +86,9 @@ def values_at_positions(df: DataFrame, value_col: str, group_cols: Sequence[str]
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_end", F.sum("_w").over(running))
     local = local.withColumn("_start", F.col("_end") - F.col("_w"))
-    small = slices.count() <= _BROADCAST_ROWS
-    tgt = F.broadcast(targets) if small else targets
+    # Without groups there is one target row per level and partition at most;
+    # with groups the planner's runtime size check (AQE) decides.
+    tgt = F.broadcast(targets) if not groups else targets
     hit = local.join(tgt, ["_pid", *groups]).where(
         (F.col("_pos") - F.col("_offset") >= F.col("_start"))
         & (F.col("_pos") - F.col("_offset") < F.col("_end")))

@@ -101,7 +101,10 @@ def tokenize(fields: DataFrame, key: str = "id") -> DataFrame:
         key, "field", (F.col("_p") + 1).cast("int").alias("pos"), "token")
 
 
-_stem_batch = F.pandas_udf(stem_series, T.StringType())
+# Marked nondeterministic only as an optimisation barrier: otherwise Catalyst
+# pushes filters on the stem through the vocabulary join and the distinct,
+# and would run Python once per word occurrence instead of once per word.
+_stem_batch = F.pandas_udf(stem_series, T.StringType()).asNondeterministic()
 
 
 def stem_vocabulary(tokens: DataFrame) -> DataFrame:
