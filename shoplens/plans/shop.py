@@ -210,6 +210,21 @@ SELECT order_id, min(order_date) AS order_date, min(customer_email) AS customer_
 FROM lines GROUP BY order_id
 """
 ORDER_EXPORT_CSV_ROUNDTRIP_SQL = "SELECT * FROM orders_raw"
+CREATE_ORDERS_SQL = SHOP_SQL + """
+, req AS (
+  SELECT r.request_id, r.customer_email, r.product_name, r.quantity, c.customer_id, pr.product_id, pr.price
+  FROM order_requests r LEFT JOIN customers c ON c.email = r.customer_email
+  LEFT JOIN products pr ON pr.name = r.product_name),
+ok AS (
+  SELECT request_id FROM req GROUP BY request_id
+  HAVING bool_and(customer_id IS NOT NULL AND product_id IS NOT NULL AND coalesce(quantity > 0, false))),
+first_addr AS (SELECT customer_id, min(address_id) AS address_id FROM addresses GROUP BY 1)
+SELECT q.request_id, any_value(q.customer_id) AS customer_id, any_value(f.address_id) AS address_id,
+       DATE '2026-06-30' AS order_date, 'new' AS status, count(DISTINCT q.product_id) AS item_count,
+       sum(q.quantity * q.price) AS total_amount
+FROM req q JOIN ok USING (request_id) LEFT JOIN first_addr f ON f.customer_id = q.customer_id
+GROUP BY q.request_id
+"""
 
 
 def _raw(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ CASES = [
     (shop.revenue_conservation_check, shop.REVENUE_CONSERVATION_SQL),
     (shop.pack_order_lines, shop.PACK_ORDER_LINES_SQL),
     (shop.order_export_csv_roundtrip, shop.ORDER_EXPORT_CSV_ROUNDTRIP_SQL),
+    (shop.create_orders_from_requests, shop.CREATE_ORDERS_SQL),
 ]
 
 
