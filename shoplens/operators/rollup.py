@@ -10,6 +10,9 @@ afterwards still add exactly once.
 
 from __future__ import annotations
 
+from datetime import date as _date
+from datetime import timedelta as _timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,11 +138,21 @@ def reconcile(raw_totals: DataFrame, rollup: DataFrame) -> DataFrame:
     return joined.withColumn("match", match)
 
 
+def _cutoff(days: int, as_of: str):
+    """The last expired date: ``as_of - days`` (a row exactly ``days`` old expires)."""
+    return _date.fromisoformat(as_of) - _timedelta(days=days)
+
+
 def expired(df: DataFrame, date_col: str, days: int, as_of: str):
-    """Condition for rows past retention: ``date + days <= as_of`` (a row exactly ``days`` old expires)."""
-    return ~(F.date_add(F.col(date_col), days) > F.to_date(F.lit(as_of)))
+    """Condition for rows past retention: ``date + days <= as_of``.
+
+    Written as a comparison with a literal date so it reaches the Parquet scan
+    as a pushed filter (and prunes month partitions when a month column is
+    filtered alongside).
+    """
+    return F.col(date_col) <= F.lit(_cutoff(days, as_of))
 
 
 def apply_retention(df: DataFrame, date_col: str, days: int, as_of: str) -> DataFrame:
     """Rows still within retention as of ``as_of``: ``date + days > as_of``."""
-    return df.where(F.date_add(F.col(date_col), days) > F.to_date(F.lit(as_of)))
+    return df.where(F.col(date_col) > F.lit(_cutoff(days, as_of)))

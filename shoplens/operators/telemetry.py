@@ -92,10 +92,14 @@ def counter_rate(samples: DataFrame, metric: str, grid_start_us: int, points: in
     between the window's first and last sample, with no extrapolation to the
     window edges; windows with fewer than two distinct timestamps give nothing.
     """
-    rows = samples.where(F.col("metric_name") == metric).select(
-        "host", "metric_name", "timestamp", "value").distinct()
     first, _ = _grid_index_range(F.col("timestamp"), grid_start_us, window_s, window_s)
-    rows = rows.withColumn("_i", first).where((F.col("_i") >= 1) & (F.col("_i") <= points))
+    rows = samples.where(F.col("metric_name") == metric).select(
+        "host", "metric_name", "timestamp", "value").withColumn("_i", first).where(
+        (F.col("_i") >= 1) & (F.col("_i") <= points))
+    # One shuffle by window serves the de-duplication, the ordering and the
+    # per-window sums, since each of them groups by a superset of its keys.
+    rows = rows.repartition("host", "metric_name", "_i").dropDuplicates(
+        ["host", "metric_name", "_i", "timestamp", "value"])
     order = Window.partitionBy("host", "metric_name", "_i").orderBy("timestamp", "value")
     prev = F.lag("value").over(order)
     step = F.when(prev.isNull(), F.lit(0.0)).when(F.col("value") >= prev, F.col("value") - prev) \

@@ -16,6 +16,7 @@ from shoplens.operators import search as fts
 from shoplens.operators.ordering import top_k
 from shoplens.session import work_path
 from shoplens.sources.files import read_csv, write_csv
+from shoplens.sources.versioned import BucketedTable
 from shoplens.tables import read_table, table_path
 
 DOC_COLUMNS = schemas.DOCUMENT_COLUMNS
@@ -334,21 +335,35 @@ def updated_statistics(stats: DataFrame, removed: DataFrame, added: DataFrame) -
     return out.where(F.col("docs") > 0)
 
 
+def postings_table(spark: SparkSession, root: str) -> BucketedTable:
+    """Postings stored in id-hash buckets, each bucket sorted by term, versioned by manifest."""
+    return BucketedTable(spark, root, "id", schemas.POSTINGS, sort_by=("term", "id", "field"))
+
+
 def update_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bring stored postings up to date with the catalogue changes without a full rebuild."""
+    """Bring stored postings up to date with the catalogue changes without a full rebuild.
+
+    The index lives in id-hash buckets; only buckets holding a changed id are
+    read and written again (a new version), and the term statistics are
+    adjusted by the postings removed and added instead of rescanning the index.
+    """
     docs = _catalog(spark, sf_dir)
     chg = read_table(spark, sf_dir, "catalog_changes")
     out = work_path(spark, "search-index-updated")
-    write_index(fts.Corpus.of(docs), f"{out}/v1")
-    postings = spark.read.parquet(f"{out}/v1/postings")
-    nxt, _ = updated_postings(postings, docs, chg)
+    table = postings_table(spark, f"{out}/postings")
+    corpus = fts.Corpus.of(docs)
+    table.create(corpus.postings, 0)
+    fts.term_statistics(corpus.postings).write.mode("overwrite").parquet(f"{out}/terms/version=0")
     changed = chg.select("id").distinct()
-    removed = postings.join(changed, "id", "left_semi")
-    added = nxt.join(changed, "id", "left_semi")
-    nxt.write.mode("overwrite").parquet(f"{out}/v2/postings")
-    updated_statistics(spark.read.parquet(f"{out}/v1/terms"), removed, added) \
-        .write.mode("overwrite").parquet(f"{out}/v2/terms")
-    return spark.read.parquet(f"{out}/v2/postings")
+    touched = table.touched_buckets(changed)
+    old = table.read_buckets(0, touched)
+    nxt_docs = changes.apply_document_changes(docs, chg).join(changed, "id", "left_semi")
+    fresh = fts.Corpus.of(nxt_docs).postings.select(*schemas.POSTINGS.fieldNames())
+    table.replace_buckets(0, 1, touched, old.join(changed, "id", "left_anti").unionByName(fresh))
+    removed = old.join(changed, "id", "left_semi")
+    updated_statistics(spark.read.parquet(f"{out}/terms/version=0"), removed, fresh) \
+        .write.mode("overwrite").parquet(f"{out}/terms/version=1")
+    return table.read(1)
 
 
 def delete_catalog_where(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,0 +1,104 @@
+"""Tables kept as versions of hash buckets, so an update rewrites only the buckets it touches.
+
+Rows are spread over a fixed number of buckets by a hash of their key.  A
+version is a manifest naming, for every bucket, the version folder that holds
+its current rows.  An update writes new files only for the buckets holding a
+changed key and a new manifest; the other buckets keep pointing at older
+folders.  Nothing is overwritten or deleted, so readers of an older version
+are never disturbed, and writing the same version again (a replayed batch)
+produces the same files.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    """One bucketed, versioned table under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
+                 buckets: int = DEFAULT_BUCKETS, sort_by: tuple[str, ...] = ()):
+        self.spark, self.root, self.key, self.schema = spark, root, key, schema
+        self.buckets, self.sort_by = buckets, sort_by
+
+    def _folder(self, version: int) -> str:
+        return f"{self.root}/data/version={version}"
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        # Range-partitioning on (bucket, sort key) lets a large bucket spread
+        # over several tasks, each writing one sorted run.
+        order = ["bucket", *(self.sort_by or (self.key,))]
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        laid_out = (rows.withColumn("bucket", bucket_of(self.key, self.buckets))
+                    .repartitionByRange(n, *order).sortWithinPartitions(*order))
+        laid_out.write.mode("overwrite").partitionBy("bucket").parquet(self._folder(version))
+
+    def _write_manifest(self, version: int, entries: list[tuple[int, int]]) -> None:
+        (self.spark.createDataFrame(entries, "bucket int, version int").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.root}/manifest/version={version}"))
+
+    def manifest(self, version: int) -> list[tuple[int, int]]:
+        """(bucket, folder version) pairs of a version: at most one row per bucket."""
+        rows = self.spark.read.parquet(f"{self.root}/manifest/version={version}").collect()
+        return [(r["bucket"], r["version"]) for r in rows]
+
+    def create(self, rows: DataFrame, version: int) -> None:
+        """Write every bucket of a first version."""
+        self._write(rows, version)
+        present = [r[0] for r in self.spark.read.parquet(self._folder(version)).select("bucket").distinct().collect()]
+        self._write_manifest(version, [(b, version) for b in sorted(present)])
+
+    def read(self, version: int) -> DataFrame:
+        paths = [f"{self._folder(v)}/bucket={b}" for b, v in self.manifest(version)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """Buckets holding any of the keys in column ``key`` of ``keys`` (at most ``buckets`` values)."""
+        return sorted(r[0] for r in keys.select(bucket_of(self.key, self.buckets).alias("b")).distinct().collect())
+
+    def read_buckets(self, version: int, buckets: list[int]) -> DataFrame:
+        entries = dict(self.manifest(version))
+        paths = [f"{self._folder(entries[b])}/bucket={b}" for b in buckets if b in entries]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def replace_buckets(self, base: int, version: int, buckets: list[int], rows: DataFrame) -> None:
+        """Write ``version``: the given buckets hold ``rows`` (other rows are ignored), the rest stay as in ``base``."""
+        entries = dict(self.manifest(base))
+        if buckets:
+            self._write(rows.select(*self.schema.fieldNames())
+                        .where(bucket_of(self.key, self.buckets).isin(buckets)), version)
+            folder = self._folder(version)
+            written = ({r[0] for r in self.spark.read.parquet(folder).select("bucket").distinct().collect()}
+                       if _exists(self.spark, folder) and _has_data(self.spark, folder) else set())
+            for b in buckets:
+                if b in written:
+                    entries[b] = version
+                else:
+                    entries.pop(b, None)
+        self._write_manifest(version, sorted(entries.items()))
+
+
+def _has_data(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(st.getPath().getName().startswith("bucket=") for st in fs.listStatus(hadoop_path))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from shoplens import schemas
 from shoplens.operators import rollup
 from shoplens.operators import search as fts
+from shoplens.sources.versioned import BucketedTable
 from shoplens.streaming.ingest import file_stream, run_batches
 
 DOC_COLUMNS = schemas.DOCUMENT_COLUMNS
@@ -94,42 +95,49 @@ def _commit(spark: SparkSession, root: str, batch: int) -> None:
         .parquet(f"{root}/commits/batch={batch}")
 
 
+def _tables(spark: SparkSession, root: str) -> tuple[BucketedTable, BucketedTable]:
+    state = BucketedTable(spark, f"{root}/state", "id", STATE_SCHEMA)
+    postings = BucketedTable(spark, f"{root}/postings", "id", schemas.POSTINGS, sort_by=("term", "id", "field"))
+    return state, postings
+
+
 def stream_catalog(spark: SparkSession, docs: DataFrame, source: str, root: str) -> DataFrame:
     """Apply catalogue changes arriving as files, batch by batch, keeping the postings current.
 
-    The starting catalogue and its postings are stored as version -1.  Batch b
-    reads the newest committed version before b, writes version b (state and
-    postings) and then commits it, so a replayed batch recomputes the same
-    version.  Returns the final catalogue, one row per live id.
+    State and postings are stored in id-hash buckets (see
+    :class:`shoplens.sources.versioned.BucketedTable`); the starting catalogue
+    is version -1.  Batch b reads the newest committed version before b,
+    rewrites only the buckets holding an id it changes, writes version b and
+    then commits it, so a replayed batch recomputes the same version.
+    Returns the final catalogue, one row per live id.
     """
+    state_t, postings_t = _tables(spark, root)
     if _latest_commit(spark, root) is None:
-        initial_state(docs).write.mode("overwrite").parquet(f"{root}/state/batch=-1")
-        fts.Corpus.of(docs).postings.write.mode("overwrite").parquet(f"{root}/postings/batch=-1")
+        state_t.create(initial_state(docs), -1)
+        postings_t.create(fts.Corpus.of(docs).postings, -1)
         _commit(spark, root, -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = _latest_commit(spark, root, before=batch_id)
-        state = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state/batch={prev}")
-        postings = spark.read.parquet(f"{root}/postings/batch={prev}")
-        nxt, applied = apply_to_state(state, batch.select(*schemas.CATALOG_CHANGES.fieldNames()))
-        nxt.write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
-        stored = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state/batch={batch_id}")
-        touched = stored.join(applied, "id", "left_semi").where(~F.col("_deleted"))
-        fresh = fts.Corpus.of(touched.select(*DOC_COLUMNS)).postings
-        cols = ["term", "id", "field", "tf", "positions"]
-        kept = postings.join(applied, "id", "left_anti").select(*cols)
-        kept.unionByName(fresh.select(*cols)).write.mode("overwrite").parquet(f"{root}/postings/batch={batch_id}")
+        chg = batch.select(*schemas.CATALOG_CHANGES.fieldNames())
+        touched = state_t.touched_buckets(chg.select("id"))
+        nxt, applied = apply_to_state(state_t.read_buckets(prev, touched), chg)
+        state_t.replace_buckets(prev, batch_id, touched, nxt)
+        stored = state_t.read_buckets(batch_id, touched)
+        live = stored.join(applied, "id", "left_semi").where(~F.col("_deleted")).select(*DOC_COLUMNS)
+        fresh = fts.Corpus.of(live).postings.select(*schemas.POSTINGS.fieldNames())
+        kept = postings_t.read_buckets(prev, touched).join(applied, "id", "left_anti")
+        postings_t.replace_buckets(prev, batch_id, touched, kept.unionByName(fresh))
         _commit(spark, root, batch_id)
 
     stream = file_stream(spark, source, schemas.CATALOG_CHANGES)
     run_batches(stream, handle, f"{root}/checkpoint")
-    last = _latest_commit(spark, root)
-    final = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state/batch={last}")
+    final = state_t.read(_latest_commit(spark, root))
     return final.where(~F.col("_deleted")).select(*DOC_COLUMNS)
 
 
 def current_postings(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/postings/batch={_latest_commit(spark, root)}")
+    return _tables(spark, root)[1].read(_latest_commit(spark, root))
 
 
 # ------------------------------------------------------------------ alerts
