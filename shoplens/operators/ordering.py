@@ -1,9 +1,11 @@
 """Global orderings without a single-task sort: dense ids, exact ranks and top-k.
 
 A global ``row_number()`` moves every row into one task.  Instead the rows are
-range-partitioned by the ordering key and materialised, so partition
-boundaries stay fixed if a task is retried; each partition is numbered on its
-own and shifted by the sizes of the partitions before it.  The offsets table
+range-partitioned by the ordering key and persisted: the persisted data is one
+fixed RDD whose range partitioner (its boundaries) is computed once, so every
+later use, and any recomputation of lost blocks, sees the same partitions.
+Each partition is numbered on its own and shifted by the sizes of the
+partitions before it.  The offsets table
 has one row per partition (and group), so broadcasting it is bounded by the
 partition count, not by the data.
 """
@@ -15,13 +17,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import materialize, shuffle_partitions
+from pyspark import StorageLevel
+
+from shoplens.session import shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id() keeps the row index in the low 33 bits
 
 
-def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
+def _pinned(df: DataFrame) -> DataFrame:
+    """Persist ``df`` so all its uses share one computation of its partitions."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def with_dense_ids(df: DataFrame, order_by: Sequence[str], id_col: str,
@@ -32,7 +37,7 @@ def with_dense_ids(df: DataFrame, order_by: Sequence[str], id_col: str,
     """
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
-    ranged = materialize(df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by))
+    ranged = _pinned(df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by))
     mono = F.monotonically_increasing_id()
     local = ranged.withColumn("_mono", mono)
     local = (local.withColumn("_pid", F.shiftright(F.col("_mono"), _LOCAL_BITS))
@@ -63,8 +68,8 @@ def values_at_positions(df: DataFrame, value_col: str, group_cols: Sequence[str]
     groups = list(group_cols)
     counts = (df.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col)
               .agg(F.count(F.lit(1)).alias("_w")))
-    ranged = materialize(counts.repartitionByRange(n_parts, *groups, value_col)
-                         .withColumn("_pid", F.spark_partition_id()))
+    ranged = _pinned(counts.repartitionByRange(n_parts, *groups, value_col)
+                     .withColumn("_pid", F.spark_partition_id()))
     slices = ranged.groupBy("_pid", *groups).agg(F.sum("_w").alias("_slice"))
     order_parts = Window.partitionBy(*groups).orderBy("_pid") if groups else Window.orderBy("_pid")
     slices = (slices.withColumn("_offset", F.coalesce(
