@@ -243,3 +243,38 @@ def stream_sales_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The monthly rollup maintained by a stream over arriving sales files."""
     from shoplens.streaming.jobs import stream_rollup
     return stream_rollup(spark, table_path(sf_dir, "orders_flat"), work_path(spark, "sales-rollup-stream"))
+
+
+SALES_LINE_REVIEW_SQL = """
+SELECT *, 'zero_quantity' AS reason FROM orders_flat WHERE quantity = 0
+UNION ALL
+SELECT *, 'total_mismatch' FROM orders_flat WHERE line_total <> price * quantity
+UNION ALL
+SELECT *, 'unknown_status' FROM orders_flat
+WHERE order_status NOT IN ('new', 'paid', 'shipped', 'delivered', 'cancelled')
+"""
+
+
+def sales_line_review(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales lines worth a look, one row per line and reason: zero quantity, wrong total, unknown status."""
+    return sales.suspicious_lines(_flat(spark, sf_dir))
+
+
+def rollup_vs_raw_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows each route reads and returns for the monthly region report: the raw fact against the rollup.
+
+    Pre-aggregation pays off by the ratio of rows read; both routes must
+    return the same keys.
+    """
+    flat = _flat(spark, sf_dir)
+    root = _maintained_rollup(spark, sf_dir)
+    stored = rollup.stored_rows(spark, root)
+    report = [("raw_fact", flat, sales.monthly_region_sales(flat)),
+              ("rollup", stored, rollup.read_rollup(spark, root))]
+    out = None
+    for route, source, result in report:
+        one = source.agg(F.count(F.lit(1)).cast("long").alias("rows_read")).crossJoin(
+            result.agg(F.count(F.lit(1)).cast("long").alias("rows_returned"))).select(
+            F.lit(route).alias("route"), "rows_read", "rows_returned")
+        out = one if out is None else out.unionByName(one)
+    return out

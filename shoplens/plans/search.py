@@ -180,6 +180,13 @@ def search_group_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
                                         F.round(F.avg("price"), 2).cast("decimal(16,2)").alias("mean_price"))
 
 
+def search_hit_page(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first page of hits of the facet query, ordered by id."""
+    docs = _catalog(spark, sf_dir)
+    hits = docs.join(_matches(spark, docs, FACET_QUERY), "id", "left_semi")
+    return top_k(hits.select("id", "title", "category", "brand", "price"), PAGE_SIZE, F.col("id").asc())
+
+
 def search_facets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Facet value counts over all matches; the first page of hits is stored beside them."""
     docs = _catalog(spark, sf_dir)

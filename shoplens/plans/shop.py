@@ -556,3 +556,10 @@ def revenue_conservation_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     agree = F.coalesce((F.col("raw_revenue") == F.col("normal_revenue"))
                        & (F.col("normal_revenue") == F.col("flat_revenue")), F.lit(False))
     return joined.withColumn("agree", agree)
+
+
+def export_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export rows left out of normalisation, one row per stored row, with the rules each breaks."""
+    checked = nf.validate_rows(_raw(spark, sf_dir))
+    bad = checked.where(F.size("failed_rules") > 0)
+    return bad.select(*schemas.ORDERS_RAW.fieldNames(), F.array_sort("failed_rules").alias("failed_rules"))

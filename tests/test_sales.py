@@ -74,3 +74,14 @@ def test_retention_boundary(spark):
     kept = [str(r[0]) for r in rollup.apply_retention(df, "order_date", 90, "2026-06-30").collect()]
     # 2026-04-01 is exactly 90 days before 2026-06-30 and expires
     assert kept == ["2026-04-02"]
+
+
+def test_sales_line_review_matches_sql(spark, sf_mid, odd_dir):
+    for folder in (sf_mid, odd_dir):
+        assert_same(jobs.sales_line_review(spark, folder), duck(folder), jobs.SALES_LINE_REVIEW_SQL)
+
+
+def test_rollup_vs_raw_report(spark, sf_mid):
+    rows = {r["route"]: r for r in jobs.rollup_vs_raw_report(spark, sf_mid).collect()}
+    assert rows["raw_fact"]["rows_returned"] == rows["rollup"]["rows_returned"]
+    assert rows["rollup"]["rows_read"] <= rows["raw_fact"]["rows_read"]
