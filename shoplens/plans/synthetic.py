@@ -135,32 +135,28 @@ def gen_packed_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     return generate.packed_orders(spark, n)
 
 
-def catalog_words(docs: DataFrame) -> dict[str, list[str]]:
-    """Word lists of a catalogue: categories, brands, tag colours and materials, product types, Russian words.
-
-    Each list is a set of distinct values of one column, so it is bounded by
-    the vocabulary, not by the number of documents.
-    """
-    def distinct(col) -> list[str]:
-        return sorted(r[0] for r in docs.select(col.alias("w")).where(F.col("w").isNotNull())
-                      .where(F.col("w") != "").distinct().collect())
-
-    words = {
-        "category": distinct(F.col("category")),
-        "brand": distinct(F.col("brand")),
-        "color": distinct(F.get_json_object("tags", "$.color")),
-        "material": distinct(F.get_json_object("tags", "$.material")),
-        "term": distinct(F.lower(F.regexp_extract("title", r"^\S+ (.+) \S+$", 1))),
-        "russian": sorted(r[0] for r in docs.select(F.explode(F.regexp_extract_all(
-            "description", F.lit(r"[а-яё]{4,}"), 0)).alias("w")).distinct().collect()),
+def catalog_words(docs: DataFrame) -> dict[str, DataFrame]:
+    """Word tables ``(idx, word)`` of a catalogue: categories, brands, tag colours and materials,
+    product types and Russian words, each numbered 0..n-1 in code-point order."""
+    from shoplens.operators.ordering import with_dense_ids
+
+    def numbered(col) -> DataFrame:
+        words = docs.select(col.alias("word")).where(F.col("word").isNotNull() & (F.col("word") != "")).distinct()
+        return with_dense_ids(words, ["word"], "_id").select((F.col("_id") - 1).alias("idx"), "word")
+
+    russian = F.explode(F.regexp_extract_all("description", F.lit(r"[а-яё]{4,}"), 0))
+    return {
+        "category": numbered(F.col("category")),
+        "brand": numbered(F.col("brand")),
+        "color": numbered(F.get_json_object("tags", "$.color")),
+        "material": numbered(F.get_json_object("tags", "$.material")),
+        "term": numbered(F.lower(F.regexp_extract("title", r"^\S+ (.+) \S+$", 1))),
+        "russian": with_dense_ids(docs.select(russian.alias("word")).distinct(), ["word"], "_id")
+        .select((F.col("_id") - 1).alias("idx"), "word"),
     }
-    for name, fallback in (("russian", ["игровой"]), ("brand", ["generic"])):
-        if not words[name]:
-            words[name] = fallback
-    return words
 
 
 def gen_search_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Catalogue documents by formula from the word lists of the stored catalogue, as many as it holds."""
+    """Catalogue documents by formula from the word tables of the stored catalogue, as many as it holds."""
     docs = read_table(spark, sf_dir, "catalog_products")
     return generate.search_catalog(spark, docs.count(), catalog_words(docs))

@@ -157,38 +157,44 @@ def packed_orders(spark: SparkSession, n: int, products: list[tuple[str, str, st
         _pick(STATUSES, g % 5).alias("status"))
 
 
-def search_catalog(spark: SparkSession, n: int, words: dict[str, list[str]], seed: int = 7) -> DataFrame:
-    """Catalogue documents built by formula from word lists.
-
-    ``words`` holds the lists ``category``, ``brand``, ``color``, ``material``,
-    ``term`` (product types) and ``russian``.  Document i gets category
-    ``[i % |c|]``, brand ``[7i % |b|]``, colour ``[5i % |k|]``, material
-    ``[3i % |m|]``, a main and an extra product type, an HTML description with
-    three Russian words, a hash-derived price fraction and JSON tags.
+def search_catalog(spark: SparkSession, n: int, words: dict[str, DataFrame], seed: int = 7) -> DataFrame:
+    """Catalogue documents built by formula from word tables.
+
+    ``words`` maps ``category``, ``brand``, ``color``, ``material``, ``term``
+    (product types) and ``russian`` to DataFrames ``(idx, word)`` with ``idx``
+    running 0..size-1.  Document i gets category ``[i % |c|]``, brand
+    ``[7i % |b|]``, colour ``[5i % |k|]``, material ``[3i % |m|]``, a main and
+    an extra product type, an HTML description with three Russian words, a
+    hash-derived price fraction and JSON tags.  Words are picked by joins on
+    the computed index, so the word tables never pass through the driver.
     """
     i = F.col("id")
-
-    def pick(name: str, idx: Column) -> Column:
-        values = words[name]
-        return _pick(values, idx % len(values))
-
-    main = pick("term", i)
-    extra = pick("term", i + 2)
-    brand = pick("brand", i * 7)
-    title = F.concat_ws(" ", brand, F.initcap(main), _padded(i, 6))
-    russian = F.concat_ws(" ", pick("russian", i), pick("russian", i * 3 + 1), pick("russian", i * 5 + 2))
+    picks = {"category": i, "brand": i * 7, "color": i * 5, "material": i * 3, "main": i, "extra": i + 2,
+             "ru1": i, "ru2": i * 3 + 1, "ru3": i * 5 + 2}
+    table_of = {"main": "term", "extra": "term", "ru1": "russian", "ru2": "russian", "ru3": "russian"}
+    sizes = {name: df.agg(F.count(F.lit(1)).alias(f"_n_{name}")) for name, df in words.items()}
+    docs = spark.range(1, n + 1)
+    for name, size in sizes.items():
+        docs = docs.crossJoin(F.broadcast(size))
+    for alias, idx in picks.items():
+        table = table_of.get(alias, alias)
+        w = words[table].select(F.col("idx").alias(f"_i_{alias}"), F.col("word").alias(alias))
+        size = F.col(f"_n_{table}")
+        docs = docs.withColumn(f"_i_{alias}", F.when(size > 0, F.pmod(idx, size))).join(w, f"_i_{alias}", "left")
+    title = F.concat_ws(" ", F.col("brand"), F.initcap(F.col("main")), _padded(i, 6))
+    russian = F.concat_ws(" ", F.col("ru1"), F.col("ru2"), F.col("ru3"))
     description = F.concat(
-        F.lit("<p>"), title, F.lit(" &ndash; "), extra, F.lit(" with fast delivery.</p><ul><li>"), russian,
+        F.lit("<p>"), title, F.lit(" &ndash; "), F.col("extra"), F.lit(" with fast delivery.</p><ul><li>"), russian,
         F.lit("</li><li>warranty &amp; support</li></ul><!-- generated -->"))
     fraction = F.pmod(xxhash64_seed0(F.lit(seed).cast("long"), i), F.lit(100)).cast("decimal(12,2)") / 100
     price = (F.lit(990) + (i * 37) % 149000).cast("decimal(12,2)") + fraction
     rating = (F.lit(3) + ((i * 13) % 20) / 10).cast("decimal(3,2)")
-    tags = F.to_json(F.struct(pick("color", i * 5).alias("color"), pick("material", i * 3).alias("material"),
-                              (i % 2 == 0).alias("wireless"), (i % 3 == 0).alias("gaming"),
+    tags = F.to_json(F.struct(F.col("color"), F.col("material"), (i % 2 == 0).alias("wireless"),
+                              (i % 3 == 0).alias("gaming"),
                               F.concat(((i % 4 + 1) * 8).cast("string"), F.lit("gb")).alias("memory")))
-    return spark.range(1, n + 1).select(
+    return docs.select(
         i.alias("id"), title.alias("title"), description.alias("description"),
-        pick("category", i).alias("category"), brand.alias("brand"), price.cast("decimal(12,2)").alias("price"),
+        F.col("category"), F.col("brand"), price.cast("decimal(12,2)").alias("price"),
         rating.alias("rating"), ((i * 17) % 5000).cast("int").alias("reviews_count"),
         (i % 11 != 0).alias("in_stock"), tags.alias("tags"),
         F.timestamp_seconds(F.unix_seconds(utc_midnight(F.date_sub(F.lit("2026-01-01").cast("date"),
