@@ -100,12 +100,20 @@ def counter_rate_by_instance(spark: SparkSession, sf_dir: str) -> DataFrame:
                                   epoch_seconds(GRID_START) * 1_000_000, GRID_POINTS)
 
 
-def load_host_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whole ingest job: samples streamed into a table partitioned by month, sorted by series and time."""
-    root = work_path(spark, "host-metrics")
-    stream = file_stream(spark, table_path(sf_dir, "host_metrics"), schemas.HOST_METRICS)
+def load_metrics_to(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Stream sample files under ``source`` into ``root/table``, partitioned by month and sorted by series.
+
+    Each micro-batch lands in its own ``batch`` partition, replaced on replay;
+    rerunning with the same ``root`` resumes from its checkpoint.
+    """
+    stream = file_stream(spark, source, schemas.HOST_METRICS)
     with_month = stream.withColumn("ym", year_month(utc_date(F.col("timestamp"))))
     run_batches(with_month, sorted_batch_writer(f"{root}/table", "ym", ["host", "metric_name", "timestamp"]),
                 f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table").select(*schemas.HOST_METRICS.fieldNames(),
                                                       F.col("ym").cast("int"))
+
+
+def load_host_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whole ingest job: samples streamed into a table partitioned by month, sorted by series and time."""
+    return load_metrics_to(spark, table_path(sf_dir, "host_metrics"), work_path(spark, "host-metrics"))

@@ -77,3 +77,48 @@ def test_stream_alerts_equal_batch_percolation(spark, sf_mid, tmp_path):
         {(r[0], r[1]) for r in want.select("change_id", "query_id").collect()}
     again = jobs.stream_alerts(spark, saved, f"{sf_mid}/catalog_changes.parquet", root, search.percolate)
     assert again.count() == got.count()
+
+
+def _files(spark, src: str, col: str, tmp_path, name: str) -> str:
+    parts = str(tmp_path / f"{name}-parts")
+    _split_by(spark, src, col, parts)
+    out = str(tmp_path / f"{name}-src")
+    _flatten_dirs(spark, parts, out)
+    return out
+
+
+def test_ingest_jobs_resume_without_loss_or_duplicates(spark, sf_mid, tmp_path):
+    import glob
+    import shutil
+
+    from shoplens.plans import cluster, events, telemetry
+
+    def same(df, table, cols):
+        want = spark.read.parquet(f"{sf_mid}/{table}.parquet").select(*cols)
+        return rows_of_spark(df.select(*cols)) == rows_of_spark(want)
+
+    # clickstream: half the files, then the rest, then a rerun of the finished stream
+    src = _files(spark, f"{sf_mid}/clickstream.parquet", "event_type", tmp_path, "clicks")
+    files = sorted(glob.glob(f"{src}/*.parquet"))
+    staged = tmp_path / "clicks-arriving"
+    staged.mkdir()
+    for f in files[: len(files) // 2]:
+        shutil.copy(f, staged)
+    root = str(tmp_path / "clicks-out")
+    cluster.ingest_clickstream_to(spark, str(staged), f"{root}/table", f"{root}/checkpoint")
+    for f in files[len(files) // 2:]:
+        shutil.copy(f, staged)
+    cluster.ingest_clickstream_to(spark, str(staged), f"{root}/table", f"{root}/checkpoint")
+    out = cluster.ingest_clickstream_to(spark, str(staged), f"{root}/table", f"{root}/checkpoint")
+    assert same(out, "clickstream", schemas.CLICKSTREAM.fieldNames())
+
+    src = _files(spark, f"{sf_mid}/event_log.parquet", "event_type", tmp_path, "events")
+    root = str(tmp_path / "events-out")
+    events.ingest_events_to(spark, src, root)
+    assert same(events.ingest_events_to(spark, src, root), "event_log", schemas.EVENT_LOG.fieldNames())
+
+    src = _files(spark, f"{sf_mid}/host_metrics.parquet", "metric_name", tmp_path, "metrics")
+    root = str(tmp_path / "metrics-out")
+    telemetry.load_metrics_to(spark, src, root)
+    again = telemetry.load_metrics_to(spark, src, root)
+    assert same(again, "host_metrics", schemas.HOST_METRICS.fieldNames())
