@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -291,7 +291,12 @@ def bm25(postings: DataFrame, lengths: DataFrame, terms: Sequence[str]) -> DataF
 
 
 def weighted_matches(postings: DataFrame, lengths: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Documents holding every term with ``weight = 1000 * runs + floor(999 * s / (1 + s))``."""
+    """Documents holding every term with ``weight = 1000 * runs + floor(999 * s / (1 + s))``.
+
+    The postings of the query terms feed three branches (matching, runs and
+    BM25), so they are persisted once instead of being recomputed per branch.
+    """
+    postings = postings.persist(StorageLevel.MEMORY_AND_DISK)
     ids = match_all(postings, terms)
     runs = longest_runs(postings, terms)
     score = bm25(postings, lengths, terms)

@@ -7,6 +7,7 @@ which is what a serving system would load.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,7 +287,10 @@ def percolate(postings: DataFrame, saved: DataFrame, key: str = "id") -> DataFra
     Each query is anchored on its rarest stem, so candidates are only the
     documents holding that stem; the other stems are then checked with
     equi-joins on (stem, document).  Queries without stems match nothing.
+    The postings feed three branches (document frequencies, candidates and
+    checks), so they are persisted once.
     """
+    postings = postings.persist(StorageLevel.MEMORY_AND_DISK)
     stems = query_stems(saved)
     need = stems.groupBy("query_id").agg(F.count(F.lit(1)).alias("_need"))
     df = postings.groupBy("term").agg(F.countDistinct(key).alias("_df"))
