@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
-from shoplens.session import shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id() keeps the row index in the low 33 bits
 
 
+def _by_range(df: DataFrame, n_parts: int | None, keys: Sequence[str]) -> DataFrame:
+    """Range-partition by ``keys``; without a count, adaptive execution sizes the
+    partitions by data (merging only neighbouring ranges, so order is kept)."""
+    return df.repartitionByRange(n_parts, *keys) if n_parts else df.repartitionByRange(*keys)
+
+
 def _pinned(df: DataFrame) -> DataFrame:
     """Persist ``df`` so all its uses share one computation of its partitions."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -35,9 +40,7 @@ def with_dense_ids(df: DataFrame, order_by: Sequence[str], id_col: str,
 
     Strings compare by code point, as Spark compares UTF-8 bytes.
     """
-    spark = df.sparkSession
-    n_parts = partitions or shuffle_partitions(spark)
-    ranged = _pinned(df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by))
+    ranged = _pinned(_by_range(df, partitions, order_by).sortWithinPartitions(*order_by))
     mono = F.monotonically_increasing_id()
     local = ranged.withColumn("_mono", mono)
     local = (local.withColumn("_pid", F.shiftright(F.col("_mono"), _LOCAL_BITS))
@@ -63,12 +66,10 @@ def values_at_positions(df: DataFrame, value_col: str, group_cols: Sequence[str]
     shuffle, and no group is ever gathered into one task: a hot group spreads
     over as many range partitions as its distinct values need.
     """
-    spark = df.sparkSession
-    n_parts = partitions or shuffle_partitions(spark)
     groups = list(group_cols)
     counts = (df.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col)
               .agg(F.count(F.lit(1)).alias("_w")))
-    ranged = _pinned(counts.repartitionByRange(n_parts, *groups, value_col)
+    ranged = _pinned(_by_range(counts, partitions, [*groups, value_col])
                      .withColumn("_pid", F.spark_partition_id()))
     slices = ranged.groupBy("_pid", *groups).agg(F.sum("_w").alias("_slice"))
     order_parts = Window.partitionBy(*groups).orderBy("_pid") if groups else Window.orderBy("_pid")

@@ -91,8 +91,7 @@ def stem_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def write_index(corpus: fts.Corpus, out: str) -> None:
     """Store postings sorted by term, per-term statistics and corpus statistics under ``out``."""
-    n = corpus.postings.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    (corpus.postings.repartitionByRange(int(n), "term").sortWithinPartitions("term", "id", "field")
+    (corpus.postings.repartitionByRange("term").sortWithinPartitions("term", "id", "field")
      .write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/postings"))
     fts.term_statistics(corpus.postings).write.mode("overwrite").parquet(f"{out}/terms")
     lengths = fts.document_lengths(corpus.docs, corpus.tokens)

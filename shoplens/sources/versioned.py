@@ -37,9 +37,8 @@ class BucketedTable:
         # Range-partitioning on (bucket, sort key) lets a large bucket spread
         # over several tasks, each writing one sorted run.
         order = ["bucket", *(self.sort_by or (self.key,))]
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         laid_out = (rows.withColumn("bucket", bucket_of(self.key, self.buckets))
-                    .repartitionByRange(n, *order).sortWithinPartitions(*order))
+                    .repartitionByRange(*order).sortWithinPartitions(*order))
         laid_out.write.mode("overwrite").partitionBy("bucket").parquet(self._folder(version))
 
     def _write_manifest(self, version: int, entries: list[tuple[int, int]]) -> None:

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.session import shuffle_partitions
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -72,9 +71,8 @@ def sorted_batch_writer(out: str, partition_col: str, sort_cols: Sequence[str])
     """``foreachBatch`` handler writing ``out/<partition_col>=../batch=<id>`` sorted within files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         keys = [partition_col, *sort_cols]
-        n = shuffle_partitions(batch.sparkSession)
         laid_out = (batch.withColumn("batch", F.lit(int(batch_id)))
-                    .repartitionByRange(n, *keys).sortWithinPartitions(*keys))
+                    .repartitionByRange(*keys).sortWithinPartitions(*keys))
         (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("compression", "zstd").partitionBy(partition_col, "batch").parquet(out))
     return handle
