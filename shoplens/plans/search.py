@@ -287,9 +287,9 @@ def percolate(postings: DataFrame, saved: DataFrame, key: str = "id") -> DataFra
     documents holding that stem; the other stems are then checked with
     equi-joins on (stem, document).  Queries without stems match nothing.
     The postings feed three branches (document frequencies, candidates and
-    checks), so they are persisted once.
+    checks); callers that can release them afterwards should pass them
+    persisted.
     """
-    postings = postings.persist(StorageLevel.MEMORY_AND_DISK)
     stems = query_stems(saved)
     need = stems.groupBy("query_id").agg(F.count(F.lit(1)).alias("_need"))
     df = postings.groupBy("term").agg(F.countDistinct(key).alias("_df"))
@@ -310,7 +310,8 @@ def percolate(postings: DataFrame, saved: DataFrame, key: str = "id") -> DataFra
 def percolate_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each product, the saved queries it satisfies, with their user and channel."""
     saved = read_table(spark, sf_dir, "saved_queries")
-    hits = percolate(fts.Corpus.of(_catalog(spark, sf_dir)).postings, saved)
+    postings = fts.Corpus.of(_catalog(spark, sf_dir)).postings.persist(StorageLevel.MEMORY_AND_DISK)
+    hits = percolate(postings, saved)
     return hits.join(saved.select("query_id", "user_id", "channel"), "query_id").select(
         "query_id", "id", "user_id", "channel")
 

@@ -9,6 +9,7 @@ versions alone.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,11 +156,13 @@ def stream_alerts(spark: SparkSession, saved: DataFrame, source: str, root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = batch.where(F.col("op").isin("insert", "replace"))
         keyed = docs.select(F.col("change_id").alias("id"), "title", "description")
-        hits = percolate(fts.Corpus.of(keyed).postings, saved).withColumnRenamed("id", "change_id")
+        postings = fts.Corpus.of(keyed).postings.persist(StorageLevel.MEMORY_AND_DISK)
+        hits = percolate(postings, saved).withColumnRenamed("id", "change_id")
         alerts = (hits.join(docs.select("change_id", "id"), "change_id")
                   .join(saved.select("query_id", "user_id", "channel"), "query_id")
                   .select("change_id", "query_id", "id", "user_id", "channel"))
         alerts.write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
+        postings.unpersist()
 
     stream = file_stream(spark, source, schemas.CATALOG_CHANGES)
     run_batches(stream, handle, f"{root}/checkpoint")
