@@ -18,6 +18,7 @@ from shoplens.operators.ordering import top_k
 from shoplens.session import work_path
 from shoplens.sources.files import read_csv, write_csv
 from shoplens.sources.versioned import BucketedTable
+from shoplens.streaming.jobs import stream_alerts, stream_catalog
 from shoplens.tables import read_table, table_path
 
 DOC_COLUMNS = schemas.DOCUMENT_COLUMNS
@@ -398,14 +399,12 @@ def catalog_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_catalog_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Catalogue changes applied as a stream, batch by batch, with postings kept current."""
-    from shoplens.streaming.jobs import stream_catalog
     root = work_path(spark, "catalog-stream")
     return stream_catalog(spark, _catalog(spark, sf_dir), table_path(sf_dir, "catalog_changes"), root)
 
 
 def stream_percolate_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts for saved queries as inserted or replaced documents arrive."""
-    from shoplens.streaming.jobs import stream_alerts
     root = work_path(spark, "alerts-stream")
     saved = read_table(spark, sf_dir, "saved_queries")
     return stream_alerts(spark, saved, table_path(sf_dir, "catalog_changes"), root, percolate)
