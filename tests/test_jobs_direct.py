@@ -12,7 +12,7 @@ import xxhash
 
 from shoplens.functions.stemmers import stem_token
 from shoplens.plans import cluster, events, search, shop, synthetic
-from tests import search_reference as ref
+from tests import search_semantics as ref
 
 STATUSES = {"new", "paid", "shipped", "delivered", "cancelled"}
 COLUMNS = ["order_id", "order_date", "customer_name", "customer_email", "customer_phone", "delivery_address",

@@ -12,7 +12,7 @@ import xxhash
 
 from shoplens.plans import cluster, sales
 from shoplens.plans import search as jobs
-from tests import search_reference as ref
+from tests import search_semantics as ref
 
 
 def _half_up(x: float, places: int) -> float:

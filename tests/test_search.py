@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.stemmers import porter_stem, russian_stem, stem_token
 from shoplens.operators import search as fts
 from shoplens.plans import search as jobs
-from tests import search_reference as ref
+from tests import search_semantics as ref
 
 
 @pytest.fixture(scope="module", params=["sf_mid", "odd_dir"])
