@@ -96,10 +96,26 @@ def write_index(corpus: fts.Corpus, out: str) -> None:
      .write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/postings"))
     fts.term_statistics(corpus.postings).write.mode("overwrite").parquet(f"{out}/terms")
     lengths = fts.document_lengths(corpus.docs, corpus.tokens)
-    lengths.agg(F.count(F.lit(1)).alias("documents"), F.avg("length").alias("mean_length")) \
+    lengths.write.mode("overwrite").parquet(f"{out}/lengths")
+    stored = corpus.docs.sparkSession.read.parquet(f"{out}/lengths")
+    stored.agg(F.count(F.lit(1)).alias("documents"), F.avg("length").alias("mean_length")) \
         .coalesce(1).write.mode("overwrite").parquet(f"{out}/corpus")
 
 
+def ranked_from_index(spark: SparkSession, index_dir: str, text: str, k: int = 10) -> DataFrame:
+    """The ``k`` best documents for ``text`` answered from a stored index, without re-analysing documents.
+
+    The postings files are sorted by term, so the filter on the query's few
+    terms reaches the Parquet scan and skips every row group whose term range
+    misses them; only those postings and the per-document lengths are read.
+    """
+    terms = _terms(spark, text)
+    postings = spark.read.schema(schemas.POSTINGS).parquet(f"{index_dir}/postings").where(
+        F.col("term").isin(terms))
+    lengths = spark.read.parquet(f"{index_dir}/lengths")
+    return top_k(fts.weighted_matches(postings, lengths, terms), k, F.col("weight").desc(), F.col("id").asc())
+
+
 def build_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole indexing job: postings written sorted by term with their statistics; returns the postings."""
     out = work_path(spark, "search-index")

@@ -192,3 +192,16 @@ def test_update_search_index_equals_rebuild(spark, corpus):
     cols = ["term", "id", "field", "tf", "positions"]
     assert {tuple(map(str, r)) for r in got.select(*cols).collect()} == \
         {tuple(map(str, r)) for r in rebuilt.select(*cols).collect()}
+
+
+def test_ranking_from_a_stored_index(spark, sf_mid, tmp_path):
+    from shoplens.operators import search as ops
+    docs = spark.read.parquet(f"{sf_mid}/catalog_products.parquet")
+    jobs.write_index(ops.Corpus.of(docs), str(tmp_path / "index"))
+    stored = [(r["id"], r["weight"]) for r in jobs.ranked_from_index(spark, str(tmp_path / "index"),
+                                                                     jobs.RANKED_QUERY).collect()]
+    fresh = [(r["id"], r["weight"]) for r in jobs.search_ranked(spark, sf_mid).collect()]
+    assert sorted(stored) == sorted(fresh)
+    plan = jobs.ranked_from_index(spark, str(tmp_path / "index"), jobs.RANKED_QUERY)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "In(term," in plan or "InSet(term," in plan
