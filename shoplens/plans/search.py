@@ -110,10 +110,30 @@ def ranked_from_index(spark: SparkSession, index_dir: str, text: str, k: int = 1
     misses them; only those postings and the per-document lengths are read.
     """
     terms = _terms(spark, text)
-    postings = spark.read.schema(schemas.POSTINGS).parquet(f"{index_dir}/postings").where(
-        F.col("term").isin(terms))
     lengths = spark.read.parquet(f"{index_dir}/lengths")
-    return top_k(fts.weighted_matches(postings, lengths, terms), k, F.col("weight").desc(), F.col("id").asc())
+    return top_k(fts.weighted_matches(stored_postings(spark, index_dir, terms), lengths, terms), k,
+                 F.col("weight").desc(), F.col("id").asc())
+
+
+def stored_postings(spark: SparkSession, index_dir: str, terms: list[str]) -> DataFrame:
+    """Postings of the given terms read from a stored index (a filter pushed to the term-sorted files)."""
+    return spark.read.schema(schemas.POSTINGS).parquet(f"{index_dir}/postings").where(F.col("term").isin(terms))
+
+
+def matches_from_index(spark: SparkSession, index_dir: str, text: str, mode: str = "all",
+                       field: str | None = None, distance: int = 0) -> DataFrame:
+    """Ids matching ``text`` against a stored index: every term (``all``, optionally in one field),
+    the exact ``phrase``, or all terms ``near`` each other within ``distance``."""
+    tokens = fts.analyse_text(spark, text)
+    terms = fts.query_terms(tokens)
+    postings = stored_postings(spark, index_dir, terms)
+    if mode == "all":
+        return fts.match_all(postings, terms, field)
+    if mode == "phrase":
+        return fts.match_phrase(postings, tokens)
+    if mode == "near":
+        return fts.match_near(postings, terms, distance)
+    raise ValueError(f"unknown match mode {mode!r}")
 
 
 def build_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -205,3 +205,21 @@ def test_ranking_from_a_stored_index(spark, sf_mid, tmp_path):
     plan = jobs.ranked_from_index(spark, str(tmp_path / "index"), jobs.RANKED_QUERY)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "In(term," in plan or "InSet(term," in plan
+
+
+def test_matching_from_a_stored_index(spark, sf_mid, tmp_path):
+    from shoplens.operators import search as ops
+    docs = spark.read.parquet(f"{sf_mid}/catalog_products.parquet")
+    index = str(tmp_path / "index")
+    jobs.write_index(ops.Corpus.of(docs), index)
+
+    def ids(df):
+        return {r["id"] for r in df.collect()}
+    assert ids(jobs.matches_from_index(spark, index, jobs.MATCH_ALL_QUERY)) == ids(jobs.match_all_terms(spark, sf_mid))
+    field, text = jobs.MATCH_FIELD_QUERY
+    assert ids(jobs.matches_from_index(spark, index, text, field=field)) == ids(jobs.match_in_field(spark, sf_mid))
+    assert ids(jobs.matches_from_index(spark, index, jobs.PHRASE_QUERY, "phrase")) == \
+        ids(jobs.match_phrase(spark, sf_mid))
+    text, distance = jobs.NEAR_QUERY
+    assert ids(jobs.matches_from_index(spark, index, text, "near", distance=distance)) == \
+        ids(jobs.match_near(spark, sf_mid))
