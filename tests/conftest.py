@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import os
-import sys
 import time
 
 import pytest
 
+from shoplens.session import build_session
+
+# Timestamps collected to Python render in the process time zone; pin it to UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from shoplens.session import build_session  # noqa: E402
 
 
 def data_root() -> str:
