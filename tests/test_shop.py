@@ -98,3 +98,13 @@ def test_dense_ids_do_not_depend_on_partitioning(spark, sf_mid):
 
 def test_key_integrity_is_clean(spark, sf_mid):
     assert shop.key_integrity_report(spark, sf_mid).count() == 0
+
+
+def test_dense_ids_survive_recomputation(spark, sf_mid):
+    # Dropping every cached block forces the range partitioning to be recomputed.
+    raw = spark.read.parquet(f"{sf_mid}/orders_raw.parquet")
+    customers = nf.extract_customers(nf.valid_rows(raw))
+    first = sorted(tuple(r) for r in customers.collect())
+    spark.catalog.clearCache()
+    again = sorted(tuple(r) for r in customers.collect())
+    assert first == again
