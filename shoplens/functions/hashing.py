@@ -53,7 +53,8 @@ def checksum_sum(h: Column) -> Column:
     """Aggregate: sum of signed hashes reduced modulo 2^64, as decimal(20,0).
 
     The sum runs in decimal(38,0) so it never overflows, and the result does not
-    depend on row order or on how the rows are split into files or tasks.
+    depend on row order or on how the rows are split into files or tasks.  An
+    empty table sums to 0.
     """
-    total = F.sum(h.cast("decimal(28,0)"))
+    total = F.coalesce(F.sum(h.cast("decimal(28,0)")), F.lit(0).cast("decimal(38,0)"))
     return F.pmod(total, F.lit(str(TWO_POW_64)).cast("decimal(38,0)")).cast("decimal(20,0)")

@@ -55,7 +55,8 @@ def order_value_percentiles(flat: DataFrame, levels: dict[str, float] | None = N
     picked = values_at_positions(values, "value", [], levels)
     stats = values.agg(F.count(F.lit(1)).alias("orders"),
                        (F.sum("value").cast("double") / F.count(F.lit(1))).alias("mean"))
-    out = stats.crossJoin(picked.drop("_m"))
+    # One row even for an empty fact: the quantiles are then null.
+    out = stats.withColumn("_k", F.lit(1)).join(picked.drop("_m").withColumn("_k", F.lit(1)), "_k", "left")
     return out.select(F.col("orders").cast("long"),
                       *[F.col(name).cast("decimal(22,2)").alias(name) for name in levels],
                       F.col("mean").cast("double"))

@@ -167,3 +167,12 @@ def test_counter_reset_and_single_sample(spark):
     from shoplens.functions.timefn import epoch_seconds
     out = telemetry.counter_rate(df, "c", epoch_seconds("2026-06-30 00:00:00") * 1_000_000, 5).collect()
     assert len(out) == 1 and abs(out[0]["rate"] - (60.0 + 20.0) / 40.0) < 1e-9
+
+
+def test_empty_copy_is_reported_not_dropped(spark, sf_mid):
+    log = spark.read.parquet(f"{sf_mid}/event_log.parquet")
+    rows = {r["copy"]: r for r in replicas.compare_copies(
+        {"primary": log, "copy": log.limit(0)}, events.EVENT_COLUMNS, "event_time").collect()}
+    assert rows["copy"]["rows"] == 0 and rows["copy"]["checksum"] == 0 and not rows["copy"]["agree"]
+    with pytest.raises(ValueError):
+        replicas.compare_copies({"primary": log, "copy": None}, events.EVENT_COLUMNS, "event_time")

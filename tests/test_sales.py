@@ -85,3 +85,10 @@ def test_rollup_vs_raw_report(spark, sf_mid):
     rows = {r["route"]: r for r in jobs.rollup_vs_raw_report(spark, sf_mid).collect()}
     assert rows["raw_fact"]["rows_returned"] == rows["rollup"]["rows_returned"]
     assert rows["rollup"]["rows_read"] <= rows["raw_fact"]["rows_read"]
+
+
+def test_percentiles_of_an_empty_fact(spark, sf_mid):
+    from shoplens.operators import sales
+    empty = spark.read.parquet(f"{sf_mid}/orders_flat.parquet").limit(0)
+    rows = sales.order_value_percentiles(empty).collect()
+    assert len(rows) == 1 and rows[0]["orders"] == 0 and rows[0]["p95"] is None and rows[0]["p99"] is None
