@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.functions.hashing import series_shard_of, shard_of
@@ -11,9 +12,10 @@ from shoplens.operators import clickstream as cs
 from shoplens.operators import sharding
 from shoplens.session import shuffle_partitions, work_path
 from shoplens.streaming.ingest import file_stream, run_to_sink
-from shoplens.tables import read_table, table_path
+from shoplens.tables import read_output, read_table, table_path, with_fields
 
 CLICK_COLUMNS = schemas.CLICKSTREAM.fieldNames()
+SHARDED_CLICKS = with_fields(schemas.CLICKSTREAM, ("shard", T.IntegerType()))
 
 CLICKSTREAM_LOAD_PROFILE_SQL = """
 SELECT count(*) AS rows, count(DISTINCT user_id) AS users,
@@ -134,7 +136,7 @@ def ingest_clickstream_to(spark: SparkSession, source: str, out: str, checkpoint
     stream = file_stream(spark, source, schemas.CLICKSTREAM)
     routed = stream.withColumn("shard", shard_of(F.col("user_id"), n))
     run_to_sink(routed, out, checkpoint, ["shard"])
-    return spark.read.parquet(out).select(*CLICK_COLUMNS, F.col("shard").cast("int"))
+    return read_output(spark, out, SHARDED_CLICKS).select(*CLICK_COLUMNS, F.col("shard").cast("int"))
 
 
 def ingest_clickstream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -157,7 +159,7 @@ def rebalance_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     nxt = sharding.rebalance(stored, "user_id", 3)
     (nxt.repartition(shuffle_partitions(spark), "shard", "user_id").write.mode("overwrite")
      .partitionBy("shard").parquet(out))
-    moved = spark.read.parquet(out).select(*CLICK_COLUMNS, F.col("shard").cast("int"))
+    moved = read_output(spark, out, SHARDED_CLICKS).select(*CLICK_COLUMNS, F.col("shard").cast("int"))
     before = sharding.table_fingerprint(stored, CLICK_COLUMNS).collect()[0]
     after = sharding.table_fingerprint(moved, CLICK_COLUMNS).collect()[0]
     if (before["rows"], before["checksum"]) != (after["rows"], after["checksum"]):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.functions.timefn import year_month
@@ -16,11 +17,12 @@ from shoplens.operators import rollup, sales, storage
 from shoplens.session import work_path
 from shoplens.sources.files import write_clustered
 from shoplens.streaming.jobs import stream_rollup
-from shoplens.tables import read_table, read_table_strict, table_path
+from shoplens.tables import read_output, read_table, read_table_strict, table_path, with_fields
 
 RETENTION_DAYS = 90
 RETENTION_AS_OF = "2026-06-30"
 EMAIL_NEEDLE = "merrin"
+FACT_WITH_MONTH = with_fields(schemas.ORDERS_FLAT, ("ym", T.IntegerType()))
 
 TOP_PRODUCTS_SQL = """
 SELECT product_id, min(product_name) AS product_name,
@@ -147,7 +149,7 @@ def store_sales_fact(flat: DataFrame, out: str) -> DataFrame:
     with_ym = flat.withColumn("ym", year_month(F.col("order_date")))
     sales.suspicious_lines(flat).coalesce(1).write.mode("overwrite").parquet(f"{out}/validation")
     write_clustered(with_ym, f"{out}/fact", "ym", ["category", "region", "order_date"])
-    return spark.read.parquet(f"{out}/fact").select(*schemas.ORDERS_FLAT.fieldNames(), "ym")
+    return read_output(spark, f"{out}/fact", FACT_WITH_MONTH).select(*schemas.ORDERS_FLAT.fieldNames(), "ym")
 
 
 def load_sales_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -176,7 +178,7 @@ def apply_sales_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = rollup.apply_retention(flat, "order_date", RETENTION_DAYS, RETENTION_AS_OF)
     write_clustered(kept.withColumn("ym", year_month(F.col("order_date"))), f"{out}/fact", "ym",
                     ["category", "region", "order_date"])
-    stored = spark.read.parquet(f"{out}/fact")
+    stored = read_output(spark, f"{out}/fact", FACT_WITH_MONTH)
     gone_after = rollup.expired(stored, "order_date", RETENTION_DAYS, RETENTION_AS_OF)
     after = stored.agg(F.count(F.lit(1)).alias("rows"),
                        F.count(F.when(gone_after, 1)).alias("expired")).withColumn("stage", F.lit("after"))

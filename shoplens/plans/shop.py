@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.functions.timefn import month_start, utc_midnight, year_month
@@ -18,7 +19,7 @@ from shoplens.operators import normalize as nf
 from shoplens.operators.ordering import top_k
 from shoplens.session import work_path
 from shoplens.sources.files import read_csv, write_clustered, write_csv
-from shoplens.tables import read_table, read_table_strict
+from shoplens.tables import read_output, read_table, read_table_strict, with_fields
 
 ORDER_ID_STEP = 50               # order_detail looks up the orders whose id is a multiple of this
 ACTIVE_STATUSES = ["new", "paid", "shipped"]
@@ -539,7 +540,8 @@ def flatten_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = work_path(spark, "flattened-orders")
     write_clustered(flat.withColumn("ym", year_month(F.col("order_date"))), out, "ym",
                     ["category", "region", "order_date"])
-    return spark.read.parquet(out).select(*schemas.ORDERS_FLAT.fieldNames())
+    stored = read_output(spark, out, with_fields(schemas.ORDERS_FLAT, ("ym", T.IntegerType())))
+    return stored.select(*schemas.ORDERS_FLAT.fieldNames())
 
 
 def revenue_conservation_check(spark: SparkSession, sf_dir: str) -> DataFrame:

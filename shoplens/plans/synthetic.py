@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.functions.hashing import checksum_sum, row_hash
@@ -18,7 +19,7 @@ from shoplens.operators.ordering import with_dense_ids
 from shoplens.session import work_path
 from shoplens.sources import generate
 from shoplens.sources.files import write_clustered
-from shoplens.tables import read_table
+from shoplens.tables import read_output, read_table, with_fields
 
 SALES_ROWS = 1_000_000
 CLICK_ROWS = 2_000_000
@@ -77,7 +78,8 @@ def gen_sales_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     grown = read_table(spark, sf_dir, "orders_flat").unionByName(generated)
     write_clustered(grown.withColumn("ym", year_month(F.col("order_date"))), f"{out}/orders_flat", "ym",
                     ["category", "region", "order_date"])
-    stored = spark.read.parquet(f"{out}/orders_flat").select(*schemas.ORDERS_FLAT.fieldNames())
+    stored = read_output(spark, f"{out}/orders_flat", with_fields(schemas.ORDERS_FLAT, ("ym", T.IntegerType()))) \
+        .select(*schemas.ORDERS_FLAT.fieldNames())
     kept = rollup.apply_retention(stored, "order_date", RETENTION_DAYS, RETENTION_AS_OF)
     kept.write.mode("overwrite").parquet(f"{out}/orders_ttl")
     rollup.append_block(stored, f"{out}/monthly_sales", "load")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.functions.timefn import epoch_seconds, utc_date, utc_instant, year_month
@@ -11,7 +12,7 @@ from shoplens.operators import telemetry
 from shoplens.session import work_path
 from shoplens.sources.files import export_report
 from shoplens.streaming.ingest import file_stream, run_batches, sorted_batch_writer
-from shoplens.tables import read_table, table_path
+from shoplens.tables import read_output, read_table, table_path, with_fields
 
 # Dashboard grid: one point a minute over the day of 2026-06-30 (UTC), from 00:01 to 24:00.
 GRID_START = "2026-06-30 00:00:00"
@@ -110,8 +111,9 @@ def load_metrics_to(spark: SparkSession, source: str, root: str) -> DataFrame:
     with_month = stream.withColumn("ym", year_month(utc_date(F.col("timestamp"))))
     run_batches(with_month, sorted_batch_writer(f"{root}/table", "ym", ["host", "metric_name", "timestamp"]),
                 f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table").select(*schemas.HOST_METRICS.fieldNames(),
-                                                      F.col("ym").cast("int"))
+    stored = read_output(spark, f"{root}/table", with_fields(schemas.HOST_METRICS, ("ym", T.IntegerType()),
+                                                             ("batch", T.LongType())))
+    return stored.select(*schemas.HOST_METRICS.fieldNames(), F.col("ym").cast("int"))
 
 
 def load_host_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:

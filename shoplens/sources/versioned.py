@@ -53,7 +53,9 @@ class BucketedTable:
     def create(self, rows: DataFrame, version: int) -> None:
         """Write every bucket of a first version."""
         self._write(rows, version)
-        present = [r[0] for r in self.spark.read.parquet(self._folder(version)).select("bucket").distinct().collect()]
+        folder = self._folder(version)
+        present = ([r[0] for r in self.spark.read.parquet(folder).select("bucket").distinct().collect()]
+                   if _exists(self.spark, folder) and _has_data(self.spark, folder) else [])
         self._write_manifest(version, [(b, version) for b in sorted(present)])
 
     def read(self, version: int) -> DataFrame:

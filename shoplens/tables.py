@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shoplens import schemas
 
@@ -41,3 +42,17 @@ def read_table_strict(spark: SparkSession, base_dir: str, name: str) -> DataFram
     if want != have:
         raise ValueError(f"{path}: stored schema {have} differs from declared {want}")
     return spark.read.schema(schema).parquet(path)
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table a job wrote, with its schema; an empty or absent output reads as no rows."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    if not hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def with_fields(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
+    """``schema`` with extra columns appended (for partition columns a job adds)."""
+    return T.StructType(schema.fields + [T.StructField(name, dtype) for name, dtype in fields])
