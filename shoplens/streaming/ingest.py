@@ -30,9 +30,16 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
+FILES_PER_BATCH = 1000
+
+
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
-                files_per_batch: int | None = 1) -> DataFrame:
-    """Stream the files of folder ``source`` (or one file, or a glob) under a declared schema."""
+                files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Stream the files of folder ``source`` (or one file, or a glob) under a declared schema.
+
+    ``files_per_batch`` bounds each micro-batch, so a backlog is taken in
+    several batches rather than one; pass 1 where each arriving file is a batch.
+    """
     if _is_file(spark, source):
         # The file source watches folders or glob patterns; a one-character
         # class turns a single file name into a pattern matching just that file.

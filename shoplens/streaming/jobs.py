@@ -131,7 +131,7 @@ def stream_catalog(spark: SparkSession, docs: DataFrame, source: str, root: str)
         postings_t.replace_buckets(prev, batch_id, touched, kept.unionByName(fresh))
         _commit(spark, root, batch_id)
 
-    stream = file_stream(spark, source, schemas.CATALOG_CHANGES)
+    stream = file_stream(spark, source, schemas.CATALOG_CHANGES, files_per_batch=1)
     run_batches(stream, handle, f"{root}/checkpoint")
     final = state_t.read(_latest_commit(spark, root))
     return final.where(~F.col("_deleted")).select(*DOC_COLUMNS)
@@ -164,7 +164,7 @@ def stream_alerts(spark: SparkSession, saved: DataFrame, source: str, root: str,
         alerts.write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
         postings.unpersist()
 
-    stream = file_stream(spark, source, schemas.CATALOG_CHANGES)
+    stream = file_stream(spark, source, schemas.CATALOG_CHANGES, files_per_batch=1)
     run_batches(stream, handle, f"{root}/checkpoint")
     if not _path_exists(spark, f"{root}/alerts"):
         return spark.createDataFrame([], ALERT_SCHEMA)
