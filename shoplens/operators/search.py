@@ -32,7 +32,6 @@ cloudpickle.register_pickle_by_value(stemmers)
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 MIN_TOKEN_LENGTH = 2
-FIELDS = ("title", "description")
 BM25_K1 = 1.2
 BM25_B = 0.75
 

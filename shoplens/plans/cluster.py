@@ -52,12 +52,6 @@ WHERE user_id IN (SELECT user_id FROM top)
 GROUP BY 1, 2
 """
 
-# Shard by seed-0 xxHash64 of the user id (DuckDB's hash() is not xxHash64, so
-# only the shard-independent parts of these jobs have SQL of their own).
-USER_PLACEMENT_TOTALS_SQL = """
-SELECT user_id, count(*) AS rows FROM clickstream GROUP BY user_id
-"""
-
 
 def _clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "clickstream")
