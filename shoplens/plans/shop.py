@@ -8,6 +8,8 @@ so each job can run on its own; the whole normalisation job
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -237,10 +239,19 @@ def _shop(spark: SparkSession, sf_dir: str) -> nf.ShopTables:
 
 
 def write_shop_tables(t: nf.ShopTables, out: str) -> None:
-    """Store the six tables under ``out``, replacing an earlier run's output there."""
-    for name, df in t.as_dict().items():
+    """Store the six tables under ``out``, replacing an earlier run's output there.
+
+    The writes are independent Spark jobs over the same persisted inputs, so
+    they are submitted together and share the cluster instead of queueing.
+    """
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/{name}")
 
+    tables = list(t.as_dict().items())
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(write, tables))
+
 
 def normalize_order_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole job: strict read, quarantine of invalid rows, the six shop tables written; returns order_items."""

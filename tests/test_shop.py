@@ -108,3 +108,24 @@ def test_dense_ids_survive_recomputation(spark, sf_mid):
     spark.catalog.clearCache()
     again = sorted(tuple(r) for r in customers.collect())
     assert first == again
+
+
+def test_written_tables_agree_with_each_other(spark, sf_mid, tmp_path):
+    from shoplens.operators import integrity
+    raw = spark.read.parquet(f"{sf_mid}/orders_raw.parquet")
+    out = str(tmp_path / "shop")
+    shop.write_shop_tables(nf.shop_tables(raw), out)
+    t = {name: spark.read.parquet(f"{out}/{name}") for name in
+         ("customers", "addresses", "categories", "products", "orders", "order_items")}
+    problems = [
+        integrity.check_foreign_key(t["orders"], t["customers"], {"customer_id": "customer_id"}, "orders", "c"),
+        integrity.check_foreign_key(t["orders"], t["addresses"], {"address_id": "address_id"}, "orders", "a"),
+        integrity.check_foreign_key(t["order_items"], t["orders"], {"order_id": "order_id"}, "items", "o"),
+        integrity.check_foreign_key(t["order_items"], t["products"], {"product_id": "product_id"}, "items", "p"),
+        integrity.check_foreign_key(t["addresses"], t["customers"], {"customer_id": "customer_id"}, "addr", "c"),
+    ]
+    assert all(p.count() == 0 for p in problems)
+    # each order's address belongs to the order's customer
+    mismatched = t["orders"].join(t["addresses"].withColumnRenamed("customer_id", "owner"), "address_id") \
+        .where(F.col("owner") != F.col("customer_id"))
+    assert mismatched.count() == 0
