@@ -86,7 +86,9 @@ def stored_rows(spark: SparkSession, rollup_root: str) -> DataFrame:
         partials = _partials(spark, rollup_root)
         if _path_exists(spark, f"{rollup_root}/absorbed"):
             absorbed = spark.read.parquet(f"{rollup_root}/absorbed")
-            partials = partials.join(F.broadcast(absorbed), "block", "left_anti")
+            # The absorbed-block list grows with every compaction, so its join
+            # strategy is left to the optimiser's runtime size check.
+            partials = partials.join(absorbed, "block", "left_anti")
         parts.append(partials.drop("block"))
     if _path_exists(spark, f"{rollup_root}/base"):
         parts.append(spark.read.schema(PARTIAL_SCHEMA).parquet(f"{rollup_root}/base"))
