@@ -1,0 +1,130 @@
+"""Secrets in texts: known forms by pattern, others by how random their characters look.
+
+Two character-level Markov models, one of random strings and one of ordinary
+identifiers, are compared: a long token is a secret when the random model makes
+it likelier by ``LEAST_RATIO`` per character.  Everything is built from Spark's own
+functions.  A text that holds no match costs one pass of each pattern.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Kinds in the order in which spans with one start are listed.
+PATTERNS = {
+    "assign": r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    "access": r"(AKIA[A-Z0-9]{16,})",
+    "hex": r"([0-9a-f]{24,})",
+}
+#: Shortest value of an assignment that counts.
+LEAST_VALUE = 6
+RANDOM = "random"
+#: Tokens long enough to be judged by the Markov models.
+TOKEN = r"([A-Za-z0-9+/_=-]{20,})"
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Mean log-likelihood ratio per character pair from which a token is a secret.
+LEAST_RATIO = 0.5
+#: Labelled samples that training reads, about.
+TRAINING_ROWS = 20_000
+MASK = "[secret]"
+
+
+
+def _pairs(token: Column) -> Column:
+    """Neighbouring characters as cells of a square table over the alphabet."""
+    places = F.transform(F.split(token, ""), lambda c: F.call_function("instr", F.lit(ALPHABET), c) - 1)
+    known = F.filter(places, lambda p: p >= 0)
+    size = len(ALPHABET)
+    return F.transform(F.sequence(F.lit(1), F.size(known) - 1), lambda i: known[i - 1] * size + known[i])
+
+
+def labelled_samples(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                     max_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Rows (token, random): digests of ids in common notations, and identifiers joined from the texts' words."""
+    n = max(1, documents.count())
+    rows = documents.filter(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < max(1, max_rows * 1_000_000 // n))
+    digest = F.sha2(F.col(doc_id).cast("string"), 256)
+    words = F.regexp_extract_all(F.substring(F.coalesce(text, F.lit("")), 1, 2000), F.lit(r"([A-Za-z]{2,})"), F.lit(1))
+    several = lambda glue, start: F.array_join(F.slice(words, start, 6), glue)
+    made_up = F.array(F.base64(F.unhex(digest)), F.upper(F.substring(digest, 1, 32)), digest)
+    return rows.select(F.explode(made_up).alias("token"), F.lit(True).alias("random")).union(rows.select(
+        F.explode(F.array(several("_", 1), several("-", 7), several("", 13), several("/", 19))), F.lit(False)))
+
+
+def train(documents: DataFrame, samples: DataFrame | None = None) -> list[float]:
+    """Log-likelihood ratio, random over ordinary, of every character after every other.
+
+    ``samples`` has columns token and random; without it they are taken from the
+    documents.  The result has one number per pair of characters.
+    """
+    samples = labelled_samples(documents) if samples is None else samples
+    counts = samples.filter(F.length("token") > 1).select("random", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy(
+        "pair").agg(F.count_if("random").alias("random"), F.count_if(~F.col("random")).alias("ordinary"))
+    size = len(ALPHABET)
+    row = F.floor(F.col("pair") / size)
+    rows = counts.groupBy(row.alias("row")).agg(F.sum("random").alias("all_random"), F.sum("ordinary").alias("all_ordinary"))
+    ratio = F.log((F.col("random") + 0.5) / (F.col("all_random") + 0.5 * size)) - F.log(
+        (F.col("ordinary") + 0.5) / (F.col("all_ordinary") + 0.5 * size))
+    table = [0.0] * (size * size)
+    for r in counts.withColumn("row", row).join(rows, "row").select("pair", ratio.alias("ratio")).collect():
+        table[r.pair] = round(r.ratio, 3)
+    return table
+
+
+def randomness(token: Column, table: list[float]) -> Column:
+    """Mean log-likelihood ratio per character pair of a token."""
+    ratios = F.split(F.lit(",".join(map(str, table))), ",").cast("array<double>")
+    total = F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(ratios, pair))
+    return total / F.greatest(F.length(token) - 1, F.lit(1))
+
+
+def _spans(text: Column, kind: str, pattern: str) -> Column:
+    """Struct (start, rank, end, kind, value) of every match: what lies between matches gives their places."""
+    rank = [*PATTERNS, RANDOM].index(kind)
+    between = F.split(text, pattern, -1)
+    matches = F.arrays_zip(F.transform(between, F.length).alias("gap"),
+                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+                           F.regexp_extract_all(text, F.lit(pattern), F.lit(1)).alias("value"))
+    empty = F.expr("cast(array() as array<struct<start: int, rank: int, end: int, kind: string, value: string>>)")
+
+    def add(done: Column, m: Column) -> Column:
+        start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + m["gap"]
+        return F.concat(done, F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), (
+            start + F.coalesce(F.length(m["match"]), F.lit(0))).alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value"))))
+    found = F.filter(F.aggregate(matches, empty, add), lambda s: s["value"].isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(empty)
+
+
+def find_secrets(documents: DataFrame, table: list[float], text: str = "text") -> DataFrame:
+    """Add ``secrets``: spans (start, rank, end, kind, value) by start, in characters, end exclusive.
+
+    Tokens found by the Markov models alone have kind ``random``; those that touch
+    a span of a known form are left out.  A null text has no secrets.
+    """
+    whole = F.coalesce(documents[text], F.lit(""))
+    known = F.concat(*(_spans(whole, kind, pattern) for kind, pattern in PATTERNS.items()))
+    known = F.filter(known, lambda s: (s["kind"] != "assign") | (F.length(s["value"]) >= LEAST_VALUE))
+    found = documents.withColumn("secrets", known).withColumn("__tokens", _spans(whole, RANDOM, TOKEN))
+    judged = F.filter("__tokens", lambda t: ~F.exists("secrets", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+                      & (randomness(t["value"], table) >= LEAST_RATIO))
+    return found.withColumn("secrets", F.sort_array(F.concat("secrets", judged))).drop("__tokens")
+
+
+def listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def mask_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
+    """Replace every span of column ``secrets`` in the text by a mark; spans that overlap get one."""
+    whole = documents[text]
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+
+    def copy(done: Column, span: Column) -> Column:
+        gap = F.substring(whole, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        mark = F.when((span["start"] >= done["at"]), F.lit(MASK)).otherwise("")
+        return F.struct(F.concat(done["text"], gap, mark).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+    masked = F.aggregate("secrets", start, copy, lambda done: F.concat(
+        done["text"], F.substring(whole, done["at"] + 1, F.length(whole))))
+    return documents.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(whole))
