@@ -10,7 +10,6 @@ A candidate counts as a leak when the text repeats both its question and its ans
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,13 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
+from shoplens.llm.pieces import plain_words
+
 #: Passages are two neighbouring segments of this many words; longer items are indexed in parts of this size.
 SEGMENT = 64
 #: Items whose weights lie together in a block.
 BLOCK = 8
 #: Share of its own best BM25 score that an item must reach.
-LEAST_SCORE = 0.65
+LEAST_SCORE = 0.8
 #: Share of the five-word shingles of the question, and of the answer, that the text must repeat.
 LEAST_OVERLAP = 0.8
 #: Words of items in one index; more items are searched in several passes.
@@ -33,8 +33,8 @@ INDEX_WORDS = 20_000
 K1, B = 1.2, 0.75
 
 
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+def words_of(text: str | None) -> list[bytes]:
+    return plain_words((text or "").lower())
 
 
 def halves(items: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def halves(items: DataFrame) -> DataFrame:
                         F.array_join(F.slice(words, half + 1, F.size(words)), " ").alias("answer"))
 
 
-def overlap(words: list[str], shingles: set[tuple[str, ...]], size: int = 5) -> float:
+def overlap(words: list[bytes], shingles: set[tuple[bytes, ...]], size: int = 5) -> float:
     """Share of the shingles of ``words`` that are in ``shingles``; 1 for no words."""
     own = {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
     return len(own & shingles) / len(own) if own else 1.0
@@ -75,19 +75,19 @@ class ItemIndex:
                 self.weights[self.terms[t], column] = score / sum(scores.values())
         self.maxima = self.weights.reshape(len(self.weights), -1, BLOCK).max(2)
 
-    def candidates(self, words: list[str]) -> set[int]:
+    def candidates(self, words: list[bytes]) -> set[int]:
         """Items that some passage of a text scores above the threshold."""
-        unknown = len(self.terms)
-        terms = np.array([self.terms.get(w, unknown) for w in words], np.int64)
+        unknown, get = len(self.terms), self.terms.get
+        terms = np.array([get(w, unknown) for w in words], np.int64)
         found: set[int] = set()
         for start in range(0, max(1, len(terms) - SEGMENT), SEGMENT * 1000):
             part = terms[start:start + SEGMENT * 1001]
             sums = np.add.reduceat(self.maxima[part], np.arange(0, len(part), SEGMENT), axis=0)
             if len(sums) > 1:
                 sums = sums[:-1] + sums[1:]
-            for passage, block in zip(*np.nonzero(sums >= LEAST_SCORE)):
+            for passage in np.flatnonzero(sums.max(1) >= LEAST_SCORE):
                 query = np.unique(part[passage * SEGMENT:(passage + 2) * SEGMENT])
-                if self.maxima[query, block].sum() >= LEAST_SCORE:
+                for block in np.flatnonzero(self.maxima[query].sum(0) >= LEAST_SCORE):
                     scores = self.weights[query, block * BLOCK:(block + 1) * BLOCK].sum(0)
                     found.update(self.item[np.flatnonzero(scores >= LEAST_SCORE) + block * BLOCK].tolist())
         return found
@@ -98,9 +98,9 @@ class ItemIndex:
         if not words or not self.items:
             return []
         found = []
-        shingles: dict[int, set[tuple[str, ...]]] = {}
+        shingles: dict[int, set[tuple[bytes, ...]]] = {}
 
-        def repeated(part: list[str]) -> float:
+        def repeated(part: list[bytes]) -> float:
             size = min(5, max(1, len(part)))
             if size not in shingles:
                 shingles[size] = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}

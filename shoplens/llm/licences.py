@@ -14,6 +14,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.pieces import plain_words
+
 #: Phrases whose words must stand side by side, and the licence each names.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -34,10 +36,6 @@ MAX_EDITS = 3
 #: A notice may have one edit for so many characters, up to MAX_EDITS.
 CHARS_PER_EDIT = 10
 
-#: Digits, letters and bytes of other alphabets make words; A-Z is lower-cased and the rest separates.
-_WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
-                    for b in range(256))
-
 
 class Notice:
     """One notice with its exact parts and its pattern with bounded errors."""
@@ -65,7 +63,7 @@ class Notice:
 
 def scan_text(text: str | None, notices: list[Notice]) -> tuple:
     """Counts, labels, score and notice spans of one text; see :func:`scan`."""
-    words = (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
+    words = plain_words(text)
     joined = b" ".join(words)
     padded = b" " + joined + b" "
     starts, base = [], set()

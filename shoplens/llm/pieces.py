@@ -1,4 +1,4 @@
-"""Cutting long texts into parts that are worked on one after the other."""
+"""Cutting texts into words, and long texts into parts that are worked on one after the other."""
 
 from __future__ import annotations
 
@@ -19,3 +19,13 @@ def pieces(text: str, size: int = 1 << 20) -> Iterator[str]:
         yield text[start:cut.start()]
         start = cut.start()
     yield text[start:] if start else text
+
+
+#: Digits, letters and bytes of other alphabets make words; A-Z is lower-cased and the rest separates.
+_WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
+                    for b in range(256))
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Words in UTF-8 of a text, lower-cased in ASCII; a null text has none."""
+    return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()

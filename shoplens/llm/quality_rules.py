@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import bind
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
@@ -48,11 +50,6 @@ RULES = [
 ]
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _words_in_repeats(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more in the text.
 
@@ -85,15 +82,15 @@ def _words_in_repeats(words: Column) -> Column:
 
     def among(hashes: Column) -> Column:
         codes = F.sort_array(F.transform(hashes, numbered))
-        suspects = _bind(codes, lambda c: F.sort_array(F.transform(same_as_neighbour(c, slot), text_and_place)))
-        places = _bind(suspects, lambda s: F.sort_array(F.transform(same_as_neighbour(s, lambda x: x["text"]),
+        suspects = bind(codes, lambda c: F.sort_array(F.transform(same_as_neighbour(c, slot), text_and_place)))
+        places = bind(suspects, lambda s: F.sort_array(F.transform(same_as_neighbour(s, lambda x: x["text"]),
                                                                     lambda x: x["at"])))
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(
-            _bind(places, covered))
+            bind(places, covered))
 
     hashes = F.transform(F.sequence(F.lit(0), F.size(words) - 3),
                          lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2]))
-    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(_bind(hashes, among))
+    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(bind(hashes, among))
 
 
 def text_measures(text: Column) -> Column:
@@ -113,7 +110,7 @@ def text_measures(text: Column) -> Column:
 
     words = F.array_remove(F.split(text, SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counts = _bind(words, lambda w: _bind(lines, lambda x: of_words(w, x)))
+    counts = bind(words, lambda w: bind(lines, lambda x: of_words(w, x)))
 
     def with_ratios(c: Column) -> Column:
         words_or_one, lines_or_one = F.greatest(c["n_words"], F.lit(1)), F.greatest(c["n_lines"], F.lit(1))
@@ -124,7 +121,7 @@ def text_measures(text: Column) -> Column:
             (c["n_symbols"] / words_or_one).alias("symbols_per_word"),
             (c["n_stop_words"] / words_or_one).alias("stop_word_share"),
             (c["n_dup_lines"] / lines_or_one).alias("duplicate_line_share"))
-    return _bind(counts, with_ratios)
+    return bind(counts, with_ratios)
 
 
 def broken_rules(measures: Column, rules: list[Rule]) -> Column:

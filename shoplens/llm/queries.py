@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (bpe, chat, decontamination, language, licences, near_duplicates, quality_model,
-                          quality_rules, secrets, token_counts)
+                          quality_rules, secret_scan, token_counts)
 from shoplens.tables import table_path
 
 TABLES = {
@@ -91,8 +91,8 @@ def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spans of likely secrets in every document."""
     documents = read(spark, sf_dir, "documents")
-    found = secrets.find_secrets(documents, secrets.train(documents))
+    found = secret_scan.find_secrets(documents, secret_scan.train(documents))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    base = F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM)
-    return found.select("doc_id", *map(count, secrets.PATTERNS), F.sha2(secrets.listed(base), 256).alias("base_sha256"),
-                        secrets.listed(F.col("secrets")).alias("spans"))
+    base = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select("doc_id", *map(count, secret_scan.PATTERNS), F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("secrets")).alias("spans"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import bind
+
 #: Kinds in the order in which spans with one start are listed.
 PATTERNS = {
     "assign": r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -26,7 +28,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Mean log-likelihood ratio per character pair from which a token is a secret.
 LEAST_RATIO = 0.5
 #: Labelled samples that training reads, about.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 5_000
 MASK = "[secret]"
 
 
@@ -36,7 +38,8 @@ def _pairs(token: Column) -> Column:
     places = F.transform(F.split(token, ""), lambda c: F.call_function("instr", F.lit(ALPHABET), c) - 1)
     known = F.filter(places, lambda p: p >= 0)
     size = len(ALPHABET)
-    return F.transform(F.sequence(F.lit(1), F.size(known) - 1), lambda i: known[i - 1] * size + known[i])
+    return bind(known, lambda k: F.when(F.size(k) < 2, F.array().cast("array<int>")).otherwise(
+        F.transform(F.sequence(F.lit(1), F.size(k) - 1), lambda i: k[i - 1] * size + k[i])))
 
 
 def labelled_samples(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -107,7 +110,7 @@ def find_secrets(documents: DataFrame, table: list[float], text: str = "text") -
     known = F.filter(known, lambda s: (s["kind"] != "assign") | (F.length(s["value"]) >= LEAST_VALUE))
     found = documents.withColumn("secrets", known).withColumn("__tokens", _spans(whole, RANDOM, TOKEN))
     judged = F.filter("__tokens", lambda t: ~F.exists("secrets", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-                      & (randomness(t["value"], table) >= LEAST_RATIO))
+                      & t["value"].rlike("[A-Za-z]") & (randomness(t["value"], table) >= LEAST_RATIO))
     return found.withColumn("secrets", F.sort_array(F.concat("secrets", judged))).drop("__tokens")
 
 
