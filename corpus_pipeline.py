@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontamination, language, near_duplicates, secrets
+from shoplens.llm import bpe, decontamination, language, near_duplicates, secret_scan
 from shoplens.llm.queries import read, word_tokenizer
 from shoplens.llm.storage import stored
 
@@ -35,7 +35,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets; the documents stay."""
-    masked = secrets.mask_secrets(secrets.find_secrets(docs, secrets.train(docs)))
+    masked = secret_scan.mask_secrets(secret_scan.find_secrets(docs, secret_scan.train(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
