@@ -25,9 +25,9 @@ from shoplens.llm.words import WordSplitter, share_file, shared_file
 
 END = "</w>"
 #: Words whose encoding a worker keeps, and arcs it remembers; beyond that it starts afresh.
-CACHE_WORDS, CACHE_ARCS = 400_000, 1_000_000
+CACHE_WORDS, CACHE_ARCS = 100_000, 200_000
 #: Characters of text whose new words are encoded together.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 19
 
 
 class MergeAutomaton:
@@ -89,6 +89,7 @@ class WordEncoder:
         made = {u + v for u, v in merges}
         self.automaton = MergeAutomaton([t for t in ids if t not in made], merges)
         self.target = np.array(self.automaton.target)
+        self.splitter.spec = {}  # read once; workers keep the tables made from it
         self.codes = {t: str(i) for t, i in (ids | special).items()}
         # the vocabulary as a table from (node, character) to node; a line feed, which no word holds, ends a word
         spelled = [t.removesuffix(END) + "\n" * t.endswith(END) for t in self.automaton.labels]
@@ -97,10 +98,10 @@ class WordEncoder:
         for token in spelled:
             for i in range(len(token)):
                 nodes.setdefault(token[:i + 1], len(nodes))
-        self.steps = np.zeros((len(nodes), len(self.letters) + 1), np.int32)  # 0: no way on; last column: other characters
-        for prefix, node in nodes.items():
-            if prefix:
-                self.steps[nodes[prefix[:-1]], self.letters[prefix[-1]]] = node
+        # (node, character) as one number, in order, and the node it leads to
+        keys = np.array([nodes[p[:-1]] * (len(self.letters) + 1) + self.letters[p[-1]] for p in nodes if p])
+        order = np.argsort(keys)
+        self.steps, self.reached = keys[order], order + 1
         self.token_at = np.full(len(nodes), -1)
         self.token_at[[nodes[t] for t in spelled]] = np.arange(len(spelled))
         self.letter_codes = np.full(1 << 16, len(self.letters))
@@ -113,9 +114,10 @@ class WordEncoder:
         at, node, found = np.arange(len(letters)), np.zeros(len(letters), np.int64), []
         start = at
         while at.size:
-            node = self.steps[node, letters[at]]
-            going = node > 0
-            start, at, node = start[going], at[going] + 1, node[going]
+            key = node * (len(self.letters) + 1) + letters[at]
+            place = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            going = self.steps[place] == key
+            start, at, node = start[going], at[going] + 1, self.reached[place[going]]
             token = self.token_at[node]
             full = token >= 0
             found.append((start[full], at[full], token[full]))
@@ -227,10 +229,11 @@ def encode(documents: DataFrame, tokenizer_path: str, text: str = "text") -> Dat
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(name)
         for texts in batches:
-            found: list[list[int]] = [[] for _ in texts]
+            found: list[list[np.ndarray]] = [[np.empty(0, np.int32)] for _ in texts]
             for i, words in encoder.encode([t or "" for t in texts]):
-                found[i] += [int(code) for word in words for code in word[0].split(" ")]
-            yield pd.Series(found)
+                if words:
+                    found[i].append(np.array(" ".join([w[0] for w in words]).split(" "), np.int32))
+            yield pd.Series([np.concatenate(parts) for parts in found])
     return documents.withColumn("token_ids", ids(documents[text]))
 
 

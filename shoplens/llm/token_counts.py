@@ -19,7 +19,7 @@ from shoplens.llm.pieces import pieces
 from shoplens.llm.words import WordSplitter, share_file, shared_file
 
 #: Words whose count a worker keeps; beyond that it starts afresh.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 
 
 class LongestMatch:
