@@ -45,7 +45,8 @@ def _items(col: str) -> Column:
 
 
 def _price_ok(x: Column) -> Column:
-    return F.coalesce(x.try_cast(MONEY) >= 0, F.lit(False))
+    # the sign is tested before rounding to cents, which would turn -0.001 into 0.00
+    return F.coalesce(x.try_cast(MONEY).isNotNull() & (x.try_cast("decimal(38,18)") >= 0), F.lit(False))
 
 
 def _quantity_ok(x: Column) -> Column:
@@ -60,7 +61,8 @@ def rule_checks(raw: DataFrame) -> dict[str, Column]:
                 & (F.size(names) >= 1)
                 & F.forall(names, lambda x: x != "") & F.forall(prices, lambda x: x != "")
                 & F.forall(qtys, lambda x: x != ""))
-    checks["list_lengths"] = F.coalesce(~shape_ok, F.lit(False))
+    all_given = names.isNotNull() & prices.isNotNull() & qtys.isNotNull()
+    checks["list_lengths"] = F.coalesce(all_given & ~shape_ok, F.lit(False))
     checks["bad_price"] = F.coalesce(~F.forall(prices, _price_ok), F.lit(False))
     checks["bad_quantity"] = F.coalesce(~F.forall(qtys, _quantity_ok), F.lit(False))
     checks["bad_status"] = F.coalesce(~F.col("status").isin(*STATUSES), F.lit(False))
@@ -72,6 +74,11 @@ def _line_total_sum(prices: Column, qtys: Column) -> Column:
     return F.aggregate(amounts, F.lit(0).cast("decimal(38,2)"), lambda acc, x: acc + x)
 
 
+def is_quarantined() -> Column:
+    """Whether ``failed_rules`` keeps a row out of normalisation; a wrong total alone does not."""
+    return F.size(F.array_remove("failed_rules", "total_mismatch")) > 0
+
+
 def validate_rows(raw: DataFrame) -> DataFrame:
     """``raw`` with ``failed_rules``: the names of every rule the row breaks (empty when valid).
 

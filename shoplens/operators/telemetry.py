@@ -71,9 +71,10 @@ def gauge_series(samples: DataFrame, metric: str, grid_start_us: int, points: in
     """
     rows = samples.where(F.col("metric_name") == metric)
     first, last = _grid_index_range(F.col("timestamp"), grid_start_us, step_s, lookback_s)
-    spread = rows.select("host", "metric_name", "timestamp", "value",
-                         F.explode(F.sequence(F.greatest(first, F.lit(1).cast("long")),
-                                              F.least(last, F.lit(points).cast("long")))).alias("_i"))
+    first, last = F.greatest(first, F.lit(1).cast("long")), F.least(last, F.lit(points).cast("long"))
+    # a sample outside the grid has no instant; sequence() would count backwards for it
+    spread = rows.where(first <= last).select("host", "metric_name", "timestamp", "value",
+                         F.explode(F.sequence(first, last)).alias("_i"))
     latest = spread.groupBy("host", "metric_name", "_i").agg(
         F.max(F.struct("timestamp", "value")).alias("_last"))
     per_instance = latest.groupBy(F.col("host").alias("instance"), "_i").agg(

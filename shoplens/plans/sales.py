@@ -147,7 +147,7 @@ def store_sales_fact(flat: DataFrame, out: str) -> DataFrame:
     """
     spark = flat.sparkSession
     with_ym = flat.withColumn("ym", year_month(F.col("order_date")))
-    sales.suspicious_lines(flat).coalesce(1).write.mode("overwrite").parquet(f"{out}/validation")
+    sales.suspicious_lines(flat).write.mode("overwrite").parquet(f"{out}/validation")
     write_clustered(with_ym, f"{out}/fact", "ym", ["category", "region", "order_date"])
     return read_output(spark, f"{out}/fact", FACT_WITH_MONTH).select(*schemas.ORDERS_FLAT.fieldNames(), "ym")
 

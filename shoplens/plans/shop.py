@@ -54,7 +54,7 @@ valid AS (
     AND total_amount IS NOT NULL AND status IS NOT NULL
     AND len(n) = len(p) AND len(p) = len(q) AND len(n) >= 1
     AND NOT list_contains(n, '') AND NOT list_contains(p, '') AND NOT list_contains(q, '')
-    AND list_bool_and(list_transform(p, lambda x: coalesce(TRY_CAST(x AS DECIMAL(12,2)) >= 0, false)))
+    AND list_bool_and(list_transform(p, lambda x: coalesce(TRY_CAST(x AS DECIMAL(38,18)) >= 0, false)))
     AND list_bool_and(list_transform(q, lambda x: coalesce(TRY_CAST(x AS INTEGER) > 0, false)))
     AND status IN ('new', 'paid', 'shipped', 'delivered', 'cancelled')),
 lines AS (
@@ -257,7 +257,7 @@ def normalize_order_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole job: strict read, quarantine of invalid rows, the six shop tables written; returns order_items."""
     raw = read_table_strict(spark, sf_dir, "orders_raw")
     out = work_path(spark, "shop-3nf")
-    quarantine = nf.validate_rows(raw).where(F.size("failed_rules") > 0)
+    quarantine = nf.validate_rows(raw).where(nf.is_quarantined())
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     write_shop_tables(nf.shop_tables(raw), out)
     return spark.read.parquet(f"{out}/order_items")
@@ -361,9 +361,12 @@ def create_orders_from_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.when(F.col("product_id").isNull(), F.lit("unknown_product")),
         F.when(~F.coalesce(F.col("quantity") > 0, F.lit(False)), F.lit("bad_quantity"))))
     per_request = lines.withColumn("_why", reasons).groupBy("request_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("_why"))).alias("reasons"))
+        F.array_distinct(F.flatten(F.collect_list("_why"))).alias("reasons"),
+        (F.min("customer_id") < F.max("customer_id")).alias("_several")).select(
+        "request_id", F.when(F.col("_several"), F.array_append("reasons", F.lit("several_customers")))
+        .otherwise(F.col("reasons")).alias("reasons"))
     rejected = per_request.where(F.size("reasons") > 0)
-    rejected.coalesce(1).write.mode("overwrite").parquet(f"{out}/rejected")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     good = lines.join(rejected.select("request_id"), "request_id", "left_anti")
     new_items = good.groupBy("request_id", "customer_id", "product_id", "price").agg(
         F.sum("quantity").cast("long").alias("quantity"))
@@ -574,5 +577,5 @@ def revenue_conservation_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export rows left out of normalisation, one row per stored row, with the rules each breaks."""
     checked = nf.validate_rows(_raw(spark, sf_dir))
-    bad = checked.where(F.size("failed_rules") > 0)
+    bad = checked.where(nf.is_quarantined())
     return bad.select(*schemas.ORDERS_RAW.fieldNames(), F.array_sort("failed_rules").alias("failed_rules"))

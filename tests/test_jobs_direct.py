@@ -66,7 +66,7 @@ def test_order_export_violations(spark, folder):
 
 def test_export_quarantine(spark, folder):
     raw = spark.read.parquet(f"{folder}/orders_raw.parquet").collect()
-    want = Counter((r["order_id"], tuple(sorted(_rules(r)))) for r in raw if _rules(r))
+    want = Counter((r["order_id"], tuple(sorted(_rules(r)))) for r in raw if set(_rules(r)) - {"total_mismatch"})
     got = Counter((r["order_id"], tuple(r["failed_rules"])) for r in shop.export_quarantine(spark, folder).collect())
     assert got == want
 
