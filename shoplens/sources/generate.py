@@ -129,32 +129,42 @@ def host_metrics(spark: SparkSession, n: int, as_of: str, seed: int) -> DataFram
         F.round(lo + u * (hi - lo), 3).alias("value"))
 
 
+def _draw(purpose: str, below: int | Column, *key: Column) -> Column:
+    """A number from 0 to below - 1 that depends on the purpose and the key alone."""
+    return F.pmod(F.xxhash64(F.lit(purpose), *key), F.lit(below) if isinstance(below, int) else below)
+
+
 def packed_orders(spark: SparkSession, n: int, products: list[tuple[str, str, str]] = BENCH_PRODUCTS) -> DataFrame:
-    """The packed order export: order g in 1..n holds 1 + g % 3 lines as parallel ', '-joined lists."""
-    g = F.col("id")
-    c = (g - 1) % 250 + 1
-    count = len(products)
-    lines = F.transform(F.sequence(F.lit(1).cast("long"), 1 + g % 3), lambda line: F.struct(
-        ((g + line - 1) % count + 1).alias("pid"), (1 + (g + line) % 4).alias("qty")))
-    names = F.array(*[F.lit(p[0]) for p in products])
-    prices = F.array(*[F.lit(p[2]) for p in products])
-    total = F.aggregate(lines, F.lit(0).cast("decimal(22,2)"), lambda acc, x: (acc + F.element_at(
-        prices, x["pid"].cast("int")).cast("decimal(12,2)") * x["qty"]).cast("decimal(22,2)"))
-    return spark.range(1, n + 1).select(
-        g.alias("order_id"),
-        F.date_add(F.lit("2026-01-01").cast("date"), ((g - 1) % 150).cast("int")).alias("order_date"),
-        F.concat(F.lit("Customer "), _padded(c, 3)).alias("customer_name"),
-        F.concat(F.lit("customer"), _padded(c, 3), F.lit("@shop.test")).alias("customer_email"),
-        F.format_string("+7-900-%03d-%02d-%02d", (g - 1) % 1000, g * 17 % 100, g * 31 % 100).alias("customer_phone"),
-        F.format_string("City %d, Street %d, building %d", (g - 1) % 25 + 1, (g - 1) % 80 + 1, (g - 1) % 40 + 1)
-        .alias("delivery_address"),
-        F.array_join(F.transform(lines, lambda x: F.element_at(names, x["pid"].cast("int"))), ", ")
-        .alias("product_names"),
-        F.array_join(F.transform(lines, lambda x: F.element_at(prices, x["pid"].cast("int"))), ", ")
-        .alias("product_prices"),
-        F.array_join(F.transform(lines, lambda x: x["qty"].cast("string")), ", ").alias("product_quantities"),
-        total.cast("decimal(12,2)").alias("total_amount"),
-        _pick(STATUSES, g % 5).alias("status"))
+    """The packed order export: n orders of one to three lines as parallel ', '-joined lists.
+
+    Everything is drawn by hash, so a rerun gives the same orders.  There is
+    about one customer to eight orders; name, email, phone and address are the customer's.
+    """
+    order, customer = F.col("id"), F.col("_customer")
+    catalogue = F.array(*[F.struct(F.lit(p[0]).alias("name"), F.lit(p[2]).alias("price")) for p in products])
+
+    def line(number: Column) -> Column:
+        product = F.get(catalogue, _draw("product", len(products), order, number).cast("int"))
+        return F.struct(product["name"].alias("name"), product["price"].alias("price"),
+                        (_draw("quantity", 5, order, number) + 1).alias("quantity"))
+
+    def listed(field: str) -> Column:
+        return F.array_join(F.transform("_lines", lambda x: x[field].cast("string")), ", ")
+    total = F.aggregate("_lines", F.lit(0).cast("decimal(22,2)"), lambda sum_, x: (
+        sum_ + x["price"].cast("decimal(12,2)") * x["quantity"]).cast("decimal(22,2)"))
+    orders = spark.range(1, n + 1).withColumn("_customer", _draw("customer", max(1, n // 8), order)).withColumn(
+        "_lines", F.transform(F.sequence(F.lit(0).cast("long"), _draw("lines", 3, order)), line))
+    return orders.select(
+        order.alias("order_id"),
+        F.date_add(F.lit("2026-01-01").cast("date"), _draw("day", 181, order).cast("int")).alias("order_date"),
+        F.concat(F.lit("Buyer "), customer.cast("string")).alias("customer_name"),
+        F.concat(F.lit("buyer"), customer.cast("string"), F.lit("@mail.example")).alias("customer_email"),
+        F.concat(F.lit("555"), F.lpad(_draw("phone", 10 ** 7, customer).cast("string"), 7, "0")).alias("customer_phone"),
+        F.concat_ws(" ", _draw("house", 200, customer).cast("string"), F.lit("Road"),
+                    _draw("road", 300, customer).cast("string")).alias("delivery_address"),
+        listed("name").alias("product_names"), listed("price").alias("product_prices"),
+        listed("quantity").alias("product_quantities"), total.cast("decimal(12,2)").alias("total_amount"),
+        _pick(STATUSES, _draw("status", len(STATUSES), order)).alias("status"))
 
 
 def search_catalog(spark: SparkSession, n: int, words: dict[str, DataFrame], seed: int = 7) -> DataFrame:
@@ -162,40 +172,38 @@ def search_catalog(spark: SparkSession, n: int, words: dict[str, DataFrame], see
 
     ``words`` maps ``category``, ``brand``, ``color``, ``material``, ``term``
     (product types) and ``russian`` to DataFrames ``(idx, word)`` with ``idx``
-    running 0..size-1.  Document i gets category ``[i % |c|]``, brand
-    ``[7i % |b|]``, colour ``[5i % |k|]``, material ``[3i % |m|]``, a main and
-    an extra product type, an HTML description with three Russian words, a
-    hash-derived price fraction and JSON tags.  Words are picked by joins on
-    the computed index, so the word tables never pass through the driver.
+    running 0..size-1.  Every word and attribute is drawn by a hash of the
+    document id, the seed and its purpose.  Words are picked by joins on the
+    drawn index, so the word tables never pass through the driver.
     """
     i = F.col("id")
-    picks = {"category": i, "brand": i * 7, "color": i * 5, "material": i * 3, "main": i, "extra": i + 2,
-             "ru1": i, "ru2": i * 3 + 1, "ru3": i * 5 + 2}
+    draw = lambda purpose, below: _draw(purpose, below, i, F.lit(seed))
+    picks = ["category", "brand", "color", "material", "main", "extra", "ru1", "ru2", "ru3"]
     table_of = {"main": "term", "extra": "term", "ru1": "russian", "ru2": "russian", "ru3": "russian"}
     sizes = {name: df.agg(F.count(F.lit(1)).alias(f"_n_{name}")) for name, df in words.items()}
     docs = spark.range(1, n + 1)
     for name, size in sizes.items():
         docs = docs.crossJoin(F.broadcast(size))
-    for alias, idx in picks.items():
+    for alias in picks:
         table = table_of.get(alias, alias)
         w = words[table].select(F.col("idx").alias(f"_i_{alias}"), F.col("word").alias(alias))
         size = F.col(f"_n_{table}")
-        docs = docs.withColumn(f"_i_{alias}", F.when(size > 0, F.pmod(idx, size))).join(w, f"_i_{alias}", "left")
+        docs = docs.withColumn(f"_i_{alias}", F.when(size > 0, draw(alias, size))).join(w, f"_i_{alias}", "left")
     title = F.concat_ws(" ", F.col("brand"), F.initcap(F.col("main")), _padded(i, 6))
     russian = F.concat_ws(" ", F.col("ru1"), F.col("ru2"), F.col("ru3"))
     description = F.concat(
         F.lit("<p>"), title, F.lit(" &ndash; "), F.col("extra"), F.lit(" with fast delivery.</p><ul><li>"), russian,
         F.lit("</li><li>warranty &amp; support</li></ul><!-- generated -->"))
-    fraction = F.pmod(xxhash64_seed0(F.lit(seed).cast("long"), i), F.lit(100)).cast("decimal(12,2)") / 100
-    price = (F.lit(990) + (i * 37) % 149000).cast("decimal(12,2)") + fraction
-    rating = (F.lit(3) + ((i * 13) % 20) / 10).cast("decimal(3,2)")
-    tags = F.to_json(F.struct(F.col("color"), F.col("material"), (i % 2 == 0).alias("wireless"),
-                              (i % 3 == 0).alias("gaming"),
-                              F.concat(((i % 4 + 1) * 8).cast("string"), F.lit("gb")).alias("memory")))
+    # prices span three orders of magnitude, most of them low; one document in ten has no reviews and so no rating
+    price = F.exp(F.lit(2.0) + draw("price", 7000) / 1000)
+    reviews = F.when(draw("reviewed", 10) > 0, draw("reviews", 800) + 1).otherwise(0)
+    rating = F.when(reviews > 0, (F.lit(500) - draw("rating", 350)) / 100)
+    memory = _pick(["4gb", "8gb", "16gb", "32gb"], draw("memory", 4))
+    tags = F.to_json(F.struct("color", "material", (draw("wireless", 3) == 0).alias("wireless"),
+                              (draw("gaming", 5) == 0).alias("gaming"), memory.alias("memory")))
     return docs.select(
         i.alias("id"), title.alias("title"), description.alias("description"),
         F.col("category"), F.col("brand"), price.cast("decimal(12,2)").alias("price"),
-        rating.alias("rating"), ((i * 17) % 5000).cast("int").alias("reviews_count"),
-        (i % 11 != 0).alias("in_stock"), tags.alias("tags"),
-        F.timestamp_seconds(F.unix_seconds(utc_midnight(F.date_sub(F.lit("2026-01-01").cast("date"),
-                                                                   (i % 730).cast("int"))))).alias("created_at"))
+        rating.cast("decimal(3,2)").alias("rating"), reviews.cast("int").alias("reviews_count"),
+        (draw("stock", 8) > 0).alias("in_stock"), tags.alias("tags"),
+        F.timestamp_seconds(F.lit(epoch_seconds("2026-06-30")) - draw("age", 86400 * 900)).alias("created_at"))

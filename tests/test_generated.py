@@ -83,8 +83,9 @@ def test_generated_export_is_valid(spark):
     raw = generate.packed_orders(spark, 1200)
     assert nf.violations(raw).count() == 0
     t = nf.shop_tables(raw)
-    counts = (t.customers.count(), t.addresses.count(), t.orders.count(), t.order_items.count(), t.products.count())
-    assert counts == (250, 1200, 1200, 2400, 12)
+    assert (t.orders.count(), t.products.count()) == (1200, 12)
+    assert 100 <= t.customers.count() <= 150 and 1200 < t.order_items.count() <= 3600
+    assert raw.exceptAll(generate.packed_orders(spark, 1200)).count() == 0
 
 
 def test_generated_metrics_repeat(spark):
