@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.ordering import with_dense_ids
@@ -102,6 +102,20 @@ def apply_document_changes(docs: DataFrame, changes: DataFrame, key: str = "id",
     return kept.unionByName(upserts)
 
 
+def changes_of_missing(docs: DataFrame, changes: DataFrame, key: str = "id",
+                       order_col: str = "change_id") -> DataFrame:
+    """Replaces and deletes whose key does not exist when their turn comes.
+
+    A key exists if the change before left it, or, for its first change, if the
+    table holds it.
+    """
+    turn = Window.partitionBy(key).orderBy(order_col)
+    stored = docs.select(key).distinct().withColumn("_stored", F.lit(True))
+    seen = changes.withColumn("_before", F.lag("op").over(turn)).join(stored, key, "left")
+    exists = F.when(F.col("_before").isNull(), F.col("_stored").isNotNull()).otherwise(F.col("_before") != "delete")
+    return seen.where(F.col("op").isin("replace", "delete") & ~exists).select(*changes.columns)
+
+
 def next_ids(new_rows: DataFrame, existing: DataFrame, order_by: Sequence[str], id_col: str,
              existing_id: str) -> DataFrame:
     """Give ``new_rows`` fresh ids after the largest id in ``existing``, in ``order_by`` order."""

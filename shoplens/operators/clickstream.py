@@ -68,3 +68,23 @@ def events_of_top_users(clicks: DataFrame, k: int = 10) -> DataFrame:
     best = top_k(totals, k, F.col("total").desc(), F.col("user_id").asc()).select("user_id")
     out = per_type.join(F.broadcast(best), "user_id", "left_semi")
     return out.select("user_id", "event_type", F.col("events").cast("long").alias("events"))
+
+
+def checkout_funnel(clicks: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per segment: distinct users, and those who reached each step at or after the step before.
+
+    Each step keeps one time per user, so only the events of that step meet it in
+    a join.  Users without a segment form the row with a null segment.
+    """
+    events = clicks.where(F.col("user_id").isNotNull()).select(
+        "user_id", "event_time", F.lower("event_type").alias("step"))
+    users, before = events.select("user_id").distinct(), None
+    for step, name in (("product_view", "viewed"), ("add_to_cart", "added"), ("checkout", "checked_out")):
+        reached = events.where(F.col("step") == step)
+        if before is not None:
+            reached = reached.join(before, "user_id").where(F.col("event_time") >= F.col("since"))
+        before = reached.groupBy("user_id").agg(F.min("event_time").alias("since"))
+        users = users.join(before.select("user_id", F.col("since").alias(name)), "user_id", "left")
+    named = users.join(segments.select("user_id", "segment").distinct(), "user_id", "left")
+    return named.groupBy("segment").agg(F.count(F.lit(1)).alias("users"), *(
+        F.count(name).alias(name) for name in ("viewed", "added", "checked_out")))

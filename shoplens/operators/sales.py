@@ -6,7 +6,7 @@ could tell a repeat from a second identical purchase.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timefn import month_start
@@ -83,3 +83,20 @@ def suspicious_lines(flat: DataFrame) -> DataFrame:
     ))
     return (flat.withColumn("reasons", reasons).where(F.size("reasons") > 0)
             .select("*", F.explode("reasons").alias("reason")).drop("reasons"))
+
+
+def customer_cohorts(lines: DataFrame) -> DataFrame:
+    """Per month of first purchase and later month: returning customers, their share and their revenue.
+
+    Lines are summed per customer and month first, so what follows grows with
+    customers and months only.
+    """
+    monthly = lines.groupBy("customer_id", month_start(F.col("order_date")).alias("month")).agg(
+        F.sum("line_total").alias("revenue"))
+    joined = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    counted = joined.groupBy("cohort", "month").agg(F.count("customer_id").alias("customers"),
+                                                    F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    sized = counted.withColumn("cohort_size", size)
+    return sized.select("cohort", "month", "customers", "cohort_size",
+                        (F.col("customers") / F.col("cohort_size")).alias("retention"), "revenue")

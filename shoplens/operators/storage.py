@@ -1,15 +1,15 @@
 """Storage reports read from Parquet file footers.
 
-The footers are opened on executors, one task per group of files, so the
-driver only lists file names, as any Parquet scan does.  Nothing reads data
-pages.
+Files are listed as a table and their footers opened on executors, one task
+per group of files.  Nothing reads data pages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-
 import sys
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -34,8 +34,12 @@ FOOTER_SCHEMA = T.StructType([
 ])
 
 
-def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+def _arrow_uri(path: str) -> str:
+    """A path as Spark names it, written as Arrow's file systems expect it."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or scheme == "file":
+        return "file://" + quote("/" + (rest if colon else path).lstrip("/"), safe="/:=")
+    return ("s3" if scheme in ("s3a", "s3n") else scheme) + ":" + quote(rest, safe="/:=@")
 
 
 def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -45,7 +49,7 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for table, uri in zip(batch["table"], batch["file"]):
-            fs, path = pafs.FileSystem.from_uri(uri if "://" in uri else "file://" + _local_path(uri))
+            fs, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
             size = fs.get_file_info(path).size
             with fs.open_input_file(path) as handle:
                 meta = pq.ParquetFile(handle).metadata
@@ -67,13 +71,10 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def footer_stats(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     """Per table, file and top-level column: file size, rows and column chunk sizes."""
-    listing = []
-    for name, path in tables.items():
-        files = spark.read.parquet(path).inputFiles()
-        listing.extend((name, f) for f in files)
-    files_df = spark.createDataFrame(listing, "table string, file string")
-    files_df = files_df.repartition(max(1, min(len(listing), 64)))
-    return files_df.mapInPandas(_read_footers, FOOTER_SCHEMA)
+    listed = [spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+              .select(F.lit(name).alias("table"), F.col("path").alias("file")) for name, path in tables.items()]
+    files = reduce(DataFrame.unionAll, listed)
+    return files.repartition("table", "file").mapInPandas(_read_footers, FOOTER_SCHEMA)
 
 
 def column_compression_report(spark: SparkSession, path: str) -> DataFrame:

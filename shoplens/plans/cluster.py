@@ -52,6 +52,19 @@ WHERE user_id IN (SELECT user_id FROM top)
 GROUP BY 1, 2
 """
 
+CHECKOUT_FUNNEL_SQL = """
+WITH e AS (SELECT user_id, event_time, lower(event_type) AS step FROM clickstream WHERE user_id IS NOT NULL),
+v AS (SELECT user_id, min(event_time) AS t FROM e WHERE step = 'product_view' GROUP BY 1),
+a AS (SELECT e.user_id, min(e.event_time) AS t FROM e JOIN v ON e.user_id = v.user_id
+      WHERE step = 'add_to_cart' AND e.event_time >= v.t GROUP BY 1),
+c AS (SELECT DISTINCT e.user_id FROM e JOIN a ON e.user_id = a.user_id WHERE step = 'checkout' AND e.event_time >= a.t)
+SELECT s.segment, count(*) AS users, count(v.user_id) AS viewed, count(a.user_id) AS added, count(c.user_id) AS checked_out
+FROM (SELECT DISTINCT user_id FROM e) u
+LEFT JOIN (SELECT DISTINCT user_id, segment FROM user_segments) s ON s.user_id = u.user_id
+LEFT JOIN v ON v.user_id = u.user_id LEFT JOIN a ON a.user_id = u.user_id LEFT JOIN c ON c.user_id = u.user_id
+GROUP BY 1
+"""
+
 
 def _clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "clickstream")
@@ -87,6 +100,11 @@ def events_of_top_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cs.events_of_top_users(_clicks(spark, sf_dir), 10)
 
 
+def checkout_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Users per segment who viewed a product, then added one to the cart, then checked out."""
+    return cs.checkout_funnel(_clicks(spark, sf_dir), read_table(spark, sf_dir, "user_segments"))
+
+
 def assign_user_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard of every distinct user for three shards."""
     users = _clicks(spark, sf_dir).select("user_id").distinct()
@@ -150,9 +168,9 @@ def rebalance_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Grow the sharded clickstream from two to three shards, verify counts and checksum, report per shard."""
     stored = ingest_clickstream(spark, sf_dir)
     out = work_path(spark, "clickstream-rebalanced")
-    nxt = sharding.rebalance(stored, "user_id", 3)
-    (nxt.repartition(shuffle_partitions(spark), "shard", "user_id").write.mode("overwrite")
-     .partitionBy("shard").parquet(out))
+    # The hint gathers each shard into files of an even size and splits whatever is too large for one task.
+    nxt = sharding.rebalance(stored, "user_id", 3).hint("rebalance", "shard")
+    nxt.write.mode("overwrite").partitionBy("shard").parquet(out)
     moved = read_output(spark, out, SHARDED_CLICKS).select(*CLICK_COLUMNS, F.col("shard").cast("int"))
     before = sharding.table_fingerprint(stored, CLICK_COLUMNS).collect()[0]
     after = sharding.table_fingerprint(moved, CLICK_COLUMNS).collect()[0]

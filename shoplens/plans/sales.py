@@ -280,3 +280,18 @@ def rollup_vs_raw_report(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.lit(route).alias("route"), "rows_read", "rows_returned")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH l AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, line_total FROM orders_flat),
+f AS (SELECT customer_id, min(month) AS cohort FROM l GROUP BY 1),
+n AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort, month, count(DISTINCT customer_id) AS customers, cohort_size,
+       count(DISTINCT customer_id) / cohort_size AS retention, sum(line_total) AS revenue
+FROM l JOIN f USING (customer_id) JOIN n USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+
+def customer_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers by the month of their first purchase, and how many return in each later month."""
+    return sales.customer_cohorts(read_table(spark, sf_dir, "orders_flat"))

@@ -1,13 +1,12 @@
 """Catalogue search jobs: indexing, matching, ranking, facets, reverse search and document changes.
 
-Every job analyses the catalogue it reads (see :class:`shoplens.operators.search.Corpus`);
-the indexing job also stores the postings sorted by term with their statistics,
-which is what a serving system would load.
+The catalogue is analysed once (see :class:`shoplens.operators.search.Corpus`) and
+stored as postings sorted by term with their statistics; searches read only the
+postings of their own terms.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from shoplens.operators import search as fts
 from shoplens.operators.ordering import top_k
 from shoplens.session import work_path
 from shoplens.sources.files import read_csv, write_csv
+from shoplens.sources.prepared import built_once
 from shoplens.sources.versioned import BucketedTable
 from shoplens.streaming.jobs import stream_alerts, stream_catalog
 from shoplens.tables import read_table, table_path
@@ -37,6 +37,7 @@ PRICE_RANGE = ("20000.00", "150000.00")
 MIN_RATING = "4.00"
 PAGE_SIZE = 20
 SNIPPET_CONTEXT = 5
+LENGTHS = "id long, length long"
 
 
 _DOC_LIST = ", ".join(DOC_COLUMNS)
@@ -71,6 +72,18 @@ def _terms(spark: SparkSession, text: str) -> list[str]:
     return fts.query_terms(fts.analyse_text(spark, text))
 
 
+def _index(spark: SparkSession, sf_dir: str) -> str:
+    """Folder of the stored index, which the first search of a catalogue builds."""
+    def store(out: str) -> str:
+        write_index(fts.Corpus.of(_catalog(spark, sf_dir)), out)
+        return out
+    return built_once(spark, "search-index", table_path(sf_dir, "catalog_products"), store)
+
+
+def _postings(spark: SparkSession, sf_dir: str, terms: list[str]) -> DataFrame:
+    return stored_postings(spark, _index(spark, sf_dir), terms)
+
+
 def _with_titles(ids: DataFrame, docs: DataFrame) -> DataFrame:
     return ids.join(docs.select("id", "title"), "id").select("id", "title")
 
@@ -92,7 +105,7 @@ def stem_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def write_index(corpus: fts.Corpus, out: str) -> None:
     """Store postings sorted by term, per-term statistics and corpus statistics under ``out``."""
-    (corpus.postings.repartitionByRange("term").sortWithinPartitions("term", "id", "field")
+    (corpus.postings.repartitionByRange("term", "id").sortWithinPartitions("term", "id", "field")
      .write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/postings"))
     fts.term_statistics(corpus.postings).write.mode("overwrite").parquet(f"{out}/terms")
     lengths = fts.document_lengths(corpus.docs, corpus.tokens)
@@ -146,20 +159,20 @@ def build_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def match_all_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _catalog(spark, sf_dir)
     terms = _terms(spark, MATCH_ALL_QUERY)
-    return _with_titles(fts.match_all(fts.Corpus.of(docs).postings_for(terms), terms), docs)
+    return _with_titles(fts.match_all(_postings(spark, sf_dir, terms), terms), docs)
 
 
 def match_in_field(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _catalog(spark, sf_dir)
     field, text = MATCH_FIELD_QUERY
     terms = _terms(spark, text)
-    return _with_titles(fts.match_all(fts.Corpus.of(docs).postings_for(terms), terms, field), docs)
+    return _with_titles(fts.match_all(_postings(spark, sf_dir, terms), terms, field), docs)
 
 
 def match_phrase(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _catalog(spark, sf_dir)
     phrase = fts.analyse_text(spark, PHRASE_QUERY)
-    postings = fts.Corpus.of(docs).postings_for(fts.query_terms(phrase))
+    postings = _postings(spark, sf_dir, fts.query_terms(phrase))
     return _with_titles(fts.match_phrase(postings, phrase), docs)
 
 
@@ -167,33 +180,32 @@ def match_near(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _catalog(spark, sf_dir)
     text, distance = NEAR_QUERY
     terms = _terms(spark, text)
-    return _with_titles(fts.match_near(fts.Corpus.of(docs).postings_for(terms), terms, distance), docs)
+    return _with_titles(fts.match_near(_postings(spark, sf_dir, terms), terms, distance), docs)
 
 
-def _ranked(spark: SparkSession, docs: DataFrame, text: str) -> DataFrame:
-    corpus = fts.Corpus.of(docs)
+def _ranked(spark: SparkSession, sf_dir: str, text: str) -> DataFrame:
     terms = _terms(spark, text)
-    lengths = fts.document_lengths(docs, corpus.tokens)
-    return fts.weighted_matches(corpus.postings_for(terms), lengths, terms)
+    lengths = spark.read.schema(LENGTHS).parquet(f"{_index(spark, sf_dir)}/lengths")
+    return fts.weighted_matches(_postings(spark, sf_dir, terms), lengths, terms)
 
 
 def search_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten best documents for the query by weight (phrase runs and BM25), ties by lower id."""
     docs = _catalog(spark, sf_dir)
-    best = top_k(_ranked(spark, docs, RANKED_QUERY), 10, F.col("weight").desc(), F.col("id").asc())
+    best = top_k(_ranked(spark, sf_dir, RANKED_QUERY), 10, F.col("weight").desc(), F.col("id").asc())
     return best.join(docs.select("id", "title"), "id").select("id", "title", "weight")
 
 
-def _matches(spark: SparkSession, docs: DataFrame, text: str) -> DataFrame:
+def _matches(spark: SparkSession, sf_dir: str, text: str) -> DataFrame:
     terms = _terms(spark, text)
-    return fts.match_all(fts.Corpus.of(docs).postings_for(terms), terms)
+    return fts.match_all(_postings(spark, sf_dir, terms), terms)
 
 
 def search_filtered(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Matches in stock, in a price range and well rated, most expensive first."""
     docs = _catalog(spark, sf_dir)
     lo, hi = PRICE_RANGE
-    kept = docs.join(_matches(spark, docs, FACET_QUERY), "id", "left_semi").where(
+    kept = docs.join(_matches(spark, sf_dir, FACET_QUERY), "id", "left_semi").where(
         F.col("in_stock") & F.col("price").between(F.lit(lo).cast("decimal(12,2)"), F.lit(hi).cast("decimal(12,2)"))
         & (F.col("rating") >= F.lit(MIN_RATING).cast("decimal(3,2)")))
     return top_k(kept.select("id", "title", "price", "rating"), PAGE_SIZE,
@@ -204,7 +216,7 @@ def search_json_attribute(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Matches whose tags hold the attribute as that exact JSON string."""
     docs = _catalog(spark, sf_dir)
     text, key, value = JSON_QUERY
-    kept = docs.join(_matches(spark, docs, text), "id", "left_semi").where(
+    kept = docs.join(_matches(spark, sf_dir, text), "id", "left_semi").where(
         fts.json_contains(F.col("tags"), {key: value}))
     return kept.select("id", "title")
 
@@ -212,7 +224,7 @@ def search_json_attribute(spark: SparkSession, sf_dir: str) -> DataFrame:
 def search_group_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count and mean price per category over all matches."""
     docs = _catalog(spark, sf_dir)
-    hits = docs.join(_matches(spark, docs, FACET_QUERY), "id", "left_semi")
+    hits = docs.join(_matches(spark, sf_dir, FACET_QUERY), "id", "left_semi")
     return hits.groupBy("category").agg(F.count(F.lit(1)).cast("long").alias("matches"),
                                         F.round(F.avg("price"), 2).cast("decimal(16,2)").alias("mean_price"))
 
@@ -220,14 +232,14 @@ def search_group_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def search_hit_page(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first page of hits of the facet query, ordered by id."""
     docs = _catalog(spark, sf_dir)
-    hits = docs.join(_matches(spark, docs, FACET_QUERY), "id", "left_semi")
+    hits = docs.join(_matches(spark, sf_dir, FACET_QUERY), "id", "left_semi")
     return top_k(hits.select("id", "title", "category", "brand", "price"), PAGE_SIZE, F.col("id").asc())
 
 
 def search_facets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Facet value counts over all matches; the first page of hits is stored beside them."""
     docs = _catalog(spark, sf_dir)
-    hits = docs.join(_matches(spark, docs, FACET_QUERY), "id", "left_semi")
+    hits = docs.join(_matches(spark, sf_dir, FACET_QUERY), "id", "left_semi")
     out = work_path(spark, "search-page")
     top_k(hits.select("id", "title", "category", "brand", "price"), PAGE_SIZE, F.col("id").asc()) \
         .coalesce(1).write.mode("overwrite").parquet(out)
@@ -241,7 +253,7 @@ def highlight_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Snippets of the five best hits: matched words in <b>..</b> with five words of context."""
     docs = _catalog(spark, sf_dir)
     terms = _terms(spark, RANKED_QUERY)
-    best = top_k(_ranked(spark, docs, RANKED_QUERY), 5, F.col("weight").desc(), F.col("id").asc())
+    best = top_k(_ranked(spark, sf_dir, RANKED_QUERY), 5, F.col("weight").desc(), F.col("id").asc())
     return snippets(docs.join(best, "id"), terms, SNIPPET_CONTEXT).select("id", "weight", "snippet")
 
 
@@ -281,7 +293,7 @@ def keyword_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     tokens = fts.analyse_text(spark, KEYWORD_TEXT)
     words = spark.createDataFrame([(t.qpos, t.token, t.stem) for t in tokens],
                                   "qpos int, tokenized string, normalized string")
-    postings = fts.Corpus.of(_catalog(spark, sf_dir)).postings_for(sorted({t.stem for t in tokens}))
+    postings = _postings(spark, sf_dir, sorted({t.stem for t in tokens}))
     stats = fts.term_statistics(postings).withColumnRenamed("term", "normalized")
     return words.join(stats, "normalized", "left").select(
         "qpos", "tokenized", "normalized", F.coalesce(F.col("docs"), F.lit(0)).cast("long").alias("docs"),
@@ -347,7 +359,7 @@ def percolate(postings: DataFrame, saved: DataFrame, key: str = "id") -> DataFra
 def percolate_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each product, the saved queries it satisfies, with their user and channel."""
     saved = read_table(spark, sf_dir, "saved_queries")
-    postings = fts.Corpus.of(_catalog(spark, sf_dir)).postings.persist(StorageLevel.MEMORY_AND_DISK)
+    postings = spark.read.schema(schemas.POSTINGS).parquet(f"{_index(spark, sf_dir)}/postings")
     hits = percolate(postings, saved)
     return hits.join(saved.select("query_id", "user_id", "channel"), "query_id").select(
         "query_id", "id", "user_id", "channel")
@@ -358,8 +370,7 @@ def apply_catalog_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _catalog(spark, sf_dir)
     chg = read_table(spark, sf_dir, "catalog_changes")
     out = work_path(spark, "catalog-next")
-    missing = chg.where(F.col("op").isin("replace", "delete")).join(docs.select("id"), "id", "left_anti")
-    missing.select("change_id", "batch_id", "op", "id").write.mode("overwrite").parquet(f"{out}/missing_ids")
+    changes.changes_of_missing(docs, chg).select("change_id", "batch_id", "op", "id").write.mode("overwrite").parquet(f"{out}/missing_ids")
     changes.apply_document_changes(docs, chg).write.mode("overwrite").parquet(f"{out}/catalog")
     return spark.read.parquet(f"{out}/catalog").select(*DOC_COLUMNS)
 

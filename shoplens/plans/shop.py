@@ -1,13 +1,13 @@
 """Order-export jobs: normalise the packed export, query and change the shop tables, denormalise.
 
-Every job here starts from the packed export ``orders_raw`` and builds the
-third-normal-form shop with :func:`shoplens.operators.normalize.shop_tables`,
-so each job can run on its own; the whole normalisation job
-(:func:`normalize_order_export`) also stores the six tables.
+Jobs on the third-normal-form shop read its six stored tables, which the first
+of them builds from the packed export ``orders_raw`` with
+:func:`shoplens.operators.normalize.shop_tables`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,8 @@ from shoplens.operators import normalize as nf
 from shoplens.operators.ordering import top_k
 from shoplens.session import work_path
 from shoplens.sources.files import read_csv, write_clustered, write_csv
-from shoplens.tables import read_output, read_table, read_table_strict, with_fields
+from shoplens.sources.prepared import built_once
+from shoplens.tables import read_output, read_table, read_table_strict, table_path, with_fields
 
 ORDER_ID_STEP = 50               # order_detail looks up the orders whose id is a multiple of this
 ACTIVE_STATUSES = ["new", "paid", "shipped"]
@@ -127,6 +128,19 @@ SELECT i.product_id, pr.name, sum(i.quantity) AS total_quantity,
 FROM items i JOIN products pr USING (product_id)
 GROUP BY 1, 2 ORDER BY revenue DESC, product_id LIMIT 10
 """
+PRODUCTS_BOUGHT_TOGETHER_SQL = SHOP_SQL + """,
+held AS (SELECT DISTINCT order_id, product_id FROM items),
+per AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1),
+total AS (SELECT count(DISTINCT order_id) AS n_orders FROM held)
+SELECT a.product_id AS product_a, b.product_id AS product_b, pa.name AS name_a, pb.name AS name_b,
+       count(*) AS orders_together, na.n AS orders_a, nb.n AS orders_b,
+       CAST(count(*) * max(n_orders) AS DOUBLE) / (na.n * nb.n) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN products pa ON pa.product_id = a.product_id JOIN products pb ON pb.product_id = b.product_id
+JOIN per na ON na.product_id = a.product_id JOIN per nb ON nb.product_id = b.product_id
+CROSS JOIN total
+GROUP BY 1, 2, 3, 4, 6, 7
+"""
 MONTHLY_PRODUCT_SALES_SQL = SHOP_SQL + """
 SELECT CAST(date_trunc('month', o.order_date) AS TIMESTAMPTZ) AS month, pr.name AS product_name,
        cat.name AS category_name, sum(i.quantity) AS total_qty,
@@ -235,7 +249,15 @@ def _raw(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _shop(spark: SparkSession, sf_dir: str) -> nf.ShopTables:
-    return nf.shop_tables(_raw(spark, sf_dir))
+    """The shop tables, read from where the first use of the export stored them."""
+    raw = _raw(spark, sf_dir)
+
+    def store(out: str) -> nf.ShopTables:
+        tables = nf.shop_tables(raw)
+        write_shop_tables(tables, out)
+        return nf.ShopTables(nf.unpack_lines(nf.valid_rows(raw)),
+                             **{name: spark.read.parquet(f"{out}/{name}") for name in tables.as_dict()})
+    return built_once(spark, "shop-tables", table_path(sf_dir, "orders_raw"), store)
 
 
 def write_shop_tables(t: nf.ShopTables, out: str) -> None:
@@ -447,13 +469,24 @@ def add_product_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def delete_orders_cascade(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete cancelled orders and their items; write the next tables and report the counts."""
-    t = _shop(spark, sf_dir)
+    return delete_cancelled(_shop(spark, sf_dir), work_path(spark, "orders-deleted"))
+
+
+def delete_cancelled(t: nf.ShopTables, out: str, others: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Write orders and order_items without cancelled orders under ``out``; returns the counts per table.
+
+    Nothing is written, and ``RuntimeError`` raised, while a row of another table
+    refers to an order to be deleted: ``others`` and the shop's own tables are
+    checked where they hold an ``order_id``.
+    """
+    spark = t.orders.sparkSession
+    referring = {name: (df, ["order_id"]) for name, df in (t.as_dict() | dict(others or {})).items()
+                 if name not in ("orders", "order_items") and "order_id" in df.columns}
     nxt_orders, nxt_children, blocked = changes.delete_cascade(
         t.orders, {"order_items": (t.order_items, ["order_id"])}, F.col("status") == "cancelled",
-        ["order_id"], blockers={})
-    if blocked is not None and blocked.limit(1).count() > 0:
-        raise RuntimeError("delete blocked by referencing rows")
-    out = work_path(spark, "orders-deleted")
+        ["order_id"], blockers=referring)
+    if blocked is not None and not blocked.isEmpty():
+        raise RuntimeError(f"delete blocked by rows of {', '.join(referring)}")
     nxt_orders.write.mode("overwrite").parquet(f"{out}/orders")
     nxt_children["order_items"].write.mode("overwrite").parquet(f"{out}/order_items")
     counts = []
@@ -506,6 +539,24 @@ def top_products_normalized(spark: SparkSession, sf_dir: str) -> DataFrame:
                  F.col("revenue").desc(), F.col("product_id").asc())
 
 
+def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of products found in one order, and how much oftener than by chance (lift)."""
+    t = _shop(spark, sf_dir)
+    held = t.order_items.select("order_id", "product_id").distinct()
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = held.agg(F.countDistinct("order_id").alias("n_orders"))
+    pairs = (held.withColumnRenamed("product_id", "product_a")
+             .join(held.withColumnRenamed("product_id", "product_b"), "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    for side in ("a", "b"):
+        about = t.products.join(orders, "product_id").select(
+            F.col("product_id").alias(f"product_{side}"), F.col("name").alias(f"name_{side}"), F.col("n").alias(f"orders_{side}"))
+        pairs = pairs.join(about, f"product_{side}")
+    lift = F.col("orders_together") * F.col("n_orders") / (F.col("orders_a") * F.col("orders_b"))
+    return pairs.crossJoin(F.broadcast(total)).select("product_a", "product_b", "name_a", "name_b", "orders_together",
+                                                      "orders_a", "orders_b", lift.cast("double").alias("lift"))
+
+
 def monthly_product_sales_of(t: nf.ShopTables) -> DataFrame:
     """Quantity and revenue per month (a UTC timestamp), product and category name."""
     per = (t.order_items.join(t.orders.select("order_id", "order_date"), "order_id")

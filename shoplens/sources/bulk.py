@@ -8,7 +8,7 @@ wrong type fails the whole load instead of loading a partial table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,26 +16,42 @@ from shoplens import schemas
 
 DOC_FIELDS = [f for f in schemas.CATALOG_PRODUCTS.fields if f.name != "id"]
 
+TEXT_FIELDS = [f.name for f in DOC_FIELDS if isinstance(f.dataType, T.StringType) and f.name != "tags"]
+
+
+def _command_type(field: T.StructField) -> T.DataType:
+    if field.name == "created_at":
+        return T.DecimalType(20, 6)
+    return T.VariantType() if field.name in TEXT_FIELDS else field.dataType
+
+
 # In a command, timestamps are epoch seconds and tags a nested JSON object (kept as its JSON text).
+# Text fields keep their JSON type until it is checked: a string column would take any value as text.
 COMMAND_SCHEMA = T.StructType([T.StructField("insert", T.StructType([
     T.StructField("index", T.StringType()),
     T.StructField("id", T.LongType()),
     T.StructField("cluster", T.StringType()),
-    T.StructField("doc", T.StructType([
-        T.StructField(f.name, T.DecimalType(20, 6) if f.name == "created_at" else f.dataType)
-        for f in DOC_FIELDS])),
+    T.StructField("doc", T.StructType([T.StructField(f.name, _command_type(f)) for f in DOC_FIELDS])),
 ]))])
 
 BATCH_DOCUMENTS = 2000
 
 
+def _checked_text(name: str) -> Column:
+    """The field as text; a JSON value that is neither a string nor null fails the job."""
+    kind = F.schema_of_variant(F.col(name))
+    wrong = F.raise_error(F.concat(F.lit(f"{name} must be text but is "), kind)).cast("string")
+    return (F.when(F.col(name).isNull() | (kind == "VOID"), F.lit(None).cast("string"))
+            .when(kind == "STRING", F.variant_get(F.col(name), "$", "string")).otherwise(wrong))
+
+
 def read_bulk_commands(spark: SparkSession, path: str) -> DataFrame:
     """Documents of the insert commands under ``path``, in the catalogue's column types."""
     raw = (spark.read.schema(COMMAND_SCHEMA).option("mode", "FAILFAST")
            .option("columnNameOfCorruptRecord", "_corrupt").json(path))
     docs = raw.select(F.col("insert.id").alias("id"), "insert.doc.*", F.col("insert.index").alias("_index"))
     created = F.timestamp_micros((F.col("created_at") * F.lit(1_000_000)).cast("long"))
-    return docs.withColumn("created_at", created)
+    return docs.withColumns({"created_at": created} | {name: _checked_text(name) for name in TEXT_FIELDS})
 
 
 def load_bulk(spark: SparkSession, path: str, out: str, batch_documents: int = BATCH_DOCUMENTS) -> DataFrame:

@@ -33,13 +33,29 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 FILES_PER_BATCH = 1000
 
 
+def check_stored_columns(spark: SparkSession, source: str, schema: T.StructType) -> None:
+    """Raise ``ValueError`` when the Parquet files under ``source`` hold other columns or types than declared.
+
+    Footers are read by Spark tasks.  A folder without rows passes.
+    """
+    if spark.read.schema(schema).parquet(source).isEmpty():
+        return
+    stored = spark.read.option("mergeSchema", True).parquet(source).schema
+    want, have = ({f.name: f.dataType.simpleString() for f in s.fields} for s in (schema, stored))
+    if want != have:
+        raise ValueError(f"{source}: stored columns {have} differ from declared {want}")
+
+
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
                 files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream the files of folder ``source`` (or one file, or a glob) under a declared schema.
 
     ``files_per_batch`` bounds each micro-batch, so a backlog is taken in
     several batches rather than one; pass 1 where each arriving file is a batch.
+    Parquet files with other columns fail the start instead of arriving as nulls.
     """
+    if fmt == "parquet":
+        check_stored_columns(spark, source, schema)
     if _is_file(spark, source):
         # The file source watches folders or glob patterns; a one-character
         # class turns a single file name into a pattern matching just that file.
@@ -85,7 +101,6 @@ def sorted_batch_writer(out: str, partition_col: str, sort_cols: Sequence[str])
     return handle
 
 
-def batch_counts(spark: SparkSession, progress: list[dict]) -> DataFrame:
-    """Rows per micro-batch from the stream's progress reports."""
-    rows = [(int(p["batchId"]), int(p["numInputRows"])) for p in progress]
-    return spark.createDataFrame(rows, "batch_id long, rows long")
+def batch_counts(stored: DataFrame, file_col: str) -> DataFrame:
+    """Stored rows per arrived file, where each file is a batch."""
+    return stored.groupBy(file_col).agg(F.count(F.lit(1)).cast("long").alias("rows"))
