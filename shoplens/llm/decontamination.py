@@ -5,7 +5,9 @@ in blocks of neighbouring items, and the largest weight in each block.  Every
 passage of every text is a query.  Where the sum of its terms' block maxima stays
 below the threshold no item of that block can reach it, and the block is skipped;
 the other blocks are scored and every item above the threshold is a candidate.
-A candidate counts as a leak when the text repeats both its question and its answer.
+A candidate counts as a leak when the text repeats both its question and its answer:
+most of the five-word shingles, or most of the words in order, so that a few edits do
+not hide an item.  A question or answer of under five words must be there unedited.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ SEGMENT = 64
 BLOCK = 8
 #: Share of its own best BM25 score that an item must reach.
 LEAST_SCORE = 0.8
-#: Share of the five-word shingles of the question, and of the answer, that the text must repeat.
+#: Share of the question, and of the answer, that the text must repeat.
 LEAST_OVERLAP = 0.8
 #: Words of items in one index; more items are searched in several passes.
 INDEX_WORDS = 20_000
@@ -51,6 +53,20 @@ def overlap(words: list[bytes], shingles: set[tuple[bytes, ...]], size: int = 5)
     return len(own & shingles) / len(own) if own else 1.0
 
 
+def in_order(part: np.ndarray, text: np.ndarray) -> float:
+    """Share of the words of ``part`` that some passage of ``text`` keeps: 1 less the changed, missing and added ones.
+
+    One changed word costs one word here, but up to five shingles.
+    """
+    places = np.arange(len(text) + 1)
+    edits = np.zeros(len(text) + 1, np.int64)  # fewest edits of the words so far for a passage that ends at each place
+    for word in part:
+        after = edits + 1
+        np.minimum(after[1:], edits[:-1] + (text != word), out=after[1:])
+        edits = np.minimum.accumulate(after - places) + places
+    return 1 - int(edits.min()) / len(part) if len(part) else 1.0
+
+
 class ItemIndex:
     """Inverted index of benchmark items with the largest weight of every term in every block."""
 
@@ -75,10 +91,13 @@ class ItemIndex:
                 self.weights[self.terms[t], column] = score / sum(scores.values())
         self.maxima = self.weights.reshape(len(self.weights), -1, BLOCK).max(2)
 
-    def candidates(self, words: list[bytes]) -> set[int]:
-        """Items that some passage of a text scores above the threshold."""
+    def numbered(self, words: list[bytes]) -> np.ndarray:
+        """Numbers of the words; those of no item share one."""
         unknown, get = len(self.terms), self.terms.get
-        terms = np.array([get(w, unknown) for w in words], np.int64)
+        return np.array([get(w, unknown) for w in words], np.int64)
+
+    def candidates(self, terms: np.ndarray) -> set[int]:
+        """Items that some passage of a text, given as word numbers, scores above the threshold."""
         found: set[int] = set()
         for start in range(0, max(1, len(terms) - SEGMENT), SEGMENT * 1000):
             part = terms[start:start + SEGMENT * 1001]
@@ -93,7 +112,7 @@ class ItemIndex:
         return found
 
     def leaks(self, text: str | None) -> list[tuple[int, float, float]]:
-        """Items that the text repeats: id, question overlap and answer overlap."""
+        """Items that the text repeats: id, question overlap and answer overlap, each by the measure that accepts it."""
         words = words_of(text)
         if not words or not self.items:
             return []
@@ -104,9 +123,11 @@ class ItemIndex:
             size = min(5, max(1, len(part)))
             if size not in shingles:
                 shingles[size] = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
-            return overlap(part, shingles[size], size)
+            share = overlap(part, shingles[size], size)
+            return share if share >= LEAST_OVERLAP else max(share, in_order(self.numbered(part), terms))
 
-        for n in sorted(self.candidates(words)):
+        terms = self.numbered(words)
+        for n in sorted(self.candidates(terms)):
             item, question, answer = self.items[n]
             shares = repeated(question), repeated(answer)
             if min(shares) >= LEAST_OVERLAP:
