@@ -2,8 +2,10 @@
 
 Two character-level Markov models, one of random strings and one of ordinary
 identifiers, are compared: a long token is a secret when the random model makes
-it likelier by ``LEAST_RATIO`` per character.  Everything is built from Spark's own
-functions.  A text that holds no match costs one pass of each pattern.
+it likelier by ``LEAST_RATIO`` per character.  In other long tokens, such as a URL or
+an assignment, every run of pieces between '=', '/', '_' and '-' that looks random is
+one, so that ordinary words beside a secret do not hide it.  Everything is built from
+Spark's own functions.  A text that holds no match costs one pass of each pattern.
 """
 
 from __future__ import annotations
@@ -23,10 +25,17 @@ PATTERNS = {
 LEAST_VALUE = 6
 RANDOM = "random"
 #: Tokens long enough to be judged by the Markov models.
-TOKEN = r"([A-Za-z0-9+/_=-]{20,})"
+LEAST_TOKEN = 20
+TOKEN = rf"([A-Za-z0-9+/_=-]{{{LEAST_TOKEN},}})"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Mean log-likelihood ratio per character pair from which a token is a secret.
 LEAST_RATIO = 0.5
+#: Pieces of a token: what the joining characters separate, and these themselves.
+PIECE = r"([^=/_-]+|[=/_-]+)"
+#: Log-likelihood ratio, beyond ``LEAST_RATIO`` per character pair, that ends a run of pieces when lost again.
+CLEAR_EVIDENCE = 10.0
+#: Shortest run of pieces that counts with clear evidence; it may have lost a short piece at its end.  Others need ``LEAST_TOKEN``.
+LEAST_RUN = 16
 #: Labelled samples that training reads, about.
 TRAINING_ROWS = 5_000
 MASK = "[secret]"
@@ -75,11 +84,15 @@ def train(documents: DataFrame, samples: DataFrame | None = None) -> list[float]
     return table
 
 
+def evidence(token: Column, table: list[float]) -> Column:
+    """Log-likelihood ratio of a token, random over ordinary."""
+    ratios = F.split(F.lit(",".join(map(str, table))), ",").cast("array<double>")
+    return F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(ratios, pair))
+
+
 def randomness(token: Column, table: list[float]) -> Column:
     """Mean log-likelihood ratio per character pair of a token."""
-    ratios = F.split(F.lit(",".join(map(str, table))), ",").cast("array<double>")
-    total = F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(ratios, pair))
-    return total / F.greatest(F.length(token) - 1, F.lit(1))
+    return evidence(token, table) / F.greatest(F.length(token) - 1, F.lit(1))
 
 
 def _spans(text: Column, kind: str, pattern: str) -> Column:
@@ -99,18 +112,57 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
+def _touches(spans: Column, start: Column, end: Column) -> Column:
+    return F.exists(spans, lambda s: (s["start"] < end) & (start < s["end"]))
+
+
+def _random_runs(token: Column, known: Column, table: list[float]) -> Column:
+    """Spans of the runs of pieces of a token that look random; a piece that touches a ``known`` span ends a run.
+
+    A run grows while its evidence is positive and near its best, and reaches up to the piece where it was best.
+    """
+    scored = F.transform(F.regexp_extract_all(token["value"], F.lit(PIECE), F.lit(1)), lambda piece: F.struct(
+        F.length(piece).alias("length"), (evidence(piece, table) - (F.length(piece) - 1) * LEAST_RATIO).alias("score")))
+    none = F.expr("cast(array() as array<struct<start: int, end: int>>)")
+
+    def state(at: Column, start: Column, end: Column, total: Column, best: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), start.alias("start"), end.alias("end"), total.alias("total"),
+                        best.alias("best"), found.alias("found"))
+
+    def closed(run: Column) -> Column:
+        least = F.when(run["best"] >= CLEAR_EVIDENCE, LEAST_RUN).otherwise(LEAST_TOKEN)
+        return F.concat(run["found"], F.when(run["end"] - run["start"] >= least, F.array(
+            F.struct(run["start"], run["end"]))).otherwise(none))
+
+    def add(run: Column, piece: Column) -> Column:
+        at, total = run["at"] + piece["length"], run["total"] + piece["score"]
+        over = (total <= 0) | (total < run["best"] - CLEAR_EVIDENCE) | _touches(known, run["at"], at)
+        return F.when(over, state(at, at, at, F.lit(0.0), F.lit(0.0), closed(run))).otherwise(
+            state(at, run["start"], F.when(total > run["best"], at).otherwise(run["end"]), total,
+                  F.greatest(total, run["best"]), run["found"]))
+    first = token["start"]
+    runs = F.aggregate(scored, state(first, first, first, F.lit(0.0), F.lit(0.0), none), add, closed)
+    spans = F.transform(runs, lambda r: F.struct(
+        r["start"].alias("start"), token["rank"].alias("rank"), r["end"].alias("end"), token["kind"].alias("kind"),
+        F.substring(token["value"], r["start"] - first + 1, r["end"] - r["start"]).alias("value")))
+    return F.filter(spans, lambda s: s["value"].rlike("[A-Za-z]"))
+
+
 def find_secrets(documents: DataFrame, table: list[float], text: str = "text") -> DataFrame:
     """Add ``secrets``: spans (start, rank, end, kind, value) by start, in characters, end exclusive.
 
-    Tokens found by the Markov models alone have kind ``random``; those that touch
-    a span of a known form are left out.  A null text has no secrets.
+    Tokens, or runs of their pieces, found by the Markov models alone have kind
+    ``random``; those that touch a span of a known form are left out.  A null text
+    has no secrets.
     """
     whole = F.coalesce(documents[text], F.lit(""))
     known = F.concat(*(_spans(whole, kind, pattern) for kind, pattern in PATTERNS.items()))
     known = F.filter(known, lambda s: (s["kind"] != "assign") | (F.length(s["value"]) >= LEAST_VALUE))
     found = documents.withColumn("secrets", known).withColumn("__tokens", _spans(whole, RANDOM, TOKEN))
-    judged = F.filter("__tokens", lambda t: ~F.exists("secrets", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-                      & t["value"].rlike("[A-Za-z]") & (randomness(t["value"], table) >= LEAST_RATIO))
+    secrets = F.col("secrets")
+    whole_token = lambda t: ~_touches(secrets, t["start"], t["end"]) & (randomness(t["value"], table) >= LEAST_RATIO)
+    judged = F.flatten(F.transform(F.filter("__tokens", lambda t: t["value"].rlike("[A-Za-z]")), lambda t: F.when(
+        whole_token(t), F.array(t)).otherwise(_random_runs(t, secrets, table))))
     return found.withColumn("secrets", F.sort_array(F.concat("secrets", judged))).drop("__tokens")
 
 
