@@ -53,11 +53,18 @@ def _pairs(token: Column) -> Column:
 
 def labelled_samples(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      max_rows: int = TRAINING_ROWS) -> DataFrame:
-    """Rows (token, random): digests of ids in common notations, and identifiers joined from the texts' words."""
+    """Rows (token, random): digests of ids in common notations, and identifiers joined from the texts' words.
+
+    The words come from places all over a text, chosen by hash.
+    """
     n = max(1, documents.count())
     rows = documents.filter(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < max(1, max_rows * 1_000_000 // n))
     digest = F.sha2(F.col(doc_id).cast("string"), 256)
-    words = F.regexp_extract_all(F.substring(F.coalesce(text, F.lit("")), 1, 2000), F.lit(r"([A-Za-z]{2,})"), F.lit(1))
+    every = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"([A-Za-z]{2,})"), F.lit(1))
+    place = lambda words, k: F.pmod(F.xxhash64(doc_id, k), F.greatest(F.size(words), F.lit(1))).cast("int")
+    rows = rows.withColumn("__words", bind(every, lambda words: F.transform(
+        F.sequence(F.lit(1), F.lit(24)), lambda k: F.get(words, place(words, k)))))
+    words = F.col("__words")
     several = lambda glue, start: F.array_join(F.slice(words, start, 6), glue)
     made_up = F.array(F.base64(F.unhex(digest)), F.upper(F.substring(digest, 1, 32)), digest)
     return rows.select(F.explode(made_up).alias("token"), F.lit(True).alias("random")).union(rows.select(
