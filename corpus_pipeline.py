@@ -21,16 +21,29 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
                         & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)).select(COLUMNS)
 
 
+def numbered(docs: DataFrame, label: str) -> DataFrame:
+    """Add ``row``, a number of its own for every document, as ids may be missing or repeated; stored, so that it stays."""
+    return stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), label)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    """Keep one document of every group of near duplicates, that with the smallest id.
+
+    Every row is a document of its own: one without an id stays unless it is a
+    near duplicate, and of equal rows with one id a single row stays.
+    """
+    docs = numbered(docs, "numbered-for-groups")
+    groups = near_duplicates.near_duplicates(docs, "row").withColumnRenamed("doc_id", "row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = groups.join(docs.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select("first.row"), "row", "left_semi").select(COLUMNS)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a benchmark item."""
-    leaks = decontamination.find_leaks(docs, decontamination.halves(read(spark, sf_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
+    """Drop documents that repeat a benchmark item, whether they have an id or not."""
+    docs = numbered(docs, "numbered-for-leaks")
+    leaks = decontamination.find_leaks(docs, decontamination.halves(read(spark, sf_dir, "benchmark")), "row")
+    return docs.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(COLUMNS)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
