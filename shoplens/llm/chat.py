@@ -27,8 +27,10 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     ``turns`` has columns conv_id, turn, role and text.  Of equal conversations
     the one with the smallest id stays.  Turns are equal when number, role and
-    text are; a turn logged twice counts once.
+    text are; a turn logged twice counts once.  Turns without a conv_id belong to
+    no conversation: they are left out, and no conversation is dropped for them.
     """
+    turns = turns.filter("conv_id is not null")
     hashed = _part(turns).select(
         "conv_id", "part", "turn", F.xxhash64("turn", F.coalesce("role", F.lit("\0")), F.coalesce("text", F.lit("\0")))
         .alias("code")).distinct()
