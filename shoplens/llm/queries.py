@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (bpe, chat, decontamination, language, licences, near_duplicates, quality_model,
-                          quality_rules, secret_scan, token_counts)
+from shoplens.llm import (bpe, centroids, chat, close_vectors, decontamination, language, licences, near_duplicates,
+                          quality_model, quality_rules, secret_scan, token_counts)
 from shoplens.tables import table_path
 
 TABLES = {
@@ -16,6 +16,7 @@ TABLES = {
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int, toxic int",
     "conversations": "conv_id long, turn long, role string, text string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
 
@@ -96,3 +97,19 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM)
     return found.select("doc_id", *map(count, secret_scan.PATTERNS), F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
                         secret_scan.listed(F.col("secrets")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster of every vector, with the inertia and a digest of the centroid of its cluster."""
+    members, clusters = centroids.cluster_vectors(read(spark, sf_dir, "embeddings"))
+    whole = clusters.agg(F.sum("inertia").alias("inertia"))
+    clusters = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"),
+                               F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return members.join(clusters.crossJoin(whole), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate group of every vector; one vector of each group is kept."""
+    found = close_vectors.close_vectors(read(spark, sf_dir, "embeddings"))
+    return found.select("*", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
