@@ -141,9 +141,8 @@ def repeated_runs(documents: DataFrame, text: str = "text", least_words: int = L
     with the words of the longest text.
     """
     @F.pandas_udf("runs array<struct<start long, length long, period long>>, collapsed binary")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame(list(search_texts(texts.tolist(), least_words)), columns=["runs", "collapsed"])
+    def of(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(search_texts(texts.tolist(), least_words)), columns=["runs", "collapsed"])
     found = documents.select("*", of(documents[text].cast("binary")).alias("\0runs"))
     result = F.col("\0runs")
     return found.withColumns({"runs": result["runs"], "collapsed": result["collapsed"].cast("string")}).drop("\0runs")
