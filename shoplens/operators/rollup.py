@@ -2,7 +2,8 @@
 
 The rollup is a folder of additive partial rows.  Each arriving block of sales
 lines is aggregated on its own and written to ``partials/block=<id>``; writing
-a block again replaces that folder, so a replayed block never counts twice.
+a block again replaces that folder, so a replayed block never counts twice.  A
+large load is one such block whose parts are aggregated each on its own.
 Reading sums the partials per key.  Compaction folds partials into one row per
 key under a new root and records which blocks it absorbed, so blocks appended
 afterwards still add exactly once.
@@ -37,6 +38,13 @@ def partial_rollup(lines: DataFrame) -> DataFrame:
                  F.sum("line_total").cast("decimal(18,2)").alias("total_sales")))
 
 
+def _is_absorbed(spark: SparkSession, rollup_root: str, block_id: str | int) -> bool:
+    """Whether a compaction has folded the block into its base rows."""
+    if not _path_exists(spark, f"{rollup_root}/absorbed"):
+        return False
+    return not spark.read.parquet(f"{rollup_root}/absorbed").where(F.col("block") == str(block_id)).isEmpty()
+
+
 def append_block(lines: DataFrame, rollup_root: str, block_id: str | int) -> bool:
     """Aggregate one block alone and store its partial rows.
 
@@ -44,26 +52,27 @@ def append_block(lines: DataFrame, rollup_root: str, block_id: str | int) -> boo
     compaction is skipped, so a replayed block never counts twice.  Returns
     whether the block was written.
     """
-    spark = lines.sparkSession
-    if _path_exists(spark, f"{rollup_root}/absorbed"):
-        absorbed = spark.read.parquet(f"{rollup_root}/absorbed")
-        if absorbed.where(F.col("block") == str(block_id)).limit(1).count() > 0:
-            return False
+    if _is_absorbed(lines.sparkSession, rollup_root, block_id):
+        return False
     (partial_rollup(lines).coalesce(1).write.mode("overwrite")
      .parquet(f"{rollup_root}/partials/block={block_id}"))
     return True
 
 
-def append_blocks(lines: DataFrame, block_col: str, rollup_root: str) -> None:
-    """Aggregate many blocks in one job: each value of ``block_col`` is aggregated on its own."""
-    partials = (lines.groupBy(F.col(block_col).alias("block"),
+def append_load(lines: DataFrame, part_col: str, rollup_root: str, block_id: str | int) -> bool:
+    """Like :func:`append_block` for a large load: each value of ``part_col`` is aggregated on its own.
+
+    The parts are a column of the partial rows, not folders, so the number of
+    files follows the size of the rollup and not the number of parts.
+    """
+    if _is_absorbed(lines.sparkSession, rollup_root, block_id):
+        return False
+    partials = (lines.groupBy(F.col(part_col).alias("part"),
                               month_start(F.col("order_date")).alias("month"), "category", "region")
                 .agg(F.sum("quantity").cast("long").alias("total_qty"),
                      F.sum("line_total").cast("decimal(18,2)").alias("total_sales")))
-    # Dynamic overwrite replaces the folders of the blocks written here and keeps the rest.
-    (partials.repartition("block").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("block")
-     .parquet(f"{rollup_root}/partials"))
+    partials.write.mode("overwrite").parquet(f"{rollup_root}/partials/block={block_id}")
+    return True
 
 
 def _partials(spark: SparkSession, rollup_root: str) -> DataFrame:

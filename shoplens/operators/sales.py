@@ -6,6 +6,8 @@ could tell a repeat from a second identical purchase.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,3 +102,21 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
     sized = counted.withColumn("cohort_size", size)
     return sized.select("cohort", "month", "customers", "cohort_size",
                         (F.col("customers") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
+def sales_change(lines: DataFrame, start: date, end: date) -> DataFrame:
+    """Quantity and revenue of every product from ``start`` to ``end`` and in the equally long range before.
+
+    ``lines`` holds the lines of both ranges; a range without lines of a product gives 0.
+    """
+    current = F.col("order_date").between(F.lit(start), F.lit(end))
+    quantity = lambda wanted: F.sum(F.when(wanted, F.col("quantity")).otherwise(0)).cast("long")
+    revenue = lambda wanted: F.sum(F.when(wanted, F.col("line_total")).otherwise(0)).cast("decimal(22,2)")
+    # by name first: sums alone are hashed, while the least name needs sorted rows, which are few by then
+    named = lines.groupBy("product_id", "product_name").agg(
+        quantity(current).alias("quantity"), quantity(~current).alias("previous_quantity"),
+        revenue(current).alias("revenue"), revenue(~current).alias("previous_revenue"))
+    sums = {c: F.sum(c).cast(named.schema[c].dataType) for c in named.columns[2:]}
+    totals = named.groupBy("product_id").agg(
+        F.min("product_name").alias("product_name"), *(total.alias(c) for c, total in sums.items()))
+    return totals.withColumn("revenue_change", (F.col("revenue") - F.col("previous_revenue")).cast("decimal(22,2)"))

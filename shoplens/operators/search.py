@@ -18,8 +18,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,82 +227,138 @@ def match_near(postings: DataFrame, terms: Sequence[str], distance: int) -> Data
     """Ids where one field holds an occurrence of each term within a span of fewer than d + k words.
 
     Positions of the query terms are gathered per (document, field), which is
-    bounded by the size of one field; each occurrence is tried as the left end
-    of a window of ``d + k - 1`` words.
+    bounded by the size of one field, and swept once in order: at each occurrence
+    the last places of all terms span the shortest window that ends there.
     """
     if not terms:
         return postings.sparkSession.createDataFrame([], "id long")
-    k = len(set(terms))
-    width = distance + k - 1
-    rows = postings.where(F.col("term").isin(list(terms)))
-    per_field = rows.groupBy("id", "field").agg(
-        F.collect_list(F.struct("term", "positions")).alias("_t"))
-    per_field = per_field.where(F.size("_t") == k)
-    occ = F.flatten(F.transform("_t", lambda s: F.transform(
-        s["positions"], lambda p: F.struct(p.alias("pos"), s["term"].alias("term")))))
-    hit = F.exists(occ, lambda a: F.size(F.array_distinct(F.transform(
-        F.filter(occ, lambda x: (x["pos"] >= a["pos"]) & (x["pos"] < a["pos"] + width)),
-        lambda x: x["term"]))) == k)
-    return per_field.where(hit).select("id").distinct()
-
-
-def longest_runs(postings: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Per document: the sum over fields of the longest run of query terms found consecutively, in order.
+    wanted = list(dict.fromkeys(terms))
+    k = len(wanted)
+    number = F.array_position(F.array(*map(F.lit, wanted)), F.col("term")).cast("int") - 1
+    places = F.transform("positions", lambda p: F.struct(p.alias("pos"), number.alias("term")))
+    per_field = (postings.where(F.col("term").isin(wanted)).select("id", "field", places.alias("_p"))
+                 .groupBy("id", "field").agg(F.array_sort(F.flatten(F.collect_list("_p"))).alias("_p"), F.count("*").alias("_n"))
+                 .where(F.col("_n") == k))
+    nowhere = F.array_repeat(F.lit(None).cast("int"), k)
+
+    def sweep(seen: Column, at: Column) -> Column:
+        last = F.transform(seen["last"], lambda place, i: F.when(i == at["term"], at["pos"]).otherwise(place))
+        all_seen = ~F.exists(last, lambda place: place.isNull())
+        span = F.when(all_seen, at["pos"] - F.array_min(last) + 1)
+        return F.struct(last.alias("last"), F.least(seen["span"], span).alias("span"))
+    shortest = F.aggregate("_p", F.struct(nowhere.alias("last"), F.lit(None).cast("int").alias("span")), sweep,
+                           lambda seen: seen["span"])
+    return per_field.where(shortest < distance + k).select("id").distinct()
+
+
+def _longest_run(hits: Column) -> Column:
+    """Longest run of query terms found consecutively and in order among the hits of one field.
 
     Term i at position p belongs to the diagonal ``p - i``; on one diagonal,
-    consecutive query indexes are consecutive words.  Each diagonal holds at
-    most k indexes, so the run is computed on a tiny array.
+    consecutive numbers of terms are consecutive words.
     """
-    spark = postings.sparkSession
-    idx = spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, qi int")
-    occ = (postings.where(F.col("term").isin(list(terms)))
-           .select("id", "field", "term", F.explode("positions").alias("pos"))
-           .join(F.broadcast(idx), "term"))
-    diag = occ.groupBy("id", "field", (F.col("pos") - F.col("qi")).alias("_d")).agg(
-        F.array_sort(F.collect_set("qi")).alias("_q"))
-    run = F.aggregate(
-        "_q", F.struct(F.lit(-2).alias("prev"), F.lit(0).alias("cur"), F.lit(0).alias("best")),
-        lambda acc, x: F.struct(
-            x.alias("prev"),
-            F.when(x == acc["prev"] + 1, acc["cur"] + 1).otherwise(F.lit(1)).alias("cur"),
-            F.greatest(acc["best"], F.when(x == acc["prev"] + 1, acc["cur"] + 1).otherwise(F.lit(1)))
-            .alias("best")),
-        lambda acc: acc["best"])
-    per_field = diag.groupBy("id", "field").agg(F.max(run).alias("_l"))
-    return per_field.groupBy("id").agg(F.sum("_l").cast("long").alias("lcs"))
-
-
-def bm25(postings: DataFrame, lengths: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """BM25 of each document holding a query term, over both fields as one text.
-
-    ``idf = ln(1 + (N - n + 0.5) / (n + 0.5))`` with N documents and n holding
-    the term; lengths are kept tokens, normalised by their mean over all
-    documents.
+    places = F.array_sort(F.flatten(F.transform(hits, lambda h: F.transform(
+        h["positions"], lambda p: F.struct((p - h["number"]).alias("diagonal"), h["number"].alias("number"))))))
+
+    def extend(run: Column, at: Column) -> Column:
+        goes_on = (at["diagonal"] == run["diagonal"]) & (at["number"] == run["number"] + 1)
+        length = F.when(goes_on, run["length"] + 1).otherwise(1)
+        return F.struct(at["diagonal"].alias("diagonal"), at["number"].alias("number"), length.alias("length"),
+                        F.greatest(run["longest"], length).alias("longest"))
+    none = F.struct(F.lit(None).cast("int").alias("diagonal"), F.lit(None).cast("int").alias("number"),
+                    F.lit(0).alias("length"), F.lit(0).alias("longest"))
+    return F.aggregate(places, none, extend, lambda run: run["longest"])
+
+
+def _bm25(hits: Column, n_terms: Column, length: Column, documents: Column, mean_length: Column) -> Column:
+    """BM25 of one document over both fields as one text.
+
+    ``idf = ln(1 + (N - n + 0.5) / (n + 0.5))`` with N documents and n holding the
+    term; lengths are kept tokens, normalised by their mean over all documents.
     """
-    corpus = lengths.agg(F.count(F.lit(1)).alias("_corpus_docs"), F.avg("length").alias("_avg_len"))
-    rows = postings.where(F.col("term").isin(list(terms))).groupBy("term", "id").agg(F.sum("tf").alias("tf"))
-    df = rows.groupBy("term").agg(F.countDistinct("id").alias("_term_docs"))
-    scored = (rows.join(df, "term").join(lengths, "id").crossJoin(F.broadcast(corpus)))
-    idf = F.log(1 + (F.col("_corpus_docs") - F.col("_term_docs") + 0.5) / (F.col("_term_docs") + 0.5))
-    norm = F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.col("_avg_len"))
-    part = idf * F.col("tf") * (BM25_K1 + 1) / norm
-    return scored.groupBy("id").agg(F.sum(part).alias("bm25"))
+    def part(number: Column) -> Column:
+        own = F.filter(hits, lambda h: h["number"] == number)
+        tf = F.aggregate(own, F.lit(0), lambda total, h: total + h["tf"])
+        idf = F.log(1 + (documents - own[0]["docs"] + 0.5) / (own[0]["docs"] + 0.5))
+        return idf * tf * (BM25_K1 + 1) / (tf + BM25_K1 * (1 - BM25_B + BM25_B * length / mean_length))
+    return F.aggregate(F.sequence(F.lit(0), n_terms - 1), F.lit(0.0), lambda total, number: total + part(number))
 
 
-def weighted_matches(postings: DataFrame, lengths: DataFrame, terms: Sequence[str]) -> DataFrame:
+def weighted_matches(hits: DataFrame, lengths: DataFrame, corpus: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Documents holding every term with ``weight = 1000 * runs + floor(999 * s / (1 + s))``.
 
-    The postings of the query terms feed three branches (matching, runs and
-    BM25), so they are persisted once instead of being recomputed per branch.
+    ``hits`` has a row for every posting of a query's terms: the query's ``keys``,
+    ``n_terms`` and ``within`` (the field that must hold all terms, null for any),
+    the term's ``number`` in the query and ``docs``, and the posting's id, field, tf
+    and positions.  ``runs`` adds up the longest runs of the fields, ``s`` is the
+    BM25 score; both always cover all fields.  ``lengths`` and ``corpus`` are the
+    statistics stored with an index.
+    """
+    found = hits.groupBy(*keys, "n_terms", "within", "id").agg(
+        F.collect_list(F.struct("number", "field", "docs", "tf", "positions")).alias("_hits"))
+    held = F.array_distinct(F.transform(
+        F.filter("_hits", lambda h: F.col("within").isNull() | (h["field"] == F.col("within"))), lambda h: h["number"]))
+    scored = found.where(F.size(held) == F.col("n_terms")).join(lengths, "id").crossJoin(F.broadcast(corpus))
+    fields = F.array_distinct(F.transform("_hits", lambda h: h["field"]))
+    runs = F.aggregate(fields, F.lit(0), lambda total, field: total + _longest_run(
+        F.filter("_hits", lambda h: h["field"] == field)))
+    scored = scored.withColumn("_s", _bm25(F.col("_hits"), F.col("n_terms"), F.col("length"), F.col("documents"), F.col("mean_length")))
+    weight = runs.cast("long") * 1000 + F.floor(999 * F.col("_s") / (1 + F.col("_s")))
+    return scored.select(*keys, "id", weight.cast("long").alias("weight"))
+
+
+# ------------------------------------------------------------------ saved queries
+
+def saved_query_terms(saved: DataFrame) -> DataFrame:
+    """(query_id, within, term, number, n_terms): the distinct stems of every saved query, numbered by first place.
+
+    Each entry of ``terms`` is analysed like a field; a query without stems has no row.
+    """
+    entries = saved.select("query_id", F.col("field").alias("within"), F.posexplode("terms").alias("_entry", "text"))
+    tokens = entries.select("query_id", "within", "_entry", F.posexplode(token_array(F.col("text"))).alias("_p", "token")).where(
+        F.length("token") >= MIN_TOKEN_LENGTH)
+    stems = tokens.join(stem_vocabulary(tokens), "token").groupBy("query_id", "within", F.col("stem").alias("term")).agg(
+        F.min(F.struct("_entry", "_p")).alias("_first"))
+    query = Window.partitionBy("query_id")
+    return stems.select("query_id", "within", "term", (F.row_number().over(query.orderBy("_first")) - 1).alias("number"),
+                        F.count("*").over(query).cast("int").alias("n_terms"))
+
+
+def saved_query_hits(postings: DataFrame, terms: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Postings of all terms of every saved query, in the documents that hold its rarest term.
+
+    The result is what :func:`weighted_matches` takes, with the key ``query_id``.
+    """
+    counted = terms.join(statistics.select("term", "docs"), "term", "left").withColumn("docs", F.coalesce("docs", F.lit(0)))
+    rarest = counted.groupBy("query_id", "within").agg(F.min(F.struct("docs", "term")).alias("_rarest")).select(
+        "query_id", "within", F.col("_rarest.term").alias("term"))
+    candidates = rarest.join(postings.select("term", "id", "field"), "term").where(
+        F.col("within").isNull() | (F.col("within") == F.col("field"))).select("query_id", "id").distinct()
+    return candidates.join(counted, "query_id").join(postings, ["term", "id"])
+
+
+def best_per_group(df: DataFrame, group: str, k: int, *order: Column) -> DataFrame:
+    """The first ``k`` rows of every group with their ``position`` from 1.
+
+    Spark cuts each task's groups to ``k`` rows before the shuffle, so a large group never meets whole in one task.
+    """
+    ranked = df.withColumn("position", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.where(F.col("position") <= k)
+
+
+# ------------------------------------------------------------------ completions
+
+def completions(tokens: DataFrame, k: int = 10, least_length: int = 2) -> DataFrame:
+    """(prefix, position, token, docs): for every beginning of a word the ``k`` words that most documents hold.
+
+    Ties go to the word that sorts first.  Each word is counted once per document.
     """
-    postings = postings.persist(StorageLevel.MEMORY_AND_DISK)
-    ids = match_all(postings, terms)
-    runs = longest_runs(postings, terms)
-    score = bm25(postings, lengths, terms)
-    joined = ids.join(runs, "id", "left").join(score, "id", "left")
-    s = F.coalesce(F.col("bm25"), F.lit(0.0))
-    weight = F.coalesce(F.col("lcs"), F.lit(0)) * 1000 + F.floor(999 * s / (1 + s))
-    return joined.select("id", weight.cast("long").alias("weight"))
+    words = tokens.groupBy("token").agg(F.countDistinct("id").alias("docs"))
+    ends = F.sequence(F.lit(least_length), F.length("token"))
+    beginnings = words.where(F.length("token") >= least_length).select(
+        F.explode(ends).alias("_end"), "token", "docs").select(F.expr("substring(token, 1, _end)").alias("prefix"), "token", "docs")
+    return best_per_group(beginnings, "prefix", k, F.col("docs").desc(), F.col("token")).select(
+        "prefix", "position", "token", "docs")
 
 
 # ------------------------------------------------------------------ JSON attributes
@@ -385,9 +441,11 @@ def rank_term_vectors(vectors: DataFrame, terms: Sequence[str]) -> DataFrame:
     matched = vectors.select("id", hit.alias("_h")).where(F.size("_h") == len(set(terms)))
     tf_part = F.aggregate(F.transform("_h", lambda e: 1 + F.log(F.size(e["positions"]).cast("double"))),
                           F.lit(0.0), lambda a, x: a + x)
-    occ = F.flatten(F.transform("_h", lambda e: F.transform(
-        e["positions"], lambda p: F.struct(p.alias("pos"), e["term"].alias("term")))))
-    gaps = F.transform(occ, lambda a: F.array_min(F.transform(
-        F.filter(occ, lambda b: b["term"] != a["term"]), lambda b: F.abs(b["pos"] - a["pos"]))))
-    closest = F.coalesce(F.array_min(gaps), F.lit(1))
+    occ = F.array_sort(F.flatten(F.transform("_h", lambda e: F.transform(
+        e["positions"], lambda p: F.struct(p.alias("pos"), e["term"].alias("term"))))))
+    # the closest words of different terms are neighbours among all occurrences
+    before = F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("term"), F.lit(None).cast("int").alias("gap"))
+    closest = F.aggregate(occ, before, lambda last, at: F.struct(
+        at["pos"].alias("pos"), at["term"].alias("term"), F.least(last["gap"], F.when(
+            last["term"] != at["term"], at["pos"] - last["pos"])).alias("gap")), lambda last: F.coalesce(last["gap"], F.lit(1)))
     return matched.select("id", (tf_part / closest.cast("double")).alias("rank"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping
+from datetime import date
 from functools import reduce
 from urllib.parse import quote
 
@@ -31,6 +32,8 @@ FOOTER_SCHEMA = T.StructType([
     T.StructField("column", T.StringType()),
     T.StructField("compressed", T.LongType()),
     T.StructField("uncompressed", T.LongType()),
+    T.StructField("first_date", T.DateType()),
+    T.StructField("last_date", T.DateType()),
 ])
 
 
@@ -54,6 +57,7 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with fs.open_input_file(path) as handle:
                 meta = pq.ParquetFile(handle).metadata
             per_column: dict[str, list[int]] = {}
+            dates: dict[str, list[date]] = {}
             for g in range(meta.num_row_groups):
                 group = meta.row_group(g)
                 for c in range(group.num_columns):
@@ -62,15 +66,19 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     acc = per_column.setdefault(top, [0, 0])
                     acc[0] += chunk.total_compressed_size
                     acc[1] += chunk.total_uncompressed_size
+                    stats = chunk.statistics
+                    if stats is not None and stats.has_min_max and type(stats.min) is date:
+                        dates.setdefault(top, []).extend((stats.min, stats.max))
             if not per_column:
-                rows.append((table, uri, size, meta.num_rows, None, None, None))
+                rows.append((table, uri, size, meta.num_rows, *[None] * 5))
             for column, (comp, uncomp) in per_column.items():
-                rows.append((table, uri, size, meta.num_rows, column, comp, uncomp))
+                seen = dates.get(column, [None])
+                rows.append((table, uri, size, meta.num_rows, column, comp, uncomp, min(seen), max(seen)))
         yield pd.DataFrame(rows, columns=[f.name for f in FOOTER_SCHEMA.fields])
 
 
 def footer_stats(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
-    """Per table, file and top-level column: file size, rows and column chunk sizes."""
+    """Per table, file and top-level column: file size, rows, column chunk sizes and the range of its dates."""
     listed = [spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
               .select(F.lit(name).alias("table"), F.col("path").alias("file")) for name, path in tables.items()]
     files = reduce(DataFrame.unionAll, listed)
@@ -96,3 +104,11 @@ def table_size_report(spark: SparkSession, tables: Mapping[str, str]) -> DataFra
                                            F.sum("file_bytes").cast("long").alias("bytes"))
     return (per_table.select("table", "rows", "bytes", readable_size(F.col("bytes")).alias("readable"))
             .orderBy(F.col("bytes").desc(), F.col("table").asc()))
+
+
+def partition_ranges(spark: SparkSession, path: str, partition_col: str, date_col: str) -> DataFrame:
+    """Rows and first and last date of every partition, from the files' own statistics."""
+    files = footer_stats(spark, {"t": path}).where(F.col("column") == date_col)
+    value = F.regexp_extract("file", f"/{partition_col}=([^/]+)/", 1)
+    return files.groupBy(value.alias(partition_col)).agg(
+        F.sum("file_rows").cast("long").alias("rows"), F.min("first_date").alias("min_date"), F.max("last_date").alias("max_date"))

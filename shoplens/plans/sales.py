@@ -7,6 +7,8 @@ returns a DataFrame.  Jobs that store tables write them to a fresh folder from
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,8 @@ from shoplens import schemas
 from shoplens.functions.timefn import year_month
 from shoplens.operators import rollup, sales, storage
 from shoplens.session import work_path
-from shoplens.sources.files import write_clustered
+from shoplens.sources.files import read_csv, write_clustered, write_csv
+from shoplens.sources.prepared import built_once
 from shoplens.streaming.jobs import stream_rollup
 from shoplens.tables import read_output, read_table, read_table_strict, table_path, with_fields
 
@@ -23,6 +26,9 @@ RETENTION_DAYS = 90
 RETENTION_AS_OF = "2026-06-30"
 EMAIL_NEEDLE = "merrin"
 FACT_WITH_MONTH = with_fields(schemas.ORDERS_FLAT, ("ym", T.IntegerType()))
+STORED_FACT = with_fields(schemas.ORDERS_FLAT, ("load", T.StringType()), ("ym", T.IntegerType()))
+SALES_LOAD = "sales"             # the load that holds the flat sales fact
+CHANGE_RANGE = ("2026-04-15", "2026-06-14")
 
 TOP_PRODUCTS_SQL = """
 SELECT product_id, min(product_name) AS product_name,
@@ -93,6 +99,18 @@ FROM orders_flat
 GROUP BY 1
 """
 
+PRODUCT_SALES_CHANGE_SQL = """
+WITH l AS (SELECT *, order_date >= DATE '2026-04-15' AS now FROM orders_flat
+           WHERE order_date BETWEEN DATE '2026-02-13' AND DATE '2026-06-14')
+SELECT product_id, min(product_name) AS product_name,
+       coalesce(sum(quantity) FILTER (now), 0) AS quantity,
+       coalesce(sum(quantity) FILTER (NOT now), 0) AS previous_quantity,
+       coalesce(sum(line_total) FILTER (now), 0) AS revenue,
+       coalesce(sum(line_total) FILTER (NOT now), 0) AS previous_revenue,
+       coalesce(sum(line_total) FILTER (now), 0) - coalesce(sum(line_total) FILTER (NOT now), 0) AS revenue_change
+FROM l GROUP BY product_id
+"""
+
 LOAD_SALES_FACT_SQL = """
 SELECT *, CAST(year(order_date) * 100 + month(order_date) AS INTEGER) AS ym FROM orders_flat
 """
@@ -138,6 +156,21 @@ def customer_email_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sales.customer_email_summary(_flat(spark, sf_dir), EMAIL_NEEDLE)
 
 
+def write_fact_load(lines: DataFrame, root: str, load: str) -> None:
+    """Store the lines of one load in the fact at ``root``, by month and sorted by category, region and date.
+
+    Every load has a folder of its own: writing it again replaces these lines and
+    leaves the files of all other loads as they are.
+    """
+    with_ym = lines.withColumn("ym", year_month(F.col("order_date")))
+    write_clustered(with_ym, f"{root}/fact/load={load}", "ym", ["category", "region", "order_date"])
+
+
+def read_sales_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact at ``root``, all loads together, with the columns ``load`` and ``ym`` of its folders."""
+    return spark.read.schema(STORED_FACT).parquet(f"{root}/fact")
+
+
 def store_sales_fact(flat: DataFrame, out: str) -> DataFrame:
     """Store the fact partitioned by month (``ym``), sorted by category, region and date, zstd-compressed.
 
@@ -145,11 +178,9 @@ def store_sales_fact(flat: DataFrame, out: str) -> DataFrame:
     ``out/fact``; rerunning with the same ``out`` replaces both.  Returns the
     stored table as read back.
     """
-    spark = flat.sparkSession
-    with_ym = flat.withColumn("ym", year_month(F.col("order_date")))
     sales.suspicious_lines(flat).write.mode("overwrite").parquet(f"{out}/validation")
-    write_clustered(with_ym, f"{out}/fact", "ym", ["category", "region", "order_date"])
-    return read_output(spark, f"{out}/fact", FACT_WITH_MONTH).select(*schemas.ORDERS_FLAT.fieldNames(), "ym")
+    write_fact_load(flat, out, SALES_LOAD)
+    return read_sales_fact(flat.sparkSession, out).select(*schemas.ORDERS_FLAT.fieldNames(), "ym")
 
 
 def load_sales_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -158,12 +189,32 @@ def load_sales_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store_sales_fact(flat, work_path(spark, "sales-fact"))
 
 
+def _stored_fact(spark: SparkSession, sf_dir: str) -> str:
+    """Folder of the stored fact, which its first use of a session loads."""
+    def store(out: str) -> str:
+        store_sales_fact(read_table_strict(spark, sf_dir, "orders_flat"), out)
+        return out
+    return built_once(spark, "sales-fact", table_path(sf_dir, "orders_flat"), store)
+
+
+def lines_between(fact: DataFrame, start: date, end: date) -> DataFrame:
+    """Stored lines from ``start`` to ``end``, both included; only the folders of these months are read."""
+    month = lambda day: day.year * 100 + day.month
+    return fact.where(F.col("ym").between(month(start), month(end)) & F.col("order_date").between(F.lit(start), F.lit(end)))
+
+
+def product_sales_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales of every product in the last two months of spring against the equally long range before."""
+    start, end = map(date.fromisoformat, CHANGE_RANGE)
+    before = start - (end - start) - timedelta(days=1)
+    fact = read_sales_fact(spark, _stored_fact(spark, sf_dir))
+    return sales.sales_change(lines_between(fact, before, end), start, end)
+
+
 def partition_expiry_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per month partition of the stored fact: rows, date range and when those rows expire."""
-    stored = load_sales_fact(spark, sf_dir)
-    return (stored.groupBy("ym").agg(F.count(F.lit(1)).alias("rows"),
-                                     F.min("order_date").alias("min_date"),
-                                     F.max("order_date").alias("max_date"))
+    months = storage.partition_ranges(spark, f"{_stored_fact(spark, sf_dir)}/fact", "ym", "order_date")
+    return (months.withColumn("ym", F.col("ym").cast("int"))
             .withColumn("min_expiry", F.date_add("min_date", RETENTION_DAYS))
             .withColumn("max_expiry", F.date_add("max_date", RETENTION_DAYS)))
 
@@ -187,14 +238,37 @@ def apply_sales_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _maintained_rollup(spark: SparkSession, sf_dir: str) -> str:
-    """Build the rollup from the fact, one block per input split, and return its folder."""
-    flat = _flat(spark, sf_dir)
+    """Build the rollup from the fact, aggregating each input split on its own, and return its folder."""
     root = work_path(spark, "sales-rollup")
-    block = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
-    rollup.append_blocks(flat.withColumn("_block", block.cast("string")), "_block", root)
+    roll_up_load(_flat(spark, sf_dir), root, SALES_LOAD)
     return root
 
 
+def roll_up_load(lines: DataFrame, rollup_root: str, load: str) -> None:
+    """Add the totals of lines just read from files to the rollup, each input split aggregated on its own."""
+    split = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
+    rollup.append_load(lines.withColumn("_split", split), "_split", rollup_root, load)
+
+
+def append_to_fact(lines: DataFrame, root: str, load: str) -> DataFrame:
+    """Add the lines of one load to the stored fact and its rollup at ``root``; returns the rollup as read.
+
+    The lines are handed over as CSV with a header.  Only their own totals are
+    worked out; the files of earlier loads are neither read for that nor written.
+    Running it again with the same ``load`` puts the new lines in the place of the
+    old ones.  Raises ``ValueError`` if fact and rollup disagree afterwards.
+    """
+    spark = lines.sparkSession
+    write_csv(lines, f"{root}/handover/{load}")
+    write_fact_load(read_csv(spark, f"{root}/handover/{load}", schemas.ORDERS_FLAT), root, load)
+    fact = read_sales_fact(spark, root)
+    roll_up_load(fact.where(F.col("load") == load), f"{root}/rollup", load)
+    rolled = rollup.read_rollup(spark, f"{root}/rollup")
+    if not rollup.reconcile(sales.monthly_region_sales(fact), rolled).where("not match").isEmpty():
+        raise ValueError(f"the rollup at {root}/rollup disagrees with the fact after load {load!r}")
+    return rolled
+
+
 def maintain_sales_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Incremental rollup: partial rows per arriving block, summed on read."""
     return rollup.read_rollup(spark, _maintained_rollup(spark, sf_dir))

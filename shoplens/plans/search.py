@@ -15,7 +15,7 @@ from shoplens.operators import changes
 from shoplens.operators import search as fts
 from shoplens.operators.ordering import top_k
 from shoplens.session import work_path
-from shoplens.sources.files import read_csv, write_csv
+from shoplens.sources.files import read_csv, write_clustered, write_csv
 from shoplens.sources.prepared import built_once
 from shoplens.sources.versioned import BucketedTable
 from shoplens.streaming.jobs import stream_alerts, stream_catalog
@@ -37,7 +37,10 @@ PRICE_RANGE = ("20000.00", "150000.00")
 MIN_RATING = "4.00"
 PAGE_SIZE = 20
 SNIPPET_CONTEXT = 5
+DIGEST_SIZE = 10
+COMPLETIONS = "prefix string, position int, token string, docs long"
 LENGTHS = "id long, length long"
+STATISTICS = "term string, docs long, hits long"
 
 
 _DOC_LIST = ", ".join(DOC_COLUMNS)
@@ -115,6 +118,22 @@ def write_index(corpus: fts.Corpus, out: str) -> None:
         .coalesce(1).write.mode("overwrite").parquet(f"{out}/corpus")
 
 
+def _ranked(spark: SparkSession, index_dir: str, text: str) -> DataFrame:
+    """Documents for ``text`` with their weights, from the postings and statistics of a stored index."""
+    terms = _terms(spark, text)
+    numbered = spark.createDataFrame(list(enumerate(terms)), "number int, term string")
+    docs = spark.read.schema(STATISTICS).parquet(f"{index_dir}/terms").where(F.col("term").isin(terms)).select("term", "docs")
+    hits = stored_postings(spark, index_dir, terms).join(F.broadcast(numbered), "term").join(F.broadcast(docs), "term").select(
+        "*", F.lit(len(terms)).alias("n_terms"), F.lit(None).cast("string").alias("within"))
+    return fts.weighted_matches(hits, *_corpus_statistics(spark, index_dir))
+
+
+def _corpus_statistics(spark: SparkSession, index_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Length of every document, and in one row their number and mean length."""
+    return (spark.read.schema(LENGTHS).parquet(f"{index_dir}/lengths"),
+            spark.read.schema("documents long, mean_length double").parquet(f"{index_dir}/corpus"))
+
+
 def ranked_from_index(spark: SparkSession, index_dir: str, text: str, k: int = 10) -> DataFrame:
     """The ``k`` best documents for ``text`` answered from a stored index, without re-analysing documents.
 
@@ -122,10 +141,7 @@ def ranked_from_index(spark: SparkSession, index_dir: str, text: str, k: int = 1
     terms reaches the Parquet scan and skips every row group whose term range
     misses them; only those postings and the per-document lengths are read.
     """
-    terms = _terms(spark, text)
-    lengths = spark.read.parquet(f"{index_dir}/lengths")
-    return top_k(fts.weighted_matches(stored_postings(spark, index_dir, terms), lengths, terms), k,
-                 F.col("weight").desc(), F.col("id").asc())
+    return top_k(_ranked(spark, index_dir, text), k, F.col("weight").desc(), F.col("id").asc())
 
 
 def stored_postings(spark: SparkSession, index_dir: str, terms: list[str]) -> DataFrame:
@@ -183,16 +199,10 @@ def match_near(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _with_titles(fts.match_near(_postings(spark, sf_dir, terms), terms, distance), docs)
 
 
-def _ranked(spark: SparkSession, sf_dir: str, text: str) -> DataFrame:
-    terms = _terms(spark, text)
-    lengths = spark.read.schema(LENGTHS).parquet(f"{_index(spark, sf_dir)}/lengths")
-    return fts.weighted_matches(_postings(spark, sf_dir, terms), lengths, terms)
-
-
 def search_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten best documents for the query by weight (phrase runs and BM25), ties by lower id."""
     docs = _catalog(spark, sf_dir)
-    best = top_k(_ranked(spark, sf_dir, RANKED_QUERY), 10, F.col("weight").desc(), F.col("id").asc())
+    best = ranked_from_index(spark, _index(spark, sf_dir), RANKED_QUERY)
     return best.join(docs.select("id", "title"), "id").select("id", "title", "weight")
 
 
@@ -237,12 +247,13 @@ def search_hit_page(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def search_facets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Facet value counts over all matches; the first page of hits is stored beside them."""
+    """Facet value counts over all matches; these and the first page of hits are stored."""
     docs = _catalog(spark, sf_dir)
-    hits = docs.join(_matches(spark, sf_dir, FACET_QUERY), "id", "left_semi")
     out = work_path(spark, "search-page")
-    top_k(hits.select("id", "title", "category", "brand", "price"), PAGE_SIZE, F.col("id").asc()) \
-        .coalesce(1).write.mode("overwrite").parquet(out)
+    found = docs.join(_matches(spark, sf_dir, FACET_QUERY), "id", "left_semi").select("id", "title", "category", "brand", "price")
+    found.write.mode("overwrite").parquet(f"{out}/hits")
+    hits = spark.read.schema(found.schema).parquet(f"{out}/hits")
+    top_k(hits, PAGE_SIZE, F.col("id").asc()).coalesce(1).write.mode("overwrite").parquet(f"{out}/page")
     pairs = hits.select(F.explode(F.array(
         F.struct(F.lit("category").alias("facet"), F.col("category").alias("value")),
         F.struct(F.lit("brand").alias("facet"), F.col("brand").alias("value")))).alias("_f"))
@@ -253,7 +264,7 @@ def highlight_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Snippets of the five best hits: matched words in <b>..</b> with five words of context."""
     docs = _catalog(spark, sf_dir)
     terms = _terms(spark, RANKED_QUERY)
-    best = top_k(_ranked(spark, sf_dir, RANKED_QUERY), 5, F.col("weight").desc(), F.col("id").asc())
+    best = ranked_from_index(spark, _index(spark, sf_dir), RANKED_QUERY, 5)
     return snippets(docs.join(best, "id"), terms, SNIPPET_CONTEXT).select("id", "weight", "snippet")
 
 
@@ -309,7 +320,11 @@ def rank_term_vector(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Database-style ranking on the term vectors: AND match, scored by frequency and closeness."""
     docs = _catalog(spark, sf_dir)
     terms = _terms(spark, TERM_VECTOR_QUERY)
-    ranked = fts.rank_term_vectors(fts.term_vectors(docs), terms)
+    def store(out: str) -> str:
+        fts.term_vectors(docs).write.parquet(out)
+        return out
+    vectors = spark.read.parquet(built_once(spark, "term-vectors", table_path(sf_dir, "catalog_products"), store))
+    ranked = fts.rank_term_vectors(vectors, terms)
     best = top_k(ranked, 10, F.col("rank").desc(), F.col("id").asc())
     return best.join(docs.select("id", "title"), "id").select("id", "title", "rank")
 
@@ -365,6 +380,31 @@ def percolate_products(spark: SparkSession, sf_dir: str) -> DataFrame:
         "query_id", "id", "user_id", "channel")
 
 
+def saved_search_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best products for every saved search, as a digest for its user, from the stored index."""
+    saved, index = read_table(spark, sf_dir, "saved_queries"), _index(spark, sf_dir)
+    postings = spark.read.schema(schemas.POSTINGS).parquet(f"{index}/postings")
+    statistics = spark.read.schema(STATISTICS).parquet(f"{index}/terms")
+    hits = fts.saved_query_hits(postings, fts.saved_query_terms(saved), statistics)
+    weighed = fts.weighted_matches(hits, *_corpus_statistics(spark, index), keys=["query_id"])
+    best = fts.best_per_group(weighed, "query_id", DIGEST_SIZE, F.col("weight").desc(), F.col("id"))
+    return best.join(saved.select("query_id", "user_id", "channel"), "query_id").select(
+        "query_id", "position", "id", "weight", "user_id", "channel")
+
+
+def build_autocomplete(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whole job: store the ten commonest words for every beginning of a catalogue word, sorted by beginning."""
+    out = work_path(spark, "autocomplete")
+    write_clustered(fts.completions(tokenize_catalog(spark, sf_dir)), out, None, ["prefix", "position"])
+    return spark.read.schema(COMPLETIONS).parquet(out)
+
+
+def complete_word(spark: SparkSession, completions_dir: str, beginning: str) -> DataFrame:
+    """The stored completions of what a user has typed; only row groups that can hold it are read."""
+    stored = spark.read.schema(COMPLETIONS).parquet(completions_dir)
+    return stored.where(F.col("prefix") == beginning.lower()).orderBy("position")
+
+
 def apply_catalog_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inserts, replaces and deletes applied by id, last change winning; writes the next catalogue."""
     docs = _catalog(spark, sf_dir)

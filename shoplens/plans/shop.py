@@ -19,6 +19,7 @@ from shoplens.functions.timefn import month_start, utc_midnight, year_month
 from shoplens.operators import changes, integrity, lookups
 from shoplens.operators import normalize as nf
 from shoplens.operators.ordering import top_k
+from shoplens.plans import sales
 from shoplens.session import work_path
 from shoplens.sources.files import read_csv, write_clustered, write_csv
 from shoplens.sources.prepared import built_once
@@ -28,6 +29,7 @@ ORDER_ID_STEP = 50               # order_detail looks up the orders whose id is
 ACTIVE_STATUSES = ["new", "paid", "shipped"]
 CREATE_AS_OF = "2026-06-30"      # order date given to orders created from requests
 STATUS_CHANGE = ("paid", "shipped", "2026-03-01")  # from, to, orders dated before this
+SHOP_LOAD = "shop"               # the load of the sales fact that holds the shop's orders
 NAME_NEEDLES = ["mira", "DOLV", "a m", "k", "z q"]
 RENAME_EVERY = 7                 # products renamed with a ' v2' suffix in the rename job
 SAME_NAME_EVERY = 11             # products "renamed" to their own name in the rename job
@@ -609,6 +611,14 @@ def flatten_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select(*schemas.ORDERS_FLAT.fieldNames())
 
 
+def append_shop_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Move the normalised shop orders into the stored sales fact and its monthly rollup; returns the rollup."""
+    root = work_path(spark, "sales-with-shop-orders")
+    sales.store_sales_fact(read_table_strict(spark, sf_dir, "orders_flat"), root)
+    sales.roll_up_load(sales.read_sales_fact(spark, root), f"{root}/rollup", sales.SALES_LOAD)
+    return sales.append_to_fact(nf.flatten_orders(_shop(spark, sf_dir)), root, SHOP_LOAD)
+
+
 def revenue_conservation_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per month: revenue of the 1NF lines, the normalised items and the flat fact, and whether they agree."""
     t = _shop(spark, sf_dir)

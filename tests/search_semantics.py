@@ -116,30 +116,41 @@ def match_near(docs, text, distance):
     return out
 
 
+class Index:
+    """Postings, lengths and counts of a catalogue, to weigh many queries."""
+
+    def __init__(self, docs):
+        self.by_term = {}
+        for (term, i, field), places in postings(docs).items():
+            self.by_term.setdefault(term, {}).setdefault(i, {})[field] = places
+        self.lengths = {d["id"]: sum(len(tokens(t)) for t in fields(d).values()) for d in docs}
+
+    def weights(self, terms, field=None):
+        """{id: weight} of the documents that hold every term, in ``field`` if it is given."""
+        n_docs = len(self.lengths)
+        mean = sum(self.lengths.values()) / n_docs
+        held = [{i for i, found in self.by_term.get(t, {}).items() if field is None or field in found} for t in terms]
+        out = {}
+        for i in set.intersection(*held) if held else ():
+            places = [self.by_term[t][i] for t in terms]
+            runs = 0
+            for f in ("title", "description"):
+                best = 0
+                for start in range(len(terms)):
+                    for pos in places[start].get(f, []):
+                        r = 1
+                        while start + r < len(terms) and pos + r in places[start + r].get(f, []):
+                            r += 1
+                        best = max(best, r)
+                runs += best
+            s = 0.0
+            for t, found in zip(terms, places):
+                tf, df = sum(map(len, found.values())), len(self.by_term[t])
+                idf = math.log(1 + (n_docs - df + 0.5) / (df + 0.5))
+                s += idf * tf * 2.2 / (tf + 1.2 * (1 - 0.75 + 0.75 * self.lengths[i] / mean))
+            out[i] = 1000 * runs + math.floor(999 * s / (1 + s))
+        return out
+
+
 def weights(docs, text):
-    terms = terms_of(text)
-    post = postings(docs)
-    lengths = {d["id"]: sum(len(tokens(t)) for t in fields(d).values()) for d in docs}
-    n_docs = len(docs)
-    avg = sum(lengths.values()) / n_docs
-    df = {t: len({i for (term, i, _f) in post if term == t}) for t in terms}
-    out = {}
-    for i in match_all(docs, text):
-        runs = 0
-        d = next(x for x in docs if x["id"] == i)
-        for f in fields(d):
-            best = 0
-            for start in range(len(terms)):
-                for pos in post.get((terms[start], i, f), []):
-                    r = 1
-                    while start + r < len(terms) and pos + r in post.get((terms[start + r], i, f), []):
-                        r += 1
-                    best = max(best, r)
-            runs += best
-        s = 0.0
-        for t in terms:
-            tf = sum(len(post.get((t, i, f), [])) for f in ("title", "description"))
-            idf = math.log(1 + (n_docs - df[t] + 0.5) / (df[t] + 0.5))
-            s += idf * tf * 2.2 / (tf + 1.2 * (1 - 0.75 + 0.75 * lengths[i] / avg))
-        out[i] = 1000 * runs + math.floor(999 * s / (1 + s))
-    return out
+    return Index(docs).weights(terms_of(text))

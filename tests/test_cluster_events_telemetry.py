@@ -26,6 +26,7 @@ CASES = [
     (events.replica_catch_up, events.REPLICA_CATCH_UP_SQL),
     (events.event_batch_profile, events.EVENT_BATCH_PROFILE_SQL),
     (events.ingest_event_batches, events.INGEST_EVENT_BATCHES_SQL),
+    (events.merge_event_copies, events.MERGE_EVENT_COPIES_SQL),
     (tele.samples_by_host, tele.SAMPLES_BY_HOST_SQL),
     (tele.recent_metric_summary, tele.RECENT_METRIC_SUMMARY_SQL),
     (tele.gauge_by_instance, tele.GAUGE_BY_INSTANCE_SQL),
@@ -176,3 +177,14 @@ def test_empty_copy_is_reported_not_dropped(spark, sf_mid):
     assert rows["copy"]["rows"] == 0 and rows["copy"]["checksum"] == 0 and not rows["copy"]["agree"]
     with pytest.raises(ValueError):
         replicas.compare_copies({"primary": log, "copy": None}, events.EVENT_COLUMNS, "event_time")
+
+
+def test_merged_copies_take_the_first_copy_and_need_all(spark, sf_small, tmp_path):
+    # made-up rows: a retry, another version in one copy, and an id that only the second copy holds
+    first = spark.createDataFrame([("a", 2), ("a", 2), ("a", 3), (None, 9)], "k string, v int")
+    second = spark.createDataFrame([("a", 1), ("b", 5), ("b", 4)], "k string, v int")
+    merged = replicas.merged_copies({"main": first, "late": second}, F.col("k"), "key", ["v"])
+    assert sorted(tuple(r) for r in merged.collect()) == [("a", ["late", "main"], 3, 2), ("b", ["late"], 2, 4)]
+    spark.read.parquet(f"{sf_small}/event_log.parquet").write.parquet(str(tmp_path / "event_log.parquet"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        events.merge_event_copies(spark, str(tmp_path))

@@ -21,6 +21,7 @@ CASES = [
     (jobs.apply_sales_retention, jobs.SALES_RETENTION_SQL),
     (jobs.partition_expiry_report, jobs.PARTITION_EXPIRY_SQL),
     (jobs.load_sales_fact, jobs.LOAD_SALES_FACT_SQL),
+    (jobs.product_sales_change, jobs.PRODUCT_SALES_CHANGE_SQL),
     (jobs.table_counts, jobs.TABLE_COUNTS_SQL),
 ]
 
@@ -92,3 +93,39 @@ def test_percentiles_of_an_empty_fact(spark, sf_mid):
     empty = spark.read.parquet(f"{sf_mid}/orders_flat.parquet").limit(0)
     rows = sales.order_value_percentiles(empty).collect()
     assert len(rows) == 1 and rows[0]["orders"] == 0 and rows[0]["p95"] is None and rows[0]["p99"] is None
+
+
+def stored_files(root):
+    return {str(p): (p.stat().st_mtime_ns, p.stat().st_size) for p in root.rglob("*.parquet")}
+
+
+def test_appending_a_load_again_changes_nothing(spark, odd_dir, tmp_path):
+    flat = spark.read.parquet(f"{odd_dir}/orders_flat.parquet")
+    jobs.store_sales_fact(flat, str(tmp_path))
+    jobs.roll_up_load(jobs.read_sales_fact(spark, str(tmp_path)), str(tmp_path / "rollup"), jobs.SALES_LOAD)
+    before = stored_files(tmp_path / "fact")
+    # made-up lines: one in a month of the fact, one in a new month with text that CSV must quote
+    row = flat.where("order_date < '2026-03-01'").first().asDict()
+    rows = [row, row | {"order_date": row["order_date"].replace(year=2027), "region": 'No"rth, \nEast', "category": ""}]
+    new = spark.createDataFrame(rows, flat.schema)
+    totals = lambda df: {tuple(r) for r in df.collect()}
+    want = totals(rollup.partial_rollup(flat.union(new)))
+    for _ in range(2):
+        assert totals(jobs.append_to_fact(new, str(tmp_path), "new")) == want
+        assert jobs.read_sales_fact(spark, str(tmp_path)).count() == flat.count() + 2
+        after = stored_files(tmp_path / "fact")
+        assert {path: after[path] for path in before} == before
+    assert totals(jobs.append_to_fact(new.limit(0), str(tmp_path), "nothing")) == want
+
+
+def test_a_rollup_that_disagrees_fails_the_append(spark, sf_small, tmp_path):
+    flat = spark.read.parquet(f"{sf_small}/orders_flat.parquet")
+    jobs.store_sales_fact(flat, str(tmp_path))  # its rollup is missing
+    with pytest.raises(ValueError, match="disagrees"):
+        jobs.append_to_fact(flat.limit(3), str(tmp_path), "new")
+
+
+def test_only_months_of_both_ranges_are_read(spark, sf_mid):
+    plan = jobs.product_sales_change(spark, sf_mid)._jdf.queryExecution().toString()
+    filters = plan[plan.index("PartitionFilters"):].split("]")[0]
+    assert ">= 202602" in filters and "<= 202606" in filters
