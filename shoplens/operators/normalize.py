@@ -197,16 +197,14 @@ class ShopTables:
                 "products": self.products, "orders": self.orders, "order_items": self.order_items}
 
 
-def shop_tables(raw: DataFrame) -> ShopTables:
-    """Factor the valid export rows into the six shop tables.
+def shop_tables(valid: DataFrame) -> ShopTables:
+    """Factor valid export rows (see :func:`valid_rows`), best read from a stored table, into the six shop tables.
 
-    The valid rows and lines are persisted, since every table reads them (a
-    lost block is recomputed from the export, which gives the same rows);
-    dense ids are numbered over checkpointed range partitions (see
-    :func:`with_dense_ids`), never in a single task.
+    The lines are persisted, since several tables read them; whoever has written
+    the tables can release them.  Dense ids are numbered over persisted range
+    partitions (see :func:`with_dense_ids`), never in a single task.
     """
-    spark = raw.sparkSession
-    valid = valid_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = valid.sparkSession
     lines = unpack_lines(valid).persist(StorageLevel.MEMORY_AND_DISK)
     customers = extract_customers(valid)
     products = extract_products(lines)

@@ -60,7 +60,7 @@ def values_at_positions(df: DataFrame, value_col: str, group_cols: Sequence[str]
     For each group with ``m`` values of ``value_col`` (nulls left out) and each
     ``name -> p`` in ``levels``, picks the value at 0-based position
     ``min(floor(p * m), m - 1)`` of the ascending order.  Returns one row per
-    group with ``m`` as ``_m`` and one column per level.
+    group with ``m`` as ``_m``, the sum of the values as ``_sum`` and one column per level.
 
     Work is done on per-value counts, so repeated values shrink before any
     shuffle, and no group is ever gathered into one task: a hot group spreads
@@ -71,12 +71,13 @@ def values_at_positions(df: DataFrame, value_col: str, group_cols: Sequence[str]
               .agg(F.count(F.lit(1)).alias("_w")))
     ranged = _pinned(_by_range(counts, partitions, [*groups, value_col])
                      .withColumn("_pid", F.spark_partition_id()))
-    slices = ranged.groupBy("_pid", *groups).agg(F.sum("_w").alias("_slice"))
+    slices = ranged.groupBy("_pid", *groups).agg(F.sum("_w").alias("_slice"),
+                                                  F.sum(F.col(value_col) * F.col("_w")).alias("_slice_sum"))
     order_parts = Window.partitionBy(*groups).orderBy("_pid") if groups else Window.orderBy("_pid")
     slices = (slices.withColumn("_offset", F.coalesce(
         F.sum("_slice").over(order_parts.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .withColumn("_m", F.sum("_slice").over(order_parts.rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing))))
+        .withColumns({total: F.sum(part).over(order_parts.rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)) for total, part in (("_m", "_slice"), ("_sum", "_slice_sum"))}))
 
     # Target positions, each tagged with the partition slice that holds it.
     targets = None
@@ -99,7 +100,7 @@ def values_at_positions(df: DataFrame, value_col: str, group_cols: Sequence[str]
         (F.col("_pos") - F.col("_offset") >= F.col("_start"))
         & (F.col("_pos") - F.col("_offset") < F.col("_end")))
     picked = hit.groupBy(*groups, "_m").pivot("_level", list(levels)).agg(F.first(value_col))
-    totals = slices.select(*groups, "_m").distinct()
+    totals = slices.select(*groups, "_m", "_sum").distinct()
     return totals.join(picked, [*groups, "_m"], "left")
 
 

@@ -53,15 +53,12 @@ def order_value_percentiles(flat: DataFrame, levels: dict[str, float] | None = N
     never sort all orders in one task.
     """
     levels = levels or {"p95": 0.95, "p99": 0.99}
-    values = order_values(flat)
-    picked = values_at_positions(values, "value", [], levels)
-    stats = values.agg(F.count(F.lit(1)).alias("orders"),
-                       (F.sum("value").cast("double") / F.count(F.lit(1))).alias("mean"))
+    picked = values_at_positions(order_values(flat), "value", [], levels)
     # One row even for an empty fact: the quantiles are then null.
-    out = stats.withColumn("_k", F.lit(1)).join(picked.drop("_m").withColumn("_k", F.lit(1)), "_k", "left")
-    return out.select(F.col("orders").cast("long"),
+    out = flat.sparkSession.range(1).join(picked, F.lit(True), "left")
+    return out.select(F.coalesce("_m", F.lit(0)).cast("long").alias("orders"),
                       *[F.col(name).cast("decimal(22,2)").alias(name) for name in levels],
-                      F.col("mean").cast("double"))
+                      (F.col("_sum").cast("double") / F.col("_m")).alias("mean"))
 
 
 def customer_email_summary(flat: DataFrame, needle: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shoplens.operators.ordering import values_at_positions
 
 _MICROS = 1_000_000
+# Items that a sketch keeps at each of its levels; more make quantiles closer and sketches larger.
+SKETCH_SIZE = 1600
 
 
 def _clean(value: Column) -> Column:
@@ -20,25 +22,43 @@ def _clean(value: Column) -> Column:
     return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
 
 
-def metric_summary(samples: DataFrame, exact: bool = True, level: float = 0.99) -> DataFrame:
-    """Per metric: samples (NaN included), mean and the ``level`` quantile, both rounded to 2 places.
+def metric_summary(samples: DataFrame, level: float = 0.99) -> DataFrame:
+    """Per metric: samples (NaN included), mean and the exact ``level`` quantile, both rounded to 2 places.
 
-    ``exact`` picks the value at position floor(level * m), capped at m - 1, of
-    the m non-NaN values; otherwise an approximate quantile within 0.01% of rank.
+    The quantile is the value at position floor(level * m), capped at m - 1, of the
+    m values that are not NaN.
     """
     clean = samples.select("metric_name", _clean(F.col("value")).alias("value"))
     base = clean.groupBy("metric_name").agg(F.count(F.lit(1)).cast("long").alias("samples"),
                                             F.round(F.avg("value"), 2).alias("mean"))
-    if exact:
-        picked = values_at_positions(clean, "value", ["metric_name"], {"p99": level}).drop("_m")
-    else:
-        picked = clean.groupBy("metric_name").agg(
-            F.percentile_approx("value", level, 10000).alias("p99"))
+    picked = values_at_positions(clean, "value", ["metric_name"], {"p99": level}).drop("_m", "_sum")
     out = base.join(picked, "metric_name", "left")
     return out.select("metric_name", "samples", F.col("mean").cast("double"),
                       F.round(F.col("p99"), 2).cast("double").alias("p99"))
 
 
+def hourly_sketches(samples: DataFrame) -> DataFrame:
+    """Per hour and metric: samples, values that are not NaN, their total and a KLL sketch of them.
+
+    A sketch has a bounded size and tells quantiles within about 0.2% of rank.
+    """
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(3600 * _MICROS)).cast("int")
+    value = _clean(F.col("value"))
+    return samples.groupBy(hour.alias("hour"), "metric_name").agg(
+        F.count(F.lit(1)).alias("samples"), F.count(value).alias("values"), F.sum(value).alias("total"),
+        F.kll_sketch_agg_double(value, F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def summary_of_sketches(sketches: DataFrame, level: float = 0.99) -> DataFrame:
+    """Like :func:`metric_summary` with an approximate quantile, from stored sketches of any hours."""
+    merged = sketches.groupBy("metric_name").agg(
+        F.sum("samples").alias("samples"), F.sum("values").alias("values"), F.sum("total").alias("total"),
+        F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    quantile = F.when(F.col("values") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(level)))
+    return merged.select("metric_name", "samples", F.round(F.try_divide("total", "values"), 2).alias("mean"),
+                         F.round(quantile, 2).alias("p99"))
+
+
 def samples_by_host(samples: DataFrame) -> DataFrame:
     return samples.groupBy("host").agg(F.count(F.lit(1)).cast("long").alias("samples"))
 

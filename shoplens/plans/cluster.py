@@ -66,6 +66,9 @@ GROUP BY 1
 """
 
 
+USER_SLICES = 8  # buckets over which the clicks of one user can spread
+
+
 def _clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "clickstream")
 
@@ -183,22 +186,22 @@ def colocated_segment_filter(spark: SparkSession, sf_dir: str, buckets: int | No
     """The vip semi join run shard by shard on tables stored sharded and bucketed by user.
 
     Both tables are written split into two shard folders by the shard rule and,
-    inside, bucketed by user_id into the same number of buckets.  Since the
-    shard is a function of user_id, joining on user_id only ever pairs rows of
-    the same shard, and the bucketing lets Spark join bucket with bucket
-    without moving either table.
+    inside, bucketed alike, which lets Spark join bucket with bucket without
+    moving either table.  Besides the user, a slice decides the bucket: clicks are
+    dealt out over the slices and every dictionary row is stored once in each, so
+    the rows of a very active user lie in several buckets.
     """
     n_buckets = buckets or shuffle_partitions(spark)
     root = work_path(spark, "colocated")
     tag = root.rsplit("-", 1)[-1]
-    names = {}
-    for name, df in (("clicks", _clicks(spark, sf_dir)),
-                     ("users", read_table(spark, sf_dir, "user_segments"))):
-        table = f"colocated_{name}_{tag}"
+    clicks = _clicks(spark, sf_dir)
+    dealt = {"clicks": clicks.withColumn("slice", F.pmod(F.xxhash64(*clicks.columns), F.lit(USER_SLICES)).cast("int")),
+             "users": read_table(spark, sf_dir, "user_segments").withColumn(
+                 "slice", F.explode(F.sequence(F.lit(0), F.lit(USER_SLICES - 1))))}
+    for name, df in dealt.items():
         (sharding.assign_shard(df, "user_id", 2).write.mode("overwrite").partitionBy("shard")
-         .bucketBy(n_buckets, "user_id").sortBy("user_id").option("path", f"{root}/{name}")
-         .saveAsTable(table))
-        names[name] = table
-    clicks = spark.table(names["clicks"])
-    users = spark.table(names["users"])
-    return cs.segment_event_count(clicks, users, "vip")
+         .bucketBy(n_buckets, "user_id", "slice").sortBy("user_id", "slice").option("path", f"{root}/{name}")
+         .saveAsTable(f"colocated_{name}_{tag}"))
+    members = spark.table(f"colocated_users_{tag}").where(F.col("segment") == "vip").select("user_id", "slice")
+    kept = spark.table(f"colocated_clicks_{tag}").join(members, ["user_id", "slice"], "left_semi")
+    return kept.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -255,15 +256,23 @@ def _shop(spark: SparkSession, sf_dir: str) -> nf.ShopTables:
     raw = _raw(spark, sf_dir)
 
     def store(out: str) -> nf.ShopTables:
-        tables = nf.shop_tables(raw)
-        write_shop_tables(tables, out)
-        return nf.ShopTables(nf.unpack_lines(nf.valid_rows(raw)),
-                             **{name: spark.read.parquet(f"{out}/{name}") for name in tables.as_dict()})
+        valid = store_checked_rows(raw, out)
+        names = write_shop_tables(nf.shop_tables(valid), out)
+        return nf.ShopTables(nf.unpack_lines(valid), **{name: spark.read.parquet(f"{out}/{name}") for name in names})
     return built_once(spark, "shop-tables", table_path(sf_dir, "orders_raw"), store)
 
 
-def write_shop_tables(t: nf.ShopTables, out: str) -> None:
-    """Store the six tables under ``out``, replacing an earlier run's output there.
+def store_checked_rows(raw: DataFrame, out: str) -> DataFrame:
+    """Check every export row once; store the invalid ones as ``quarantine`` and return the others, stored too."""
+    checked = nf.validate_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    checked.where(nf.is_quarantined()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.where(~nf.is_quarantined()).select(*raw.columns).distinct().write.mode("overwrite").parquet(f"{out}/valid_rows")
+    checked.unpersist()
+    return raw.sparkSession.read.schema(raw.schema).parquet(f"{out}/valid_rows")
+
+
+def write_shop_tables(t: nf.ShopTables, out: str) -> list[str]:
+    """Store the six tables under ``out``, replacing an earlier run's output there; returns their names.
 
     The writes are independent Spark jobs over the same persisted inputs, so
     they are submitted together and share the cluster instead of queueing.
@@ -275,15 +284,15 @@ def write_shop_tables(t: nf.ShopTables, out: str) -> None:
     tables = list(t.as_dict().items())
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         list(pool.map(write, tables))
+    t.lines.unpersist()
+    return [name for name, _ in tables]
 
 
 def normalize_order_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole job: strict read, quarantine of invalid rows, the six shop tables written; returns order_items."""
     raw = read_table_strict(spark, sf_dir, "orders_raw")
     out = work_path(spark, "shop-3nf")
-    quarantine = nf.validate_rows(raw).where(nf.is_quarantined())
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    write_shop_tables(nf.shop_tables(raw), out)
+    write_shop_tables(nf.shop_tables(store_checked_rows(raw, out)), out)
     return spark.read.parquet(f"{out}/order_items")
 
 
@@ -521,9 +530,12 @@ def customer_by_email(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def customer_name_search(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Case-insensitive substring search of customer names for a batch of needles."""
-    needles = spark.createDataFrame([(n,) for n in NAME_NEEDLES], "needle string")
-    return lookups.substring_search(_shop(spark, sf_dir).customers, "customer_id", "name", needles)
+    """Case-insensitive substring search of customer names for a batch of needles, from stored pieces of the names."""
+    def store(out: str) -> str:
+        lookups.write_gram_index(lookups.gram_index(_shop(spark, sf_dir).customers, "customer_id", "name"), out)
+        return out
+    pieces = spark.read.parquet(built_once(spark, "name-pieces", table_path(sf_dir, "orders_raw"), store))
+    return lookups.substring_search(pieces, NAME_NEEDLES)
 
 
 def first_address_per_customer(spark: SparkSession, sf_dir: str) -> DataFrame:

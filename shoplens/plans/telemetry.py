@@ -60,22 +60,38 @@ SELECT *, CAST(year(timestamp AT TIME ZONE 'UTC') * 100 + month(timestamp AT TIM
 FROM host_metrics
 """
 
+SKETCHES = "metric_name string, samples long, values long, total double, sketch binary, hour int"
+
 
 def _metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "host_metrics")
 
 
 def metric_summary_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per metric: samples, mean and exact p99, rounded; also exported as tab-separated text."""
-    summary = telemetry.metric_summary(_metrics(spark, sf_dir), exact=True)
+    """Per metric: samples, mean and exact p99, rounded; stored, and exported as tab-separated text."""
     out = work_path(spark, "metric-summary")
-    export_report(summary, f"{out}/tsv", "tsv")
-    return summary
+    summary = telemetry.metric_summary(_metrics(spark, sf_dir))
+    summary.coalesce(1).write.parquet(f"{out}/summary")
+    stored = spark.read.schema(summary.schema).parquet(f"{out}/summary")
+    export_report(stored, f"{out}/tsv", "tsv")
+    return stored
+
+
+def store_sketches(samples: DataFrame, out: str) -> None:
+    """Add a sketch for every hour and metric of ``samples`` to those at ``out``.
+
+    An hour has a folder of its own: its sketches are replaced when it is stored
+    again with all its samples, and those of other hours stay.
+    """
+    (telemetry.hourly_sketches(samples).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour").parquet(out))
 
 
 def metric_summary_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per metric: samples, mean and an approximate p99, rounded."""
-    return telemetry.metric_summary(_metrics(spark, sf_dir), exact=False)
+    """Per metric: samples, mean and an approximate p99, rounded, merged from stored hourly sketches."""
+    out = work_path(spark, "metric-sketches")
+    store_sketches(_metrics(spark, sf_dir), out)
+    return telemetry.summary_of_sketches(spark.read.schema(SKETCHES).parquet(out))
 
 
 def samples_by_host(spark: SparkSession, sf_dir: str) -> DataFrame:

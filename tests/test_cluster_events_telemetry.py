@@ -110,15 +110,33 @@ def test_copies_agree_and_repair(spark, sf_mid):
                                    "event_time").collect()
     assert all(r["agree"] for r in same)
     copy = spark.read.parquet(f"{sf_mid}/event_log_copy.parquet")
-    diff = replicas.row_differences(log, copy, events.EVENT_COLUMNS)
-    repaired = replicas.repaired_copy(copy, diff, events.EVENT_COLUMNS)
+    hours = replicas.differing_hours(log, copy, events.EVENT_COLUMNS, "event_time").cache()
+    repaired = replicas.repaired_copy(log, copy, hours, "event_time")
     assert replicas.row_differences(log, repaired, events.EVENT_COLUMNS).count() == 0
 
 
-def test_replicate_in_chunks(spark):
-    df = spark.createDataFrame([("x", 250_001), ("y", 1), ("z", 0)], "k string, n long")
-    got = {r["k"]: r["count"] for r in replicas.replicate(df, "n").groupBy("k").count().collect()}
-    assert got == {"x": 250_001, "y": 1}
+def test_only_hours_that_differ_are_compared(spark):
+    # made-up rows, times in hours: one missing, one extra, one repeated in the copy, one without a time
+    rows = lambda pairs: spark.createDataFrame(pairs, "h double, v string").selectExpr("timestamp_seconds(h * 3600) t", "v")
+    log = rows([(0.1, "a"), (1.1, "b"), (1.2, "b"), (2.5, "c"), (4.5, "e"), (None, "x")])
+    copy = rows([(0.1, "a"), (1.1, "b"), (3.5, "d"), (2.5, "c"), (4.5, "e"), (4.5, "e"), (None, "y")])
+    hours = replicas.differing_hours(log, copy, ["t", "v"], "t")
+    assert {r.hour for r in hours.collect()} == {1, 3, 4, None}
+    repaired = replicas.repaired_copy(log, copy, hours, "t")
+    assert sorted(map(str, repaired.collect())) == sorted(map(str, log.collect()))
+
+
+def test_a_new_hour_adds_its_sketches(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("timestamp_seconds(id) timestamp", "'m' metric_name", "cast(id as double) value")
+    broken = spark.range(5).selectExpr("timestamp_seconds(id) timestamp", "'none' metric_name", "double('NaN') value")
+    out = str(tmp_path / "sketches")
+    tele.store_sketches(rows.where("value < 7200").union(broken), out)
+    first = {str(p): p.stat().st_mtime_ns for p in (tmp_path / "sketches").rglob("*.parquet")}
+    tele.store_sketches(rows.where("value >= 7200"), out)
+    assert all((tmp_path / p).stat().st_mtime_ns == t for p, t in first.items())
+    got = {r.metric_name: r for r in telemetry.summary_of_sketches(spark.read.schema(tele.SKETCHES).parquet(out)).collect()}
+    assert (got["m"].samples, got["m"]["mean"]) == (20_000, 9999.5) and abs(got["m"].p99 - 19_800) < 100
+    assert (got["none"].samples, got["none"]["mean"], got["none"].p99) == (5, None, None)
 
 
 def test_spread_is_even(spark):

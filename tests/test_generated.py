@@ -82,7 +82,7 @@ def test_recorded_shard_split_and_placement(spark):
 def test_generated_export_is_valid(spark):
     raw = generate.packed_orders(spark, 1200)
     assert nf.violations(raw).count() == 0
-    t = nf.shop_tables(raw)
+    t = nf.shop_tables(nf.valid_rows(raw))
     assert (t.orders.count(), t.products.count()) == (1200, 12)
     assert 100 <= t.customers.count() <= 150 and 1200 < t.order_items.count() <= 3600
     assert raw.exceptAll(generate.packed_orders(spark, 1200)).count() == 0

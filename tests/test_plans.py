@@ -50,6 +50,14 @@ def test_colocated_join_has_no_exchange_below_it(spark, sf_mid):
     assert "Exchange" not in below_join
 
 
+def test_rows_of_the_busiest_user_lie_in_several_buckets(spark, sf_mid):
+    cluster.colocated_segment_filter(spark, sf_mid)
+    table = next(t.name for t in spark.catalog.listTables() if t.name.startswith("colocated_clicks"))
+    stored = spark.table(table)
+    busiest = stored.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("slice").alias("slices")).orderBy(F.desc("n")).first()
+    assert busiest.slices == cluster.USER_SLICES
+
+
 def test_stemming_runs_on_distinct_words_only(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/catalog_products.parquet")
     terms = jobs._terms(spark, jobs.MATCH_ALL_QUERY)

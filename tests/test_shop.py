@@ -114,7 +114,7 @@ def test_written_tables_agree_with_each_other(spark, sf_mid, tmp_path):
     from shoplens.operators import integrity
     raw = spark.read.parquet(f"{sf_mid}/orders_raw.parquet")
     out = str(tmp_path / "shop")
-    shop.write_shop_tables(nf.shop_tables(raw), out)
+    shop.write_shop_tables(nf.shop_tables(nf.valid_rows(raw)), out)
     t = {name: spark.read.parquet(f"{out}/{name}") for name in
          ("customers", "addresses", "categories", "products", "orders", "order_items")}
     problems = [
