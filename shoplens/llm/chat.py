@@ -52,11 +52,13 @@ def render(turns: DataFrame) -> DataFrame:
     """One row (conv_id, part, n_turns, text) for every thousand turns of a conversation.
 
     The parts of a conversation, one after the other, are its whole text.  A
-    missing role is written as ``unknown``, a missing text as nothing, and turn
-    marks inside a text are taken out, so that no text can forge a turn.
+    missing role is written as ``unknown`` and a missing text as nothing.  Every
+    ``<|`` in a role or text gets a space between its characters, and a role is one
+    line, so that neither can forge a turn.
     """
-    said = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|im_(start|end)\|>", "")
-    turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), said.alias("text"))
+    harmless = lambda said: F.replace(said, F.lit("<|"), F.lit("< |"))
+    role = F.translate(harmless(F.coalesce("role", F.lit("unknown"))), "\n", " ")
+    turn = F.struct("turn", role.alias("role"), harmless(F.coalesce("text", F.lit(""))).alias("text"))
     lines = F.transform(F.sort_array("turns"), lambda t: F.concat(
         F.lit("<|im_start|>"), t["role"], F.lit("\n"), t["text"], F.lit("<|im_end|>\n")))
     return _part(turns).groupBy("conv_id", "part").agg(F.collect_set(turn).alias("turns")).select(
