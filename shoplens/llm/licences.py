@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ NOTICES = {
     "licensed under the creative commons attribution": "cc",
     "licensed under cc by": "cc",
 }
+#: Words that tell one licence from another: these must stand in a notice unchanged.
+NAMES = {"mit", "apache", "gnu", "general", "mozilla", "creative", "commons", "cc", "by"}
 MAX_EDITS = 3
 #: A notice may have one edit for so many characters, up to MAX_EDITS.
 CHARS_PER_EDIT = 10
@@ -42,6 +45,7 @@ class Notice:
 
     def __init__(self, text: str, label: str):
         self.label, self.size = label, len(text)
+        self.names = {word.encode() for word in text.split() if word in NAMES}
         self.edits = min(MAX_EDITS, len(text) // CHARS_PER_EDIT)
         cuts = [len(text) * i // (self.edits + 1) for i in range(self.edits + 2)]
         self.parts = [(a, text[a:b].encode()) for a, b in zip(cuts, cuts[1:])]
@@ -66,21 +70,23 @@ def scan_text(text: str | None, notices: list[Notice]) -> tuple:
     words = plain_words(text)
     joined = b" ".join(words)
     padded = b" " + joined + b" "
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)  # where the word after each begins
     starts, base = [], set()
     for phrase, label in PHRASES.items():
         wanted = b" " + phrase.encode() + b" "
         at = padded.find(wanted)
         while at >= 0:
-            starts.append(padded.count(b" ", 0, at))
+            starts.append(int(np.searchsorted(ends, at, "right")))
             base.add(label)
             at = padded.find(wanted, at + 1)
     labels, score, spans = set(base), float(bool(base)), []
     for notice in notices:
         for start, end, edits in notice.find(joined):
-            labels.add(notice.label)
-            score = max(score, 1 - edits / notice.size)
-            first = joined.count(b" ", 0, start + (joined[start:start + 1] == b" "))
-            spans.append((notice.label, first, joined.count(b" ", 0, max(start, end - 1)), edits))
+            first, last = np.searchsorted(ends, [start + (joined[start:start + 1] == b" "), max(start, end - 1)], "right").tolist()
+            if notice.names <= set(words[first:last + 1]):
+                labels.add(notice.label)
+                score = max(score, 1 - edits / notice.size)
+                spans.append((notice.label, first, last, edits))
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)), score, sorted(spans))
 
