@@ -24,8 +24,10 @@ from shoplens.llm.pieces import pieces
 from shoplens.llm.words import WordSplitter, share_file, shared_file
 
 END = "</w>"
-#: Words whose encoding a worker keeps, and arcs it remembers; beyond that it starts afresh.
-CACHE_WORDS, CACHE_ARCS = 100_000, 200_000
+#: New words whose encoding a worker keeps; beyond that it forgets those not met since the last time.
+CACHE_WORDS = 120_000
+#: Places of the table of arcs, a power of two; an arc gives way to the next one that falls on its place.
+ARC_BITS = 21
 #: Characters of text whose new words are encoded together.
 GROUP_CHARS = 1 << 19
 
@@ -41,7 +43,6 @@ class MergeAutomaton:
         self.left = [-1] * len(number)  # its left part
         # a state allows what the state it was copied from allowed at that merge, but for one token
         self.copied, self.without, self.since = [0], [-1], [-1]
-        self.arcs: dict[int, bool] = {}
         for rank, pair in enumerate(merges):
             u, v = (number.get(t, -1) for t in pair)
             joined = "".join(pair)
@@ -56,26 +57,37 @@ class MergeAutomaton:
             self.without.append(v)
             self.since.append(rank)
             self.target[u] = len(self.copied) - 1
-        self.arcs.clear()
+        self.arc_keys = np.full(1 << ARC_BITS, -1)
+        self.arc_allowed = np.zeros(1 << ARC_BITS, bool)
 
     def allows(self, state: int, token: int) -> bool:
         """Whether ``token`` may be read in ``state``."""
-        key = state << 32 | token
-        known = self.arcs.get(key)
-        if known is None:
-            at, t = state, token
-            while at:
-                if self.made[t] >= self.since[at]:  # made after the state: allowed where its left part was
-                    t = self.left[t]
-                elif t == self.without[at]:
-                    break
-                else:
-                    at = self.copied[at]
-            known = not at
-            if len(self.arcs) >= CACHE_ARCS:
-                self.arcs.clear()
-            self.arcs[key] = known
-        return known
+        while state:
+            if self.made[token] >= self.since[state]:  # made after the state: allowed where its left part was
+                token = self.left[token]
+            elif token == self.without[state]:
+                return False
+            else:
+                state = self.copied[state]
+        return True
+
+    def allowed(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """:meth:`allows` for many arcs, read from a table that holds those met lately."""
+        keys = states << 32 | tokens
+        place = self._places(keys)
+        found = self.arc_allowed[place]
+        missing = np.flatnonzero(self.arc_keys[place] != keys)
+        if missing.size:
+            new, which = np.unique(keys[missing], return_inverse=True)
+            worked_out = np.array([self.allows(k >> 32, k & 0xFFFFFFFF) for k in new.tolist()], bool)
+            found[missing] = worked_out[which]
+            place = self._places(new)
+            self.arc_keys[place], self.arc_allowed[place] = new, worked_out
+        return found
+
+    @staticmethod
+    def _places(keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - ARC_BITS)).astype(np.int64)
 
 
 class WordEncoder:
@@ -106,7 +118,8 @@ class WordEncoder:
         self.token_at[[nodes[t] for t in spelled]] = np.arange(len(spelled))
         self.letter_codes = np.full(1 << 16, len(self.letters))
         self.letter_codes[[ord(c) for c in self.letters]] = np.arange(len(self.letters))
-        self.known = self._special_words()
+        # encodings met lately, and those from before, of which only the words met again are kept
+        self.known, self.before = self._special_words(), {}
 
     def _arcs(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and token of every vocabulary entry found anywhere in ``text``, by start."""
@@ -149,9 +162,7 @@ class WordEncoder:
             here = here[state[here] >= 0]
             n = first[here + 1] - first[here]
             tried = np.repeat(first[here] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
-            keys, which = np.unique(state[start[tried]] << 32 | token[tried], return_inverse=True)
-            allowed = np.array([self.automaton.allows(k >> 32, k & 0xFFFFFFFF) for k in keys.tolist()], bool)
-            taken = tried[allowed[which]]
+            taken = tried[self.automaton.allowed(state[start[tried]], token[tried])]
             inner = taken[~closed[end[taken]]]
             state[end[inner]] = self.target[token[inner]]
             arc[end[taken]] = taken
@@ -171,10 +182,15 @@ class WordEncoder:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode the normalised words that are not known yet."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHE_WORDS:
-            self.known = self._special_words()
-            new = [w for w in words if w not in self.known]
+        if len(self.known) > CACHE_WORDS:
+            self.known, self.before = self._special_words(), self.known
+        known, before, new = self.known, self.before, []
+        for word in words:
+            if word not in known:
+                if word in before:
+                    known[word] = before[word]
+                else:
+                    new.append(word)
         spelled = {w: self.splitter.spelled(w) for w in new}
         distinct = sorted({p for found in spelled.values() for p in found}, key=len)
         tokens = dict(zip(distinct, self.words(distinct)))
