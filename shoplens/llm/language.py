@@ -50,7 +50,7 @@ def train(labelled: DataFrame, key: str, text: str = "text", language: str = "la
     labelled = labelled.filter("language IS NOT NULL AND text IS NOT NULL")
     n = labelled.count()
     if n > max_rows:
-        labelled = labelled.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < max_rows * 1_000_000 // n)
+        labelled = labelled.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < max(1, max_rows * 1_000_000 // n))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}

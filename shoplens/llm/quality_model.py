@@ -70,7 +70,7 @@ def train(labelled: DataFrame, key: str, text: str = "text", label: str = "quali
     labelled = labelled.filter("label IS NOT NULL")
     n = labelled.count()
     if n > max_rows:
-        labelled = labelled.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < max_rows * 1_000_000 // n)
+        labelled = labelled.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < max(1, max_rows * 1_000_000 // n))
 
     def fit(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("order")
