@@ -39,6 +39,8 @@ LEAST_RUN = 16
 #: Labelled samples that training reads, about.
 TRAINING_ROWS = 5_000
 MASK = "[secret]"
+#: Characters of a text that are searched together, and the rest of their last line.
+PART_CHARS = 8_000
 
 
 
@@ -155,6 +157,36 @@ def _random_runs(token: Column, known: Column, table: list[float]) -> Column:
     return F.filter(spans, lambda s: s["value"].rlike("[A-Za-z]"))
 
 
+def _parts(text: Column) -> Column:
+    """Structs (start, text): a text in whole lines of about ``PART_CHARS`` together; no secret spans two lines.
+
+    What is done for every pair of spans, or copied for each, then has a bound.
+    """
+    texts = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PART_CHARS}}}[^\n]*\n?"), F.lit(0))
+    nothing = F.struct(F.lit(0).alias("end"), F.expr("cast(array() as array<int>)").alias("starts"))
+    starts = F.aggregate(F.transform(texts, F.length), nothing, lambda done, length: F.struct(
+        (done["end"] + length).alias("end"), F.array_append(done["starts"], done["end"]).alias("starts")), lambda done: done["starts"])
+    return F.arrays_zip(starts.alias("start"), texts.alias("text"))
+
+
+def _moved(spans: Column, by: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), s["rank"].alias("rank"), (
+        s["end"] + by).alias("end"), s["kind"].alias("kind"), s["value"].alias("value")))
+
+
+def _secrets(text: Column, table: list[float]) -> Column:
+    """Spans of all secrets in one part of a text."""
+    known = F.filter(F.concat(*(_spans(text, kind, pattern) for kind, pattern in PATTERNS.items())),
+                     lambda s: (s["kind"] != "assign") | (F.length(s["value"]) >= LEAST_VALUE))
+    tokens = F.filter(_spans(text, RANDOM, TOKEN), lambda t: t["value"].rlike("[A-Za-z]"))
+
+    def judged(known: Column) -> Column:
+        whole_token = lambda t: ~_touches(known, t["start"], t["end"]) & (randomness(t["value"], table) >= LEAST_RATIO)
+        return F.concat(known, F.flatten(F.transform(tokens, lambda t: F.when(
+            whole_token(t), F.array(t)).otherwise(_random_runs(t, known, table)))))
+    return bind(known, judged)
+
+
 def find_secrets(documents: DataFrame, table: list[float], text: str = "text") -> DataFrame:
     """Add ``secrets``: spans (start, rank, end, kind, value) by start, in characters, end exclusive.
 
@@ -162,15 +194,9 @@ def find_secrets(documents: DataFrame, table: list[float], text: str = "text") -
     ``random``; those that touch a span of a known form are left out.  A null text
     has no secrets.
     """
-    whole = F.coalesce(documents[text], F.lit(""))
-    known = F.concat(*(_spans(whole, kind, pattern) for kind, pattern in PATTERNS.items()))
-    known = F.filter(known, lambda s: (s["kind"] != "assign") | (F.length(s["value"]) >= LEAST_VALUE))
-    found = documents.withColumn("secrets", known).withColumn("__tokens", _spans(whole, RANDOM, TOKEN))
-    secrets = F.col("secrets")
-    whole_token = lambda t: ~_touches(secrets, t["start"], t["end"]) & (randomness(t["value"], table) >= LEAST_RATIO)
-    judged = F.flatten(F.transform(F.filter("__tokens", lambda t: t["value"].rlike("[A-Za-z]")), lambda t: F.when(
-        whole_token(t), F.array(t)).otherwise(_random_runs(t, secrets, table))))
-    return found.withColumn("secrets", F.sort_array(F.concat("secrets", judged))).drop("__tokens")
+    parts = _parts(F.coalesce(documents[text], F.lit("")))
+    found = F.flatten(F.transform(parts, lambda part: _moved(_secrets(part["text"], table), part["start"])))
+    return documents.withColumn("secrets", F.sort_array(found))
 
 
 def listed(spans: Column) -> Column:
@@ -180,13 +206,16 @@ def listed(spans: Column) -> Column:
 
 def mask_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replace every span of column ``secrets`` in the text by a mark; spans that overlap get one."""
-    whole = documents[text]
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-
-    def copy(done: Column, span: Column) -> Column:
-        gap = F.substring(whole, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        mark = F.when((span["start"] >= done["at"]), F.lit(MASK)).otherwise("")
-        return F.struct(F.concat(done["text"], gap, mark).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
-    masked = F.aggregate("secrets", start, copy, lambda done: F.concat(
-        done["text"], F.substring(whole, done["at"] + 1, F.length(whole))))
-    return documents.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(whole))
+    def masked(part: Column) -> Column:
+        start, whole = part["start"], part["text"]
+        nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+
+        def copy(done: Column, span: Column) -> Column:
+            gap = F.substring(whole, done["at"] + 1, F.greatest(span["start"] - start - done["at"], F.lit(0)))
+            mark = F.when(span["start"] - start >= done["at"], F.lit(MASK)).otherwise("")
+            return F.struct(F.concat(done["text"], gap, mark).alias("text"), F.greatest(done["at"], span["end"] - start).alias("at"))
+        own = F.filter("secrets", lambda s: (s["start"] >= start) & (s["start"] < start + F.length(whole)))
+        return F.aggregate(own, nothing, copy, lambda done: F.concat(
+            done["text"], F.substring(whole, done["at"] + 1, F.length(whole))))
+    return documents.withColumn(text, F.when(F.size("secrets") > 0, F.array_join(F.transform(
+        _parts(documents[text]), masked), "")).otherwise(documents[text]))
