@@ -1,10 +1,11 @@
 """Benchmark items in training texts: BM25 retrieval with block-max pruning, then a check of question and answer.
 
-The items are indexed: every term has the BM25 weights it gives to the items,
-in blocks of neighbouring items, and the largest weight in each block.  Every
-passage of every text is a query.  Where the sum of its terms' block maxima stays
-below the threshold no item of that block can reach it, and the block is skipped;
-the other blocks are scored and every item above the threshold is a candidate.
+The items are indexed: every block of neighbouring items has the BM25 weights of
+its terms and the largest weight of each.  Every passage of every text is a query.
+An item can only reach the threshold if the passage holds one of its weightiest
+terms, so only blocks listed under such terms are looked at.  Where the sum of the
+passage's block maxima stays below the threshold the block is skipped; in the other
+blocks every item above the threshold is a candidate.
 A candidate counts as a leak when the text repeats both its question and its answer:
 most of the five-word shingles, or most of the words in order, so that a few edits do
 not hide an item.  A question or answer of under five words must be there unedited.
@@ -12,7 +13,6 @@ not hide an item.  A question or answer of under five words must be there unedit
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +30,11 @@ BLOCK = 8
 LEAST_SCORE = 0.8
 #: Share of the question, and of the answer, that the text must repeat.
 LEAST_OVERLAP = 0.8
-#: Words of items in one index; more items are searched in several passes.
-INDEX_WORDS = 20_000
+#: Words of items in one index, about 40 bytes each; more items are searched in several passes.
+INDEX_WORDS = 4_000_000
 K1, B = 1.2, 0.75
+#: Slack of sums of weights for rounding.
+ROUNDING = 1e-5
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -47,10 +49,8 @@ def halves(items: DataFrame) -> DataFrame:
                         F.array_join(F.slice(words, half + 1, F.size(words)), " ").alias("answer"))
 
 
-def overlap(words: list[bytes], shingles: set[tuple[bytes, ...]], size: int = 5) -> float:
-    """Share of the shingles of ``words`` that are in ``shingles``; 1 for no words."""
-    own = {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
-    return len(own & shingles) / len(own) if own else 1.0
+def shingles_of(words: np.ndarray, size: int) -> set[tuple[int, ...]]:
+    return set(zip(*(words[i:len(words) - size + 1 + i].tolist() for i in range(size))))
 
 
 def in_order(part: np.ndarray, text: np.ndarray) -> float:
@@ -71,25 +71,39 @@ class ItemIndex:
     """Inverted index of benchmark items with the largest weight of every term in every block."""
 
     def __init__(self, items: list[tuple[int, str | None, str | None]]):
-        self.items = [(i, words_of(q), words_of(a)) for i, q, a in items]
+        self.terms: dict[bytes, int] = {}
+        number = lambda text: np.array([self.terms.setdefault(w, len(self.terms)) for w in words_of(text)], np.int64)
+        self.items = [(i, number(q), number(a)) for i, q, a in items]
         entries = []
         for n, (_, question, answer) in enumerate(self.items):
-            words = question + answer
+            words = np.concatenate([question, answer])
             entries += [(n, words[at:at + SEGMENT]) for at in range(0, len(words), SEGMENT)]
         entries.sort(key=lambda entry: len(entry[1]))  # alike items share a block, which keeps its maxima low
         self.item = np.array([n for n, _ in entries], np.int64)
-        counts = [Counter(words) for _, words in entries]
-        spread = Counter(t for c in counts for t in c)
-        self.terms = {t: i for i, t in enumerate(spread)}
-        mean = sum(c.total() for c in counts) / max(1, len(counts))
-        padded = -(-max(1, len(entries)) // BLOCK) * BLOCK
-        self.weights = np.zeros((len(self.terms) + 1, padded), np.float32)  # last row: words of no item
-        for column, c in enumerate(counts):
-            scores = {t: np.log(1 + (len(counts) - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (K1 + 1)
-                      / (n + K1 * (1 - B + B * c.total() / mean)) for t, n in c.items()}
-            for t, score in scores.items():
-                self.weights[self.terms[t], column] = score / sum(scores.values())
-        self.maxima = self.weights.reshape(len(self.weights), -1, BLOCK).max(2)
+        spread = np.zeros(len(self.terms) + 1)
+        for _, words in entries:
+            spread[np.unique(words)] += 1
+        mean = sum(len(words) for _, words in entries) / max(1, len(entries))
+        self.blocks, listed = [], []
+        for start in range(0, len(entries), BLOCK):
+            cells = []
+            for column, (_, words) in enumerate(entries[start:start + BLOCK]):
+                terms, n = np.unique(words, return_counts=True)
+                scores = np.log(1 + (len(entries) - spread[terms] + 0.5) / (spread[terms] + 0.5)) * n * (K1 + 1) / (
+                    n + K1 * (1 - B + B * len(words) / mean))
+                scores /= scores.sum()
+                cells.append((terms, np.full(len(terms), column, np.int8), scores.astype(np.float32)))
+                order = np.argsort(-scores, kind="stable")  # without the first of these the threshold is out of reach
+                needed = np.searchsorted(np.cumsum(scores[order]), 1 - LEAST_SCORE + ROUNDING) + 1
+                listed.append((terms[order[:needed]], len(self.blocks)))
+            terms, columns, weights = (np.concatenate(x) for x in zip(*cells))
+            distinct, place = np.unique(terms, return_inverse=True)
+            maxima = np.zeros(len(distinct), np.float32)
+            np.maximum.at(maxima, place, weights)
+            self.blocks.append((distinct, maxima, terms, columns, weights))
+        pairs = np.unique(np.array([(t, block) for terms, block in listed for t in terms.tolist()], np.int64).reshape(-1, 2), axis=0)
+        self.listed = pairs[:, 1]  # blocks of the weighty terms, by term
+        self.first = np.searchsorted(pairs[:, 0], np.arange(len(self.terms) + 2))
 
     def numbered(self, words: list[bytes]) -> np.ndarray:
         """Numbers of the words; those of no item share one."""
@@ -98,17 +112,25 @@ class ItemIndex:
 
     def candidates(self, terms: np.ndarray) -> set[int]:
         """Items that some passage of a text, given as word numbers, scores above the threshold."""
+        n = self.first[terms + 1] - self.first[terms]
+        at = np.flatnonzero(n)
+        n = n[at]
+        blocks = self.listed[np.repeat(self.first[terms[at]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        segments = np.repeat(at // SEGMENT, n)
+        last = max(0, -(-len(terms) // SEGMENT) - 2)  # a passage is a segment and the next one
+        pairs = np.concatenate([np.minimum(segments, last), np.maximum(segments - 1, 0)]) * len(self.blocks) + np.tile(blocks, 2)
         found: set[int] = set()
-        for start in range(0, max(1, len(terms) - SEGMENT), SEGMENT * 1000):
-            part = terms[start:start + SEGMENT * 1001]
-            sums = np.add.reduceat(self.maxima[part], np.arange(0, len(part), SEGMENT), axis=0)
-            if len(sums) > 1:
-                sums = sums[:-1] + sums[1:]
-            for passage in np.flatnonzero(sums.max(1) >= LEAST_SCORE):
-                query = np.unique(part[passage * SEGMENT:(passage + 2) * SEGMENT])
-                for block in np.flatnonzero(self.maxima[query].sum(0) >= LEAST_SCORE):
-                    scores = self.weights[query, block * BLOCK:(block + 1) * BLOCK].sum(0)
-                    found.update(self.item[np.flatnonzero(scores >= LEAST_SCORE) + block * BLOCK].tolist())
+        held, passage = np.zeros(len(self.terms) + 1, bool), -1
+        for pair in np.unique(pairs).tolist():
+            if pair // len(self.blocks) != passage:
+                passage = pair // len(self.blocks)
+                held[:] = False
+                held[terms[passage * SEGMENT:(passage + 2) * SEGMENT]] = True
+            block = pair % len(self.blocks)
+            distinct, maxima, cells, columns, weights = self.blocks[block]
+            if maxima[held[distinct]].sum() >= LEAST_SCORE - ROUNDING:
+                scores = np.bincount(columns, weights * held[cells])
+                found.update(self.item[np.flatnonzero(scores >= LEAST_SCORE - ROUNDING) + block * BLOCK].tolist())
         return found
 
     def leaks(self, text: str | None) -> list[tuple[int, float, float]]:
@@ -117,16 +139,17 @@ class ItemIndex:
         if not words or not self.items:
             return []
         found = []
-        shingles: dict[int, set[tuple[bytes, ...]]] = {}
+        shingles: dict[int, set[tuple[int, ...]]] = {}
+        terms = self.numbered(words)
 
-        def repeated(part: list[bytes]) -> float:
+        def repeated(part: np.ndarray) -> float:
             size = min(5, max(1, len(part)))
             if size not in shingles:
-                shingles[size] = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
-            share = overlap(part, shingles[size], size)
-            return share if share >= LEAST_OVERLAP else max(share, in_order(self.numbered(part), terms))
+                shingles[size] = shingles_of(terms, size)
+            own = shingles_of(part, size)
+            share = len(own & shingles[size]) / len(own) if own else 1.0
+            return share if share >= LEAST_OVERLAP else max(share, in_order(part, terms))
 
-        terms = self.numbered(words)
         for n in sorted(self.candidates(terms)):
             item, question, answer = self.items[n]
             shares = repeated(question), repeated(answer)
