@@ -25,7 +25,7 @@ from shoplens.llm.words import WordSplitter, share_file, shared_file
 
 END = "</w>"
 #: New words whose encoding a worker keeps; beyond that it forgets those not met since the last time.
-CACHE_WORDS = 120_000
+CACHE_WORDS = 180_000
 #: Places of the table of arcs, a power of two; an arc gives way to the next one that falls on its place.
 ARC_BITS = 21
 #: Characters of text whose new words are encoded together.
