@@ -15,9 +15,9 @@ from shoplens.operators import changes
 from shoplens.operators import search as fts
 from shoplens.operators.ordering import top_k
 from shoplens.session import work_path
+from shoplens.sources.buckets import buckets_for, read_buckets, touched_buckets, write_buckets
 from shoplens.sources.files import read_csv, write_clustered, write_csv
 from shoplens.sources.prepared import built_once
-from shoplens.sources.versioned import BucketedTable
 from shoplens.streaming.jobs import stream_alerts, stream_catalog
 from shoplens.tables import read_table, table_path
 
@@ -415,16 +415,6 @@ def apply_catalog_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/catalog").select(*DOC_COLUMNS)
 
 
-def updated_postings(postings: DataFrame, docs: DataFrame, chg: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Postings after the changes, touching only changed ids; also the next catalogue."""
-    nxt = changes.apply_document_changes(docs, chg)
-    changed = chg.select("id").distinct()
-    kept = postings.join(changed, "id", "left_anti")
-    fresh = fts.Corpus.of(nxt.join(changed, "id", "left_semi")).postings
-    cols = ["term", "id", "field", "tf", "positions"]
-    return kept.select(*cols).unionByName(fresh.select(*cols)), nxt
-
-
 def updated_statistics(stats: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """Term statistics after removing and adding postings, without rescanning the index."""
     def signed(p: DataFrame, sign: int) -> DataFrame:
@@ -434,35 +424,32 @@ def updated_statistics(stats: DataFrame, removed: DataFrame, added: DataFrame) -
     return out.where(F.col("docs") > 0)
 
 
-def postings_table(spark: SparkSession, root: str) -> BucketedTable:
-    """Postings stored in id-hash buckets, each bucket sorted by term, versioned by manifest."""
-    return BucketedTable(spark, root, "id", schemas.POSTINGS, sort_by=("term", "id", "field"))
-
-
 def update_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring stored postings up to date with the catalogue changes without a full rebuild.
 
-    The index lives in id-hash buckets; only buckets holding a changed id are
-    read and written again (a new version), and the term statistics are
-    adjusted by the postings removed and added instead of rescanning the index.
+    The postings lie in buckets of ids; only buckets holding a changed id are read
+    and written again, and the term statistics are adjusted by the postings removed
+    and added instead of rescanning the index.
     """
     docs = _catalog(spark, sf_dir)
     chg = read_table(spark, sf_dir, "catalog_changes")
     out = work_path(spark, "search-index-updated")
-    table = postings_table(spark, f"{out}/postings")
+    n = buckets_for(docs.count())
     corpus = fts.Corpus.of(docs)
-    table.create(corpus.postings, 0)
-    fts.term_statistics(corpus.postings).write.mode("overwrite").parquet(f"{out}/terms/version=0")
+    write_buckets(corpus.postings.select(*schemas.POSTINGS.fieldNames()), f"{out}/postings", n)
+    before = read_buckets(spark, f"{out}/postings", schemas.POSTINGS)
+    fts.term_statistics(before).write.parquet(f"{out}/terms-before")
     changed = chg.select("id").distinct()
-    touched = table.touched_buckets(changed)
-    old = table.read_buckets(0, touched)
+    touched = touched_buckets(changed, n)
+    old = read_buckets(spark, f"{out}/postings", schemas.POSTINGS, touched)
+    old.join(changed, "id", "left_semi").write.parquet(f"{out}/removed")
     nxt_docs = changes.apply_document_changes(docs, chg).join(changed, "id", "left_semi")
-    fresh = fts.Corpus.of(nxt_docs).postings.select(*schemas.POSTINGS.fieldNames())
-    table.replace_buckets(0, 1, touched, old.join(changed, "id", "left_anti").unionByName(fresh))
-    removed = old.join(changed, "id", "left_semi")
-    updated_statistics(spark.read.parquet(f"{out}/terms/version=0"), removed, fresh) \
-        .write.mode("overwrite").parquet(f"{out}/terms/version=1")
-    return table.read(1)
+    fts.Corpus.of(nxt_docs).postings.select(*schemas.POSTINGS.fieldNames()).write.parquet(f"{out}/added")
+    removed, added = (spark.read.schema(schemas.POSTINGS).parquet(f"{out}/{name}") for name in ("removed", "added"))
+    kept = old.join(changed, "id", "left_anti").select(*schemas.POSTINGS.fieldNames())
+    write_buckets(kept.unionByName(added), f"{out}/postings", n, touched)
+    updated_statistics(spark.read.parquet(f"{out}/terms-before"), removed, added).write.parquet(f"{out}/terms")
+    return read_buckets(spark, f"{out}/postings", schemas.POSTINGS)
 
 
 def delete_catalog_where(spark: SparkSession, sf_dir: str) -> DataFrame:

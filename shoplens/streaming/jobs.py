@@ -1,10 +1,9 @@
 """Stream jobs over arriving files: sales rollup, catalogue changes and saved-query alerts.
 
 Each job keeps no state in memory between micro-batches.  What a batch
-produces is written under its own batch id and replaced if the batch is
-replayed; whatever the next batch needs (the catalogue state) is read back
-from storage, so a restart resumes from the checkpoint and the stored
-versions alone.
+produces replaces what the same batch wrote before; whatever the next batch needs
+(the catalogue state) is read back from storage, so a restart resumes from the
+checkpoint and the stored tables alone.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import types as T
 from shoplens import schemas
 from shoplens.operators import rollup
 from shoplens.operators import search as fts
-from shoplens.sources.versioned import BucketedTable
+from shoplens.sources.buckets import buckets_for, read_buckets, touched_buckets, write_buckets
 from shoplens.streaming.ingest import file_stream, run_batches
 
 DOC_COLUMNS = schemas.DOCUMENT_COLUMNS
@@ -82,63 +81,41 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _latest_commit(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    if not _path_exists(spark, f"{root}/commits"):
-        return None
-    commits = spark.read.parquet(f"{root}/commits")
-    if before is not None:
-        commits = commits.where(F.col("batch") < before)
-    return commits.agg(F.max("batch")).collect()[0][0]
-
-
-def _commit(spark: SparkSession, root: str, batch: int) -> None:
-    spark.createDataFrame([(batch,)], "committed int").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{root}/commits/batch={batch}")
-
-
-def _tables(spark: SparkSession, root: str) -> tuple[BucketedTable, BucketedTable]:
-    state = BucketedTable(spark, f"{root}/state", "id", STATE_SCHEMA)
-    postings = BucketedTable(spark, f"{root}/postings", "id", schemas.POSTINGS, sort_by=("term", "id", "field"))
-    return state, postings
-
-
 def stream_catalog(spark: SparkSession, docs: DataFrame, source: str, root: str) -> DataFrame:
     """Apply catalogue changes arriving as files, batch by batch, keeping the postings current.
 
-    State and postings are stored in id-hash buckets (see
-    :class:`shoplens.sources.versioned.BucketedTable`); the starting catalogue
-    is version -1.  Batch b reads the newest committed version before b,
-    rewrites only the buckets holding an id it changes, writes version b and
-    then commits it, so a replayed batch recomputes the same version.
+    State and postings are Parquet tables in buckets of ids (see
+    :mod:`shoplens.sources.buckets`); a batch rewrites only the buckets that hold an
+    id it changes.  A batch that is repeated after a stop finds its changes applied
+    and writes the postings of its ids again, so both tables end up the same.
     Returns the final catalogue, one row per live id.
     """
-    state_t, postings_t = _tables(spark, root)
-    if _latest_commit(spark, root) is None:
-        state_t.create(initial_state(docs), -1)
-        postings_t.create(fts.Corpus.of(docs).postings, -1)
-        _commit(spark, root, -1)
+    state_dir, postings_dir, layout = f"{root}/state", f"{root}/postings", f"{root}/layout"
+    if not _path_exists(spark, f"{layout}/_SUCCESS"):
+        n = buckets_for(docs.count())
+        write_buckets(initial_state(docs), state_dir, n)
+        write_buckets(fts.Corpus.of(docs).postings.select(*schemas.POSTINGS.fieldNames()), postings_dir, n)
+        spark.createDataFrame([(n,)], "buckets int").write.mode("overwrite").parquet(layout)
+    n = spark.read.parquet(layout).first().buckets
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_commit(spark, root, before=batch_id)
         chg = batch.select(*schemas.CATALOG_CHANGES.fieldNames())
-        touched = state_t.touched_buckets(chg.select("id"))
-        nxt, applied = apply_to_state(state_t.read_buckets(prev, touched), chg)
-        state_t.replace_buckets(prev, batch_id, touched, nxt)
-        stored = state_t.read_buckets(batch_id, touched)
-        live = stored.join(applied, "id", "left_semi").where(~F.col("_deleted")).select(*DOC_COLUMNS)
-        fresh = fts.Corpus.of(live).postings.select(*schemas.POSTINGS.fieldNames())
-        kept = postings_t.read_buckets(prev, touched).join(applied, "id", "left_anti")
-        postings_t.replace_buckets(prev, batch_id, touched, kept.unionByName(fresh))
-        _commit(spark, root, batch_id)
+        ids = chg.select("id").distinct()
+        touched = touched_buckets(ids, n)
+        nxt, _ = apply_to_state(read_buckets(spark, state_dir, STATE_SCHEMA, touched), chg)
+        write_buckets(nxt, state_dir, n, touched)
+        live = read_buckets(spark, state_dir, STATE_SCHEMA, touched).join(ids, "id", "left_semi").where(~F.col("_deleted"))
+        fresh = fts.Corpus.of(live.select(*DOC_COLUMNS)).postings.select(*schemas.POSTINGS.fieldNames())
+        kept = read_buckets(spark, postings_dir, schemas.POSTINGS, touched).join(ids, "id", "left_anti")
+        write_buckets(kept.select(*fresh.columns).unionByName(fresh), postings_dir, n, touched)
 
     stream = file_stream(spark, source, schemas.CATALOG_CHANGES, files_per_batch=1)
     run_batches(stream, handle, f"{root}/checkpoint")
-    final = state_t.read(_latest_commit(spark, root))
-    return final.where(~F.col("_deleted")).select(*DOC_COLUMNS)
+    return read_buckets(spark, state_dir, STATE_SCHEMA).where(~F.col("_deleted")).select(*DOC_COLUMNS)
 
 
 def current_postings(spark: SparkSession, root: str) -> DataFrame:
-    return _tables(spark, root)[1].read(_latest_commit(spark, root))
+    return read_buckets(spark, f"{root}/postings", schemas.POSTINGS)
 
 
 # ------------------------------------------------------------------ alerts

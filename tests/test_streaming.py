@@ -122,3 +122,21 @@ def test_ingest_jobs_resume_without_loss_or_duplicates(spark, sf_mid, tmp_path):
     telemetry.load_metrics_to(spark, src, root)
     again = telemetry.load_metrics_to(spark, src, root)
     assert same(again, "host_metrics", schemas.HOST_METRICS.fieldNames())
+
+
+def test_only_touched_buckets_are_written(spark, tmp_path):
+    from shoplens.sources import buckets
+    path, schema = str(tmp_path / "t"), "id long, v string"
+    buckets.write_buckets(spark.range(1000).selectExpr("id", "'old' v"), path, 64)
+    files = lambda: {p: p.stat().st_mtime_ns for p in (tmp_path / "t").rglob("*.parquet")}
+    before, ids = files(), spark.createDataFrame([(1,), (2,)], "id long")
+    touched = buckets.touched_buckets(ids, 64)
+    for _ in range(2):  # also when the write is repeated
+        kept = buckets.read_buckets(spark, path, schema, touched).where("id > 2")
+        buckets.write_buckets(kept.union(ids.selectExpr("id", "'new' v")), path, 64, touched)
+        assert {r.id: r.v for r in buckets.read_buckets(spark, path, schema).collect()} == {
+            i: "new" if i in (1, 2) else "old" for i in range(1000)}
+    assert len(before.keys() - files().keys()) == len(touched) <= 2
+    every = list(range(64))
+    buckets.write_buckets(buckets.read_buckets(spark, path, schema, every).where("false"), path, 64, every)
+    assert buckets.read_buckets(spark, path, schema).count() == 0
