@@ -20,13 +20,15 @@ TEXT_FIELDS = [f.name for f in DOC_FIELDS if isinstance(f.dataType, T.StringType
 
 
 def _command_type(field: T.StructField) -> T.DataType:
+    if isinstance(field.dataType, T.DecimalType):
+        return T.DecimalType(38, 12)  # more places than stored, so that none is lost unnoticed
     if field.name == "created_at":
         return T.DecimalType(20, 6)
-    return T.VariantType() if field.name in TEXT_FIELDS else field.dataType
+    return T.VariantType() if isinstance(field.dataType, T.StringType) else field.dataType
 
 
-# In a command, timestamps are epoch seconds and tags a nested JSON object (kept as its JSON text).
-# Text fields keep their JSON type until it is checked: a string column would take any value as text.
+# In a command, timestamps are epoch seconds and tags a nested JSON object, or a string that holds other text.
+# Text fields and tags keep their JSON type until it is checked: a string column would take any value as text.
 COMMAND_SCHEMA = T.StructType([T.StructField("insert", T.StructType([
     T.StructField("index", T.StringType()),
     T.StructField("id", T.LongType()),
@@ -45,13 +47,28 @@ def _checked_text(name: str) -> Column:
             .when(kind == "STRING", F.variant_get(F.col(name), "$", "string")).otherwise(wrong))
 
 
+def _checked_tags() -> Column:
+    """The tags as text; a JSON value that is neither an object nor a string nor null fails the job."""
+    kind = F.schema_of_variant(F.col("tags"))
+    return F.when(kind.startswith("OBJECT"), F.to_json("tags")).otherwise(_checked_text("tags"))
+
+
+def _checked_decimal(field: T.StructField) -> Column:
+    """The number with its declared places; one with more of them fails the job."""
+    declared = F.col(field.name).cast(field.dataType)
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name} has too many places: "), F.col(field.name))).cast(field.dataType)
+    return F.when(F.col(field.name).isNull() | (declared == F.col(field.name)), declared).otherwise(wrong)
+
+
 def read_bulk_commands(spark: SparkSession, path: str) -> DataFrame:
     """Documents of the insert commands under ``path``, in the catalogue's column types."""
     raw = (spark.read.schema(COMMAND_SCHEMA).option("mode", "FAILFAST")
            .option("columnNameOfCorruptRecord", "_corrupt").json(path))
     docs = raw.select(F.col("insert.id").alias("id"), "insert.doc.*", F.col("insert.index").alias("_index"))
     created = F.timestamp_micros((F.col("created_at") * F.lit(1_000_000)).cast("long"))
-    return docs.withColumns({"created_at": created} | {name: _checked_text(name) for name in TEXT_FIELDS})
+    decimals = {f.name: _checked_decimal(f) for f in DOC_FIELDS if isinstance(f.dataType, T.DecimalType)}
+    return docs.withColumns({"created_at": created, "tags": _checked_tags()} | decimals
+                            | {name: _checked_text(name) for name in TEXT_FIELDS})
 
 
 def load_bulk(spark: SparkSession, path: str, out: str, batch_documents: int = BATCH_DOCUMENTS) -> DataFrame:

@@ -80,3 +80,16 @@ def test_stored_tables_are_rebuilt_when_files_change(spark, tmp_path):
                                       (shop.products_bought_together, shop.PRODUCTS_BOUGHT_TOGETHER_SQL)])
 def test_reports_match_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), duck(sf_small), sql)
+
+
+@pytest.mark.parametrize("doc", ['"tags": 5', '"tags": ["a"]', '"price": 12.345', '"title": 7', '"rating": 4.123'])
+def test_a_value_of_the_wrong_type_fails_the_bulk_load(spark, tmp_path, doc):
+    from shoplens.sources.bulk import load_bulk
+    # made-up commands: a good line and one with a value that its column cannot hold
+    (tmp_path / "commands.json").write_text(
+        '{"insert": {"index": "p", "id": 1, "doc": {"title": "a", "price": 10.5, "tags": {"b": [1, null]}}}}\n')
+    row = load_bulk(spark, str(tmp_path / "commands.json"), str(tmp_path / "good")).first()
+    assert (row.title, str(row.price), row.tags) == ("a", "10.50", '{"b":[1,null]}')
+    (tmp_path / "commands.json").write_text(f'{{"insert": {{"index": "p", "id": 2, "doc": {{{doc}}}}}}}\n')
+    with pytest.raises(Exception):
+        load_bulk(spark, str(tmp_path / "commands.json"), str(tmp_path / "bad")).collect()
