@@ -84,7 +84,3 @@ def table_fingerprint(df: DataFrame, cols: list[str]) -> DataFrame:
 def spread_randomly(df: DataFrame, n: int, seed: int = 17, col: str = "shard") -> DataFrame:
     """Send every row to one of ``n`` shards chosen at random, ignoring its values."""
     return df.withColumn(col, (F.floor(F.rand(seed) * F.lit(n)) + 1).cast("int"))
-
-
-def shard_rule(key: Column, n: int) -> Column:
-    return shard_of(key, n)
