@@ -346,6 +346,30 @@ def best_per_group(df: DataFrame, group: str, k: int, *order: Column) -> DataFra
     return ranked.where(F.col("position") <= k)
 
 
+# ------------------------------------------------------------------ search texts in URLs
+
+# Percent escapes that make up one well-formed UTF-8 character, by its number of bytes.
+_NEXT = "%[89AB][0-9A-F]"
+_ESCAPED_CHARACTER = "|".join([
+    "%[0-7][0-9A-F]",
+    f"%(?:C[2-9A-F]|D[0-9A-F]){_NEXT}",
+    f"%(?:E0%[AB][0-9A-F]|E[1-9A-CEF]{_NEXT}|ED%[89][0-9A-F]){_NEXT}",
+    f"%(?:F0%[9AB][0-9A-F]|F[1-3]{_NEXT}|F4%8[0-9A-F]){_NEXT}{_NEXT}"])
+
+
+def decode_url_text(text: Column) -> Column:
+    """A parameter's value as typed: '+' is a space, escapes are UTF-8, and broken escapes stay as written."""
+    pieces = F.regexp_extract_all(F.translate(text, "+", " "), F.lit(rf"(?i)(?:{_ESCAPED_CHARACTER})+|[^%]+|%"), 0)
+    escaped = lambda piece: piece.startswith("%") & (F.length(piece) > 1)
+    return F.array_join(F.transform(pieces, lambda piece: F.when(
+        escaped(piece), F.decode(F.unhex(F.replace(piece, F.lit("%"), F.lit(""))), "UTF-8")).otherwise(piece)), "")
+
+
+def normal_query(text: Column) -> Column:
+    """The kept tokens of a search text, in order, joined by one space."""
+    return F.array_join(F.filter(token_array(text), lambda t: F.length(t) >= MIN_TOKEN_LENGTH), " ")
+
+
 # ------------------------------------------------------------------ completions
 
 def completions(tokens: DataFrame, k: int = 10, least_length: int = 2) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.functions.hashing import series_shard_of, shard_of
+from shoplens.functions.timefn import utc_date, year_month
 from shoplens.operators import clickstream as cs
-from shoplens.operators import sharding
+from shoplens.operators import sharding, visits
 from shoplens.session import shuffle_partitions, work_path
 from shoplens.streaming.ingest import file_stream, run_to_sink
 from shoplens.tables import read_output, read_table, table_path, with_fields
@@ -65,6 +66,35 @@ LEFT JOIN v ON v.user_id = u.user_id LEFT JOIN a ON a.user_id = u.user_id LEFT J
 GROUP BY 1
 """
 
+BUILD_VISITS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM clickstream),
+gaps AS (SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS before FROM c),
+numbered AS (
+  SELECT *, count(*) FILTER (before IS NULL OR event_time > before + INTERVAL 30 MINUTE)
+         OVER (PARTITION BY user_id ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS visit FROM gaps)
+SELECT user_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS clicks,
+       count(DISTINCT page_url) AS pages, arg_min(page_url, (event_time, page_url)) AS entry_page,
+       arg_min(page_url, (-epoch_us(event_time), page_url)) AS exit_page,
+       bool_or(lower(event_type) = 'checkout') AS checked_out
+FROM numbered GROUP BY user_id, visit
+"""
+
+CAMPAIGN_CHECKOUTS_SQL = """
+WITH c AS (
+  SELECT *, nullif(lower(regexp_extract(page_url, '[?&]utm_campaign=([^?&#]*)', 1, 'i')), '') AS campaign
+  FROM (SELECT DISTINCT * FROM clickstream)),
+told AS (SELECT user_id, event_time, min(campaign) AS campaign FROM c WHERE campaign IS NOT NULL GROUP BY 1, 2),
+credited AS (
+  SELECT told.campaign, c.user_id FROM c ASOF LEFT JOIN told
+  ON c.user_id = told.user_id AND c.event_time >= told.event_time WHERE lower(c.event_type) = 'checkout'),
+both_kinds AS (
+  SELECT campaign, user_id, 1 AS click FROM c WHERE campaign IS NOT NULL
+  UNION ALL SELECT campaign, user_id, 0 FROM credited)
+SELECT campaign, count(*) FILTER (click = 1) AS clicks, count(DISTINCT user_id) FILTER (click = 1) AS users,
+       count(*) FILTER (click = 0) AS checkouts, count(DISTINCT user_id) FILTER (click = 0) AS buyers
+FROM both_kinds GROUP BY 1
+"""
+
 
 USER_SLICES = 8  # buckets over which the clicks of one user can spread
 
@@ -108,6 +138,20 @@ def checkout_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cs.checkout_funnel(_clicks(spark, sf_dir), read_table(spark, sf_dir, "user_segments"))
 
 
+def build_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whole job: the clickstream cut into visits, stored by the month in which they began."""
+    out = work_path(spark, "visits")
+    found = visits.visits(_clicks(spark, sf_dir))
+    by_month = found.withColumn("ym", year_month(utc_date(F.col("started_at"))))
+    by_month.hint("rebalance", "ym").write.partitionBy("ym").parquet(out)
+    return spark.read.schema(by_month.schema).parquet(out).select(found.columns)
+
+
+def campaign_checkouts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clicks and credited checkouts of every marketing campaign."""
+    return visits.campaign_checkouts(_clicks(spark, sf_dir))
+
+
 def assign_user_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard of every distinct user for three shards."""
     users = _clicks(spark, sf_dir).select("user_id").distinct()

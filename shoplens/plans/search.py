@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.operators import changes
 from shoplens.operators import search as fts
+from shoplens.operators import visits
+from shoplens.operators.history import document_history
 from shoplens.operators.ordering import top_k
 from shoplens.session import work_path
 from shoplens.sources.buckets import buckets_for, read_buckets, touched_buckets, write_buckets
@@ -66,6 +68,19 @@ UNION ALL
 SELECT {_DOC_LIST} FROM latest WHERE op IN ('insert', 'replace')
 """
 
+CATALOG_HISTORY_SQL = f"""
+WITH steps AS (
+  SELECT NULL::BIGINT AS change_id, NULL::TIMESTAMPTZ AS changed_at, 'insert' AS op, {_DOC_LIST} FROM catalog_products
+  UNION ALL
+  SELECT change_id, changed_at, op, {_DOC_LIST} FROM catalog_changes WHERE op IN ('insert', 'replace', 'delete')),
+numbered AS (
+  SELECT *, count(*) FILTER (op <> 'delete') OVER w AS version, lead(changed_at) OVER w AS valid_to
+  FROM steps WINDOW w AS (PARTITION BY id ORDER BY change_id NULLS FIRST))
+SELECT id, CAST(version AS INTEGER) AS version, changed_at AS valid_from, valid_to,
+       {_DOC_LIST.removeprefix("id, ")}
+FROM numbered WHERE op <> 'delete'
+"""
+
 
 def _catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "catalog_products")
@@ -392,6 +407,25 @@ def saved_search_results(spark: SparkSession, sf_dir: str) -> DataFrame:
         "query_id", "position", "id", "weight", "user_id", "channel")
 
 
+def search_demand_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What shoppers search for, how often they then view a product, and how many products hold all its words.
+
+    Searches without words form the row with an empty query.
+    """
+    out = work_path(spark, "search-demand")
+    typed = visits.searches(read_table(spark, sf_dir, "clickstream"))
+    asked = typed.withColumn("query", fts.normal_query(fts.decode_url_text(F.col("text")))).groupBy("query", "user_id").agg(
+        F.sum("searches").alias("searches"), F.sum("followed").alias("followed"))
+    asked = asked.groupBy("query").agg(F.sum("searches").alias("searches"), F.count("*").alias("users"), F.sum("followed").alias("followed"))
+    asked.write.parquet(out)
+    asked = spark.read.schema(asked.schema).parquet(out)
+    queries = asked.select(F.col("query").alias("query_id"), F.lit(None).cast("string").alias("field"), F.array("query").alias("terms"))
+    postings = spark.read.schema(schemas.POSTINGS).parquet(f"{_index(spark, sf_dir)}/postings")
+    offered = percolate(postings, queries).groupBy(F.col("query_id").alias("query")).agg(F.count("*").alias("products"))
+    return asked.join(offered, "query", "left").select(
+        "query", "searches", "users", "followed", F.coalesce("products", F.lit(0)).cast("long").alias("products"))
+
+
 def build_autocomplete(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole job: store the ten commonest words for every beginning of a catalogue word, sorted by beginning."""
     out = work_path(spark, "autocomplete")
@@ -415,6 +449,14 @@ def apply_catalog_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/catalog").select(*DOC_COLUMNS)
 
 
+def catalog_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whole job: store every version of each catalogue document with the time in which it was valid."""
+    out = work_path(spark, "catalog-history")
+    history = document_history(_catalog(spark, sf_dir), read_table(spark, sf_dir, "catalog_changes"))
+    history.write.parquet(out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
 def updated_statistics(stats: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """Term statistics after removing and adding postings, without rescanning the index."""
     def signed(p: DataFrame, sign: int) -> DataFrame:

@@ -19,6 +19,7 @@ from shoplens import schemas
 from shoplens.functions.timefn import month_start, utc_midnight, year_month
 from shoplens.operators import changes, integrity, lookups
 from shoplens.operators import normalize as nf
+from shoplens.operators.accounts import linked_accounts
 from shoplens.operators.ordering import top_k
 from shoplens.plans import sales
 from shoplens.session import work_path
@@ -323,6 +324,11 @@ def merge_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nf.merge_lines(nf.unpack_lines(nf.valid_rows(_raw(spark, sf_dir))))
 
 
+def link_customer_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whole job: the customer accounts of the order export that belong together by email or phone."""
+    return linked_accounts(read_table(spark, sf_dir, "orders_raw"))
+
+
 def dependency_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keys of the 1NF lines holding several distinct values of a dependent column."""
     return nf.dependency_anomalies(nf.unpack_lines(nf.valid_rows(_raw(spark, sf_dir))), DEPENDENCIES)

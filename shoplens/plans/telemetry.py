@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from shoplens import schemas
 from shoplens.functions.timefn import epoch_seconds, utc_date, utc_instant, year_month
 from shoplens.operators import telemetry
+from shoplens.operators.outages import outages, with_others_silent
 from shoplens.session import work_path
 from shoplens.sources.files import export_report
 from shoplens.streaming.ingest import file_stream, run_batches, sorted_batch_writer
@@ -60,6 +61,16 @@ SELECT *, CAST(year(timestamp AT TIME ZONE 'UTC') * 100 + month(timestamp AT TIM
 FROM host_metrics
 """
 
+HOST_OUTAGES_SQL = """
+WITH reports AS (SELECT DISTINCT host, timestamp AS last_seen FROM host_metrics),
+gaps AS (SELECT *, lead(last_seen) OVER (PARTITION BY host ORDER BY last_seen) AS back_at,
+                max(last_seen) OVER () AS latest FROM reports),
+o AS (SELECT *, coalesce(back_at, latest) AS until FROM gaps WHERE coalesce(back_at, latest) > last_seen + INTERVAL 5 MINUTE)
+SELECT a.host, a.last_seen, any_value(a.back_at) AS back_at, count(DISTINCT b.host) AS others_silent
+FROM o a LEFT JOIN o b ON a.host <> b.host AND a.last_seen < b.until AND b.last_seen < a.until
+GROUP BY 1, 2
+"""
+
 SKETCHES = "metric_name string, samples long, values long, total double, sketch binary, hour int"
 
 
@@ -117,6 +128,11 @@ def counter_rate_by_instance(spark: SparkSession, sf_dir: str) -> DataFrame:
                                   epoch_seconds(GRID_START) * 1_000_000, GRID_POINTS)
 
 
+def host_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When hosts stopped reporting for over five minutes, and how many others were silent meanwhile."""
+    return with_others_silent(outages(_metrics(spark, sf_dir))).select("host", "last_seen", "back_at", "others_silent")
+
+
 def load_metrics_to(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Stream sample files under ``source`` into ``root/table``, partitioned by month and sorted by series.
 
