@@ -22,18 +22,21 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.group import GroupedData
 
-from shoplens.functions import stemmers
+from shoplens.functions import matching, stemmers
+from shoplens.functions.matching import BM25_B, BM25_K1, all_matches, best_matches
 from shoplens.functions.stemmers import stem_series, stem_token
 
-# Ship the stemmers to Python workers with the UDF itself, so executors need
+# Ship these helpers to Python workers with the UDF itself, so executors need
 # no installed copy of this package.
 cloudpickle.register_pickle_by_value(stemmers)
+cloudpickle.register_pickle_by_value(matching)
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 MIN_TOKEN_LENGTH = 2
-BM25_K1 = 1.2
-BM25_B = 0.75
+#: Postings in a block of documents and saved queries in a share that meet in one group, about, and the fewest blocks.
+BLOCK_POSTINGS, SHARE_SEARCHES, LEAST_BLOCKS = 1_000_000, 50_000, 16
 
 # Named character references decoded when stripping markup (&nbsp; becomes a plain space).
 NAMED_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": " ",
@@ -270,6 +273,10 @@ def _longest_run(hits: Column) -> Column:
     return F.aggregate(places, none, extend, lambda run: run["longest"])
 
 
+def _idf(holding: Column, documents: Column) -> Column:
+    return F.log(1 + (documents - holding + 0.5) / (holding + 0.5))
+
+
 def _bm25(hits: Column, n_terms: Column, length: Column, documents: Column, mean_length: Column) -> Column:
     """BM25 of one document over both fields as one text.
 
@@ -279,8 +286,7 @@ def _bm25(hits: Column, n_terms: Column, length: Column, documents: Column, mean
     def part(number: Column) -> Column:
         own = F.filter(hits, lambda h: h["number"] == number)
         tf = F.aggregate(own, F.lit(0), lambda total, h: total + h["tf"])
-        idf = F.log(1 + (documents - own[0]["docs"] + 0.5) / (own[0]["docs"] + 0.5))
-        return idf * tf * (BM25_K1 + 1) / (tf + BM25_K1 * (1 - BM25_B + BM25_B * length / mean_length))
+        return _idf(own[0]["docs"], documents) * tf * (BM25_K1 + 1) / (tf + BM25_K1 * (1 - BM25_B + BM25_B * length / mean_length))
     return F.aggregate(F.sequence(F.lit(0), n_terms - 1), F.lit(0.0), lambda total, number: total + part(number))
 
 
@@ -309,32 +315,61 @@ def weighted_matches(hits: DataFrame, lengths: DataFrame, corpus: DataFrame, key
 
 # ------------------------------------------------------------------ saved queries
 
-def saved_query_terms(saved: DataFrame) -> DataFrame:
-    """(query_id, within, term, number, n_terms): the distinct stems of every saved query, numbered by first place.
+def saved_query_stems(saved: DataFrame) -> DataFrame:
+    """(query_id, within, term, first): the distinct stems of every saved query with their first place.
 
     Each entry of ``terms`` is analysed like a field; a query without stems has no row.
     """
     entries = saved.select("query_id", F.col("field").alias("within"), F.posexplode("terms").alias("_entry", "text"))
     tokens = entries.select("query_id", "within", "_entry", F.posexplode(token_array(F.col("text"))).alias("_p", "token")).where(
         F.length("token") >= MIN_TOKEN_LENGTH)
-    stems = tokens.join(stem_vocabulary(tokens), "token").groupBy("query_id", "within", F.col("stem").alias("term")).agg(
-        F.min(F.struct("_entry", "_p")).alias("_first"))
-    query = Window.partitionBy("query_id")
-    return stems.select("query_id", "within", "term", (F.row_number().over(query.orderBy("_first")) - 1).alias("number"),
-                        F.count("*").over(query).cast("int").alias("n_terms"))
+    return tokens.join(stem_vocabulary(tokens), "token").groupBy("query_id", "within", F.col("stem").alias("term")).agg(
+        F.min(F.struct("_entry", "_p")).alias("first"))
 
 
-def saved_query_hits(postings: DataFrame, terms: DataFrame, statistics: DataFrame) -> DataFrame:
-    """Postings of all terms of every saved query, in the documents that hold its rarest term.
+def _by_parts(postings: DataFrame, key: Sequence[str], searches: DataFrame, n_searches: int) -> GroupedData:
+    """Every part of the documents together with every part of the searches, as :mod:`shoplens.functions.matching` takes them.
 
-    The result is what :func:`weighted_matches` takes, with the key ``query_id``.
+    What is shuffled grows with the documents and with the searches, but not with the
+    matches, and no group holds more than one part of each.
+    """
+    blocks = max(LEAST_BLOCKS, -(-postings.count() // BLOCK_POSTINGS))
+    shares = max(1, -(-n_searches // SHARE_SEARCHES))
+    others = [c for c in ("tf", "positions") if c in postings.columns]
+    held = postings.where(F.col(key[0]).isNotNull()).select(
+        F.pmod(F.xxhash64(key[0]), F.lit(blocks)).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
+        F.struct(*key).alias("document"), "term", "field", *others)
+    asked = searches.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+                            F.pmod(F.xxhash64("search"), F.lit(shares)).cast("int").alias("share"), "*")
+    return held.unionByName(asked, allowMissingColumns=True).groupBy("block", "share")
+
+
+def saved_query_matches(postings: DataFrame, saved: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """Every saved query with every document that satisfies it: the query without ``field`` and ``terms``, and ``key``.
+
+    ``key`` names columns of the postings, first the document's number.  The postings
+    are read twice; callers that can release them afterwards should pass them persisted.
     """
-    counted = terms.join(statistics.select("term", "docs"), "term", "left").withColumn("docs", F.coalesce("docs", F.lit(0)))
-    rarest = counted.groupBy("query_id", "within").agg(F.min(F.struct("docs", "term")).alias("_rarest")).select(
-        "query_id", "within", F.col("_rarest.term").alias("term"))
-    candidates = rarest.join(postings.select("term", "id", "field"), "term").where(
-        F.col("within").isNull() | (F.col("within") == F.col("field"))).select("query_id", "id").distinct()
-    return candidates.join(counted, "query_id").join(postings, ["term", "id"])
+    wanted = saved_query_stems(saved).groupBy("query_id", "within").agg(F.collect_list("term").alias("terms"))
+    carried = [c for c in saved.columns if c not in ("field", "terms")]
+    searches = wanted.join(saved.select(*carried), "query_id").select(F.struct(*carried).alias("search"), "within", "terms")
+    parts = _by_parts(postings.select(*key, "term", "field"), key, searches, saved.count())
+    schema = T.StructType([searches.schema["search"], T.StructField("documents", T.ArrayType(postings.select(*key).schema))])
+    return parts.applyInArrow(all_matches, schema).select("search.*", F.explode("documents").alias("_d")).select(*carried, "_d.*")
+
+
+def best_for_saved_queries(postings: DataFrame, saved: DataFrame, statistics: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+    """(query_id, id, weight, position): the ``k`` best documents of every saved query, weighed as in :func:`weighted_matches`."""
+    stems = saved_query_stems(saved).join(statistics.select("term", "docs"), "term", "left").crossJoin(F.broadcast(corpus))
+    idf = _idf(F.coalesce("docs", F.lit(0)), F.col("documents"))
+    searches = stems.groupBy(F.struct("query_id").alias("search"), "within", "mean_length").agg(
+        F.array_sort(F.collect_list(F.struct("first", "term", idf.alias("idf")))).alias("_t")).select(
+        "search", "within", "mean_length", F.col("_t.term").alias("terms"), F.col("_t.idf").alias("idf"))
+    parts = _by_parts(postings, ["id"], searches, saved.count())
+    schema = T.StructType([searches.schema["search"], T.StructField("document", postings.select("id").schema),
+                           T.StructField("weight", T.LongType())])
+    best = parts.applyInArrow(best_matches(k), schema)
+    return best_per_group(best.select("search.query_id", "document.id", "weight"), "query_id", k, F.col("weight").desc(), F.col("id"))
 
 
 def best_per_group(df: DataFrame, group: str, k: int, *order: Column) -> DataFrame:

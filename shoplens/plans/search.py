@@ -400,9 +400,7 @@ def saved_search_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     saved, index = read_table(spark, sf_dir, "saved_queries"), _index(spark, sf_dir)
     postings = spark.read.schema(schemas.POSTINGS).parquet(f"{index}/postings")
     statistics = spark.read.schema(STATISTICS).parquet(f"{index}/terms")
-    hits = fts.saved_query_hits(postings, fts.saved_query_terms(saved), statistics)
-    weighed = fts.weighted_matches(hits, *_corpus_statistics(spark, index), keys=["query_id"])
-    best = fts.best_per_group(weighed, "query_id", DIGEST_SIZE, F.col("weight").desc(), F.col("id"))
+    best = fts.best_for_saved_queries(postings, saved, statistics, _corpus_statistics(spark, index)[1], DIGEST_SIZE)
     return best.join(saved.select("query_id", "user_id", "channel"), "query_id").select(
         "query_id", "position", "id", "weight", "user_id", "channel")
 

@@ -32,6 +32,54 @@ def test_saved_search_results(spark, catalog):
     assert "WindowGroupLimit" in got._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffled_rows(df):
+    """Rows that all shuffles of a query wrote."""
+    df.collect()
+    todo, total = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        elif "QueryStage" in node.nodeName():
+            todo.append(node.plan())
+        else:
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+            if node.nodeName() == "Exchange":
+                total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
+@pytest.fixture(scope="module")
+def popular(spark):
+    """Made-up postings of 1,500 documents that all hold the one word that 150 users search for."""
+    postings = spark.range(1500).selectExpr("'router' term", "id", "'title' field", "1 tf", "array(1) positions")
+    saved = spark.range(150).selectExpr("id query_id", "'title' field", "array('Router', ' router') terms", "id + 7 user_id", "'email' channel")
+    return postings, saved
+
+
+def test_best_documents_are_found_without_shuffling_matches(spark, popular):
+    postings, saved = popular
+    statistics = spark.createDataFrame([("router", 1500)], "term string, docs long")
+    corpus = spark.createDataFrame([(1500, 1.0)], "documents long, mean_length double")
+    best = fts.best_for_saved_queries(postings, saved, statistics, corpus, 10)
+    assert _shuffled_rows(best) < 1500 * 150 / 4
+    assert {(r.query_id, r.position, r.id) for r in best.collect()} == {(q, i + 1, i) for q in range(150) for i in range(10)}
+
+
+def test_saved_queries_are_matched_without_shuffling_matches(popular):
+    postings, saved = popular
+    found = fts.saved_query_matches(postings, saved)
+    assert _shuffled_rows(found) < 1500 * 150 / 4
+    assert found.where("user_id = query_id + 7 and channel = 'email'").distinct().count() == 1500 * 150
+
+
+def test_parts_of_documents_and_searches_lose_no_match(popular, monkeypatch):
+    monkeypatch.setattr(fts, "BLOCK_POSTINGS", 70)
+    monkeypatch.setattr(fts, "SHARE_SEARCHES", 40)
+    postings, saved = popular
+    assert fts.saved_query_matches(postings, saved).distinct().count() == 1500 * 150
+
+
 def test_completions(spark, catalog):
     folder, docs = catalog
     counts = Counter(t for d in docs for t in {t for text in ref.fields(d).values() for _, t in ref.tokens(text)})
