@@ -390,9 +390,7 @@ def percolate_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each product, the saved queries it satisfies, with their user and channel."""
     saved = read_table(spark, sf_dir, "saved_queries")
     postings = spark.read.schema(schemas.POSTINGS).parquet(f"{_index(spark, sf_dir)}/postings")
-    hits = percolate(postings, saved)
-    return hits.join(saved.select("query_id", "user_id", "channel"), "query_id").select(
-        "query_id", "id", "user_id", "channel")
+    return fts.saved_query_matches(postings, saved).select("query_id", "id", "user_id", "channel")
 
 
 def saved_search_results(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -419,7 +417,7 @@ def search_demand_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     asked = spark.read.schema(asked.schema).parquet(out)
     queries = asked.select(F.col("query").alias("query_id"), F.lit(None).cast("string").alias("field"), F.array("query").alias("terms"))
     postings = spark.read.schema(schemas.POSTINGS).parquet(f"{_index(spark, sf_dir)}/postings")
-    offered = percolate(postings, queries).groupBy(F.col("query_id").alias("query")).agg(F.count("*").alias("products"))
+    offered = fts.saved_query_matches(postings, queries).groupBy(F.col("query_id").alias("query")).agg(F.count("*").alias("products"))
     return asked.join(offered, "query", "left").select(
         "query", "searches", "users", "followed", F.coalesce("products", F.lit(0)).cast("long").alias("products"))
 
