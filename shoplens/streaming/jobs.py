@@ -17,7 +17,7 @@ from shoplens import schemas
 from shoplens.operators import rollup
 from shoplens.operators import search as fts
 from shoplens.sources.buckets import buckets_for, read_buckets, touched_buckets, write_buckets
-from shoplens.streaming.ingest import file_stream, run_batches
+from shoplens.streaming.ingest import FILES_PER_BATCH, file_stream, run_batches
 
 DOC_COLUMNS = schemas.DOCUMENT_COLUMNS
 
@@ -81,13 +81,17 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def stream_catalog(spark: SparkSession, docs: DataFrame, source: str, root: str) -> DataFrame:
+def stream_catalog(spark: SparkSession, docs: DataFrame, source: str, root: str,
+                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Apply catalogue changes arriving as files, batch by batch, keeping the postings current.
 
     State and postings are Parquet tables in buckets of ids (see
     :mod:`shoplens.sources.buckets`); a batch rewrites only the buckets that hold an
-    id it changes.  A batch that is repeated after a stop finds its changes applied
-    and writes the postings of its ids again, so both tables end up the same.
+    id it changes.  A few hundred changes touch most buckets, so a backlog of files is
+    taken together, up to ``files_per_batch``, instead of rewriting the tables for each
+    file; the highest change_id of an id decides either way.  A batch that is repeated
+    after a stop finds its changes applied and writes the postings of its ids again, so
+    both tables end up the same.
     Returns the final catalogue, one row per live id.
     """
     state_dir, postings_dir, layout = f"{root}/state", f"{root}/postings", f"{root}/layout"
@@ -109,7 +113,7 @@ def stream_catalog(spark: SparkSession, docs: DataFrame, source: str, root: str)
         kept = read_buckets(spark, postings_dir, schemas.POSTINGS, touched).join(ids, "id", "left_anti")
         write_buckets(kept.select(*fresh.columns).unionByName(fresh), postings_dir, n, touched)
 
-    stream = file_stream(spark, source, schemas.CATALOG_CHANGES, files_per_batch=1)
+    stream = file_stream(spark, source, schemas.CATALOG_CHANGES, files_per_batch=files_per_batch)
     run_batches(stream, handle, f"{root}/checkpoint")
     return read_buckets(spark, state_dir, STATE_SCHEMA).where(~F.col("_deleted")).select(*DOC_COLUMNS)
 

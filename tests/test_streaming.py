@@ -45,7 +45,7 @@ def test_stream_catalog_equals_batch(spark, sf_mid, tmp_path):
     _flatten_dirs(spark, parts, src)
     docs = spark.read.schema(schemas.CATALOG_PRODUCTS).parquet(f"{sf_mid}/catalog_products.parquet")
     root = str(tmp_path / "catalog")
-    got = jobs.stream_catalog(spark, docs, src, root)
+    got = jobs.stream_catalog(spark, docs, src, root, files_per_batch=1)
     assert_same(got, duck(sf_mid), search.APPLY_CATALOG_CHANGES_SQL)
     # the postings kept by the stream equal a rebuild over the final catalogue
     from shoplens.operators import search as fts
@@ -55,6 +55,27 @@ def test_stream_catalog_equals_batch(spark, sf_mid, tmp_path):
     assert rows_of_spark(kept.select(*cols)) == rows_of_spark(rebuilt.select(*cols))
 
 
+def _batches(root) -> int:
+    return len([p for p in (root / "checkpoint" / "commits").iterdir() if p.name.isdigit()])
+
+
+def _changes_in_files(spark, folder: str, n: int) -> None:
+    """Made-up changes: one document inserted by every file."""
+    columns = ["cast(id + 1 as long) change_id", "cast(id + 1 as int) batch_id", "timestamp'2026-01-01' changed_at", "'insert' op", "id",
+               "concat('Router ', id) title", "'quiet' description", "'routers' category", "null brand", "1 price", "null rating",
+               "0 reviews_count", "true in_stock", "'{}' tags", "timestamp'2026-01-01' created_at"]
+    rows = spark.range(0, n, 1, n).selectExpr(*columns)
+    types = {f.name: f.dataType for f in schemas.CATALOG_CHANGES}
+    rows.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()]).write.parquet(folder)
+
+
+def test_backlog_of_catalog_changes_is_one_batch(spark, tmp_path):
+    _changes_in_files(spark, str(tmp_path / "src"), 6)
+    docs = spark.createDataFrame([], schemas.CATALOG_PRODUCTS)
+    got = jobs.stream_catalog(spark, docs, str(tmp_path / "src"), str(tmp_path / "out"))
+    assert {r.id for r in got.collect()} == set(range(6)) and _batches(tmp_path / "out") == 1
+
+
 def test_catalog_state_ignores_older_replays(spark, sf_mid):
     docs = spark.read.schema(schemas.CATALOG_PRODUCTS).parquet(f"{sf_mid}/catalog_products.parquet")
     chg = spark.read.schema(schemas.CATALOG_CHANGES).parquet(f"{sf_mid}/catalog_changes.parquet")
