@@ -350,42 +350,6 @@ def json_containment_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.where(fts.json_contains(F.col("tags"), CONTAINMENT_FRAGMENT)).select("id", "tags")
 
 
-def query_stems(saved: DataFrame) -> DataFrame:
-    """(query_id, field, stem) for every stem of every saved query's terms, each term analysed as a field."""
-    per_term = saved.select("query_id", "field", F.explode("terms").alias("text"))
-    toks = per_term.select("query_id", "field", F.explode(fts.token_array(F.col("text"))).alias("token")).where(
-        F.length("token") >= fts.MIN_TOKEN_LENGTH)
-    vocab = fts.stem_vocabulary(toks)
-    return toks.join(vocab, "token").select("query_id", "field", "stem").distinct()
-
-
-def percolate(postings: DataFrame, saved: DataFrame, key: str = "id") -> DataFrame:
-    """(query_id, key) for every saved query a document satisfies.
-
-    Each query is anchored on its rarest stem, so candidates are only the
-    documents holding that stem; the other stems are then checked with
-    equi-joins on (stem, document).  Queries without stems match nothing.
-    The postings feed three branches (document frequencies, candidates and
-    checks); callers that can release them afterwards should pass them
-    persisted.
-    """
-    stems = query_stems(saved)
-    need = stems.groupBy("query_id").agg(F.count(F.lit(1)).alias("_need"))
-    df = postings.groupBy("term").agg(F.countDistinct(key).alias("_df"))
-    ranked = stems.join(df, stems["stem"] == df["term"], "left").select(
-        "query_id", "field", "stem", F.coalesce(F.col("_df"), F.lit(0)).alias("_df"))
-    anchor = ranked.groupBy("query_id", "field").agg(
-        F.min(F.struct("_df", "stem")).alias("_a")).select("query_id", F.col("field").alias("qfield"),
-                                                           F.col("_a.stem").alias("term"))
-    cand = anchor.join(postings.select("term", key, F.col("field").alias("pfield")), "term").where(
-        F.col("qfield").isNull() | (F.col("qfield") == F.col("pfield"))).select("query_id", "qfield", key).distinct()
-    check = cand.join(stems.select("query_id", F.col("stem").alias("term")), "query_id")
-    present = check.join(postings.select("term", key, F.col("field").alias("pfield")), ["term", key]).where(
-        F.col("qfield").isNull() | (F.col("qfield") == F.col("pfield")))
-    found = present.groupBy("query_id", key).agg(F.countDistinct("term").alias("_have"))
-    return found.join(need, "query_id").where(F.col("_have") == F.col("_need")).select("query_id", key)
-
-
 def percolate_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each product, the saved queries it satisfies, with their user and channel."""
     saved = read_table(spark, sf_dir, "saved_queries")
@@ -519,4 +483,4 @@ def stream_percolate_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts for saved queries as inserted or replaced documents arrive."""
     root = work_path(spark, "alerts-stream")
     saved = read_table(spark, sf_dir, "saved_queries")
-    return stream_alerts(spark, saved, table_path(sf_dir, "catalog_changes"), root, percolate)
+    return stream_alerts(spark, saved, table_path(sf_dir, "catalog_changes"), root)

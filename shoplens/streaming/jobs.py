@@ -127,25 +127,25 @@ def current_postings(spark: SparkSession, root: str) -> DataFrame:
 ALERT_SCHEMA = "change_id long, query_id long, id long, user_id long, channel string"
 
 
-def stream_alerts(spark: SparkSession, saved: DataFrame, source: str, root: str, percolate) -> DataFrame:
+def stream_alerts(spark: SparkSession, saved: DataFrame, source: str, root: str,
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Check every inserted or replaced document arriving as a change against the saved queries.
 
     Alerts of batch b go to ``alerts/batch=b`` and replace it on replay, so a
-    restart neither loses nor repeats alerts.  ``percolate(postings, saved)``
-    returns (query_id, id) matches for postings keyed by ``id``.
+    restart neither loses nor repeats alerts.  Every batch reads all saved queries, so a
+    backlog of files is taken together, up to ``files_per_batch``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = batch.where(F.col("op").isin("insert", "replace"))
         keyed = docs.select(F.col("change_id").alias("id"), "title", "description")
-        postings = fts.Corpus.of(keyed).postings.persist(StorageLevel.MEMORY_AND_DISK)
-        hits = percolate(postings, saved).withColumnRenamed("id", "change_id")
-        alerts = (hits.join(docs.select("change_id", "id"), "change_id")
-                  .join(saved.select("query_id", "user_id", "channel"), "query_id")
-                  .select("change_id", "query_id", "id", "user_id", "channel"))
+        postings = fts.Corpus.of(keyed).postings.select(F.col("id").alias("change_id"), "term", "field").join(
+            docs.select("change_id", "id"), "change_id").persist(StorageLevel.MEMORY_AND_DISK)
+        alerts = fts.saved_query_matches(postings, saved, ["change_id", "id"]).select(
+            "change_id", "query_id", "id", "user_id", "channel")
         alerts.write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
         postings.unpersist()
 
-    stream = file_stream(spark, source, schemas.CATALOG_CHANGES, files_per_batch=1)
+    stream = file_stream(spark, source, schemas.CATALOG_CHANGES, files_per_batch=files_per_batch)
     run_batches(stream, handle, f"{root}/checkpoint")
     if not _path_exists(spark, f"{root}/alerts"):
         return spark.createDataFrame([], ALERT_SCHEMA)

@@ -76,6 +76,14 @@ def test_backlog_of_catalog_changes_is_one_batch(spark, tmp_path):
     assert {r.id for r in got.collect()} == set(range(6)) and _batches(tmp_path / "out") == 1
 
 
+def test_backlog_of_alerts_is_one_batch(spark, tmp_path):
+    _changes_in_files(spark, str(tmp_path / "src"), 6)
+    saved = spark.createDataFrame([(1, None, ["routers"], 5, "email")], schemas.SAVED_QUERIES)
+    got = jobs.stream_alerts(spark, saved, str(tmp_path / "src"), str(tmp_path / "out"))
+    assert {(r.change_id, r.id, r.user_id) for r in got.collect()} == {(i + 1, i, 5) for i in range(6)}
+    assert _batches(tmp_path / "out") == 1
+
+
 def test_catalog_state_ignores_older_replays(spark, sf_mid):
     docs = spark.read.schema(schemas.CATALOG_PRODUCTS).parquet(f"{sf_mid}/catalog_products.parquet")
     chg = spark.read.schema(schemas.CATALOG_CHANGES).parquet(f"{sf_mid}/catalog_changes.parquet")
@@ -89,14 +97,14 @@ def test_stream_alerts_equal_batch_percolation(spark, sf_mid, tmp_path):
     saved = spark.read.schema(schemas.SAVED_QUERIES).parquet(f"{sf_mid}/saved_queries.parquet")
     chg = spark.read.schema(schemas.CATALOG_CHANGES).parquet(f"{sf_mid}/catalog_changes.parquet")
     root = str(tmp_path / "alerts")
-    got = jobs.stream_alerts(spark, saved, f"{sf_mid}/catalog_changes.parquet", root, search.percolate)
+    got = jobs.stream_alerts(spark, saved, f"{sf_mid}/catalog_changes.parquet", root)
     docs = chg.where(F.col("op").isin("insert", "replace"))
     from shoplens.operators import search as fts
     keyed = docs.select(F.col("change_id").alias("id"), "title", "description")
-    want = search.percolate(fts.Corpus.of(keyed).postings, saved).withColumnRenamed("id", "change_id")
+    want = fts.saved_query_matches(fts.Corpus.of(keyed).postings, saved).withColumnRenamed("id", "change_id")
     assert {(r[0], r[1]) for r in got.select("change_id", "query_id").collect()} == \
         {(r[0], r[1]) for r in want.select("change_id", "query_id").collect()}
-    again = jobs.stream_alerts(spark, saved, f"{sf_mid}/catalog_changes.parquet", root, search.percolate)
+    again = jobs.stream_alerts(spark, saved, f"{sf_mid}/catalog_changes.parquet", root)
     assert again.count() == got.count()
 
 
