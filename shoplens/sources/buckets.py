@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.session import work_path
 
@@ -42,7 +43,9 @@ def write_buckets(rows: DataFrame, path: str, buckets: int, touched: list[int] |
      .option("partitionOverwriteMode", "static" if touched is None else "dynamic").partitionBy("bucket").parquet(path))
 
 
-def read_buckets(spark: SparkSession, path: str, schema, touched: list[int] | None = None) -> DataFrame:
-    """Rows of the table, or of the given buckets only."""
-    table = spark.read.schema(schema).parquet(path).where("id is not null")
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType | str, touched: list[int] | None = None) -> DataFrame:
+    """Rows of the table, or of the given buckets only; a table written without rows has no bucket."""
+    columns = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    with_bucket = T.StructType([*columns.fields, T.StructField("bucket", T.IntegerType())])
+    table = spark.read.schema(with_bucket).parquet(path).where("id is not null")
     return (table if touched is None else table.where(F.col("bucket").isin(touched))).drop("bucket")
