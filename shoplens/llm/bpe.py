@@ -12,6 +12,7 @@ automaton allows; decoding emits the labels of the arcs.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -24,6 +25,7 @@ from shoplens.llm.pieces import pieces
 from shoplens.llm.words import WordSplitter, share_file, shared_file
 
 END = "</w>"
+Encoded = tuple[str, str, int] | bytes
 #: New words whose encoding a worker keeps; beyond that it forgets those not met since the last time.
 CACHE_WORDS = 180_000
 #: Places of the table of arcs, a power of two; an arc gives way to the next one that falls on its place.
@@ -91,9 +93,14 @@ class MergeAutomaton:
 
 
 class WordEncoder:
-    """Encodes words of a tokenizer file whose words end in ``</w>``."""
+    """Encodes words of a tokenizer file whose words end in ``</w>``.
 
-    def __init__(self, path: str):
+    A word becomes its ids and its labels, both joined by spaces, and their number;
+    with ``ids_only`` it becomes its ids as 32-bit integers in a row, which take a
+    fraction of the memory.
+    """
+
+    def __init__(self, path: str, ids_only: bool = False):
         self.splitter = WordSplitter(path)
         spec, special = self.splitter.spec, self.splitter.special
         ids = spec["model"]["vocab"]
@@ -102,7 +109,8 @@ class WordEncoder:
         self.automaton = MergeAutomaton([t for t in ids if t not in made], merges)
         self.target = np.array(self.automaton.target)
         self.splitter.spec = {}  # read once; workers keep the tables made from it
-        self.codes = {t: str(i) for t, i in (ids | special).items()}
+        self.ids_only = ids_only
+        self.codes = {t: i if ids_only else str(i) for t, i in (ids | special).items()}
         # the vocabulary as a table from (node, character) to node; a line feed, which no word holds, ends a word
         spelled = [t.removesuffix(END) + "\n" * t.endswith(END) for t in self.automaton.labels]
         self.letters = {c: i for i, c in enumerate(sorted(set("".join(spelled))))}
@@ -177,8 +185,12 @@ class WordEncoder:
             at, word = at[on], word[on]
         return [path[::-1] for path in paths]
 
-    def _special_words(self) -> dict[str, tuple[str, str, int]]:
-        return {t: (self.codes[t], t, 1) for t in self.splitter.special}
+    def _special_words(self) -> dict[str, Encoded]:
+        return {t: self._encoded_word([t]) for t in self.splitter.special}
+
+    def _encoded_word(self, labels: list[str]) -> Encoded:
+        codes = [self.codes[t] for t in labels]
+        return array("i", codes).tobytes() if self.ids_only else (" ".join(codes), " ".join(labels), len(labels))
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode the normalised words that are not known yet."""
@@ -194,12 +206,11 @@ class WordEncoder:
         spelled = {w: self.splitter.spelled(w) for w in new}
         distinct = sorted({p for found in spelled.values() for p in found}, key=len)
         tokens = dict(zip(distinct, self.words(distinct)))
-        codes = self.codes
         for word, found in spelled.items():
             labels = tokens[found[0]] if len(found) == 1 else [t for p in found for t in tokens[p]]
-            self.known[word] = " ".join([codes[t] for t in labels]), " ".join(labels), len(labels)
+            self.known[word] = self._encoded_word(labels)
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[int, list[tuple[str, str, int]]]]:
+    def encode(self, texts: list[str]) -> Iterator[tuple[int, list[Encoded]]]:
         """For every text its number in the list and its encoded words, in parts if it is long."""
         group: list[tuple[int, list[str]]] = []
         size = 0
@@ -212,15 +223,15 @@ class WordEncoder:
                     group, size = [], 0
         yield from self._encoded(group)
 
-    def _encoded(self, group: list[tuple[int, list[str]]]) -> Iterator[tuple[int, list[tuple[str, str, int]]]]:
+    def _encoded(self, group: list[tuple[int, list[str]]]) -> Iterator[tuple[int, list[Encoded]]]:
         self.learn(set().union(*(words for _, words in group)))
         for i, words in group:
             yield i, list(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
-def _encoder(name: str) -> WordEncoder:
-    return WordEncoder(shared_file(name))
+def _encoder(name: str, ids_only: bool = False) -> WordEncoder:
+    return WordEncoder(shared_file(name), ids_only)
 
 
 def digests(encoder: WordEncoder, texts: list[str]) -> pd.DataFrame:
@@ -243,12 +254,12 @@ def encode(documents: DataFrame, tokenizer_path: str, text: str = "text") -> Dat
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(name)
+        encoder = _encoder(name, ids_only=True)
         for texts in batches:
             found: list[list[np.ndarray]] = [[np.empty(0, np.int32)] for _ in texts]
             for i, words in encoder.encode([t or "" for t in texts]):
                 if words:
-                    found[i].append(np.array(" ".join([w[0] for w in words]).split(" "), np.int32))
+                    found[i].append(np.frombuffer(b"".join(words), np.int32))
             yield pd.Series([np.concatenate(parts) for parts in found])
     return documents.withColumn("token_ids", ids(documents[text]))
 
