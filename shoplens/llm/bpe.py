@@ -15,9 +15,11 @@ import hashlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ CACHE_WORDS = 180_000
 ARC_BITS = 21
 #: Characters of text whose new words are encoded together.
 GROUP_CHARS = 1 << 19
+#: Bytes of ids that a worker gathers before it returns them.
+RETURNED_BYTES = 1 << 20
 
 
 class MergeAutomaton:
@@ -210,7 +214,7 @@ class WordEncoder:
             labels = tokens[found[0]] if len(found) == 1 else [t for p in found for t in tokens[p]]
             self.known[word] = self._encoded_word(labels)
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[int, list[Encoded]]]:
+    def encode(self, texts: Iterable[str]) -> Iterator[tuple[int, list[Encoded]]]:
         """For every text its number in the list and its encoded words, in parts if it is long."""
         group: list[tuple[int, list[str]]] = []
         size = 0
@@ -248,19 +252,34 @@ def digests(encoder: WordEncoder, texts: list[str]) -> pd.DataFrame:
                          "decoded_sha256": [h.hexdigest() for h in decoded]})
 
 
+def id_lists(encoder: WordEncoder, texts: Iterable[str | None]) -> Iterator[pa.Array]:
+    """Ids of every text, in order, a few texts at a time, so that memory does not grow with their number."""
+    held: list[bytes] = []
+    size = 0
+    for _, parts in groupby(encoder.encode(t or "" for t in texts), lambda part: part[0]):
+        held.append(b"".join([b"".join(words) for _, words in parts]))
+        size += len(held[-1])
+        if size >= RETURNED_BYTES:
+            yield _as_lists(held)
+            held, size = [], 0
+    if held:
+        yield _as_lists(held)
+
+
+def _as_lists(packed: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 def encode(documents: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (array of int) to every document; a null text has none."""
     name = share_file(documents, tokenizer_path)
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(name, ids_only=True)
         for texts in batches:
-            found: list[list[np.ndarray]] = [[np.empty(0, np.int32)] for _ in texts]
-            for i, words in encoder.encode([t or "" for t in texts]):
-                if words:
-                    found[i].append(np.frombuffer(b"".join(words), np.int32))
-            yield pd.Series([np.concatenate(parts) for parts in found])
+            yield from id_lists(encoder, (t.as_py() for t in texts))
     return documents.withColumn("token_ids", ids(documents[text]))
 
 
